@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartledger.operators import parse, products, users
+from cartledger.operators import learning, parse, products, sketches, users
+from cartledger.sources import tables
 from cartledger.sources.tables import sale_details
 
 
@@ -46,3 +47,24 @@ def spend_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and spend written by each micro-batch of the detail writer."""
     return sale_details(spark, data_dir).groupBy("batch_time").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("purchase").alias("money_spend"))
+
+
+def approx_distinct_users_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buyers per city category. Repeated rows cannot
+    change a sketch, so the detail rows are read without removing copies."""
+    raw = tables.read_table(spark, data_dir, "sale_details")
+    return sketches.approx_distinct(raw, "city_category", "user_id")
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter products: at least 0.5% of sales, counts within 0.1%."""
+    return sketches.heavy_hitters(sale_details(spark, data_dir), "product_id")
+
+
+def purchase_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of a purchase amount model against the mean baseline.
+
+    Sales whose seq is divisible by 10 are held out for testing.
+    """
+    sales = sale_details(spark, data_dir)
+    return learning.purchase_amount_model(sales, F.col("seq") % 10 == 0)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.functions import numbers as money
-from cartledger.operators import parse, reports
+from cartledger.operators import learning, parse, reports, sketches
 from cartledger.sources.tables import user_summary
 
 
@@ -116,3 +116,14 @@ def bounded_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nest each user row into profile and totals parts, then flatten it back."""
     return parse.flatten_user_summary(parse.nest_user_summary(user_summary(spark, data_dir)))
+
+
+def approx_spend_quantiles_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of per-user spend per age band."""
+    return sketches.approx_quantiles(_users(spark, data_dir), "age", "money_spend",
+                                     {"p50": 0.5, "p90": 0.9})
+
+
+def user_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending segments of users by total spend and purchase count."""
+    return learning.spend_segments(user_summary(spark, data_dir))
