@@ -74,3 +74,136 @@ def dedupe_landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_run_folder(spark, "dedupe_landed_messages") + "/messages"
     messages(spark, data_dir).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+# ---- Reference SQL (DuckDB) over the landed tables, used to test the jobs ----
+
+# One row per message: copies are identical rows.
+UNIQUE_MESSAGES_SQL = "(SELECT DISTINCT * FROM sale_messages)"
+
+# A value's fields: split at every comma, trailing empty fields dropped.
+SPLIT_VALUE_SQL = ("CASE WHEN regexp_full_match(value, ',+') THEN []::VARCHAR[] "
+                   "ELSE string_split(regexp_replace(value, ',+$', ''), ',') END")
+
+
+def int_or_zero_sql(text: str) -> str:
+    """A 32-bit integer of ASCII digits with optional sign, else 0."""
+    return (f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') "
+            f"THEN coalesce(TRY_CAST({text} AS INTEGER), 0) ELSE 0 END)")
+
+
+def double_or_zero_sql(text: str) -> str:
+    """A JVM-style floating literal (decimal or hexadecimal, optional d/f
+    suffix, NaN, Infinity), surrounding control characters ignored, else 0.0."""
+    t = f"regexp_replace({text}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    decimal = "[+-]?(NaN|Infinity|(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)"
+    hexa = "[+-]?0[xX]([0-9a-fA-F]+\\.?[0-9a-fA-F]*|\\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?"
+    hex_value = (
+        f"((CASE WHEN starts_with({t}, '-') THEN -1 ELSE 1 END) * "
+        f"TRY_CAST('0x' || replace(regexp_extract({t}, '0[xX]([0-9a-fA-F.]+)[pP]', 1), '.', '')"
+        f" AS UBIGINT)::DOUBLE / pow(16, length(regexp_extract({t}, '\\.([0-9a-fA-F]*)[pP]', 1)))"
+        f" * pow(2, TRY_CAST(regexp_extract({t}, '[pP]([+-]?[0-9]+)', 1) AS INTEGER)))")
+    return (f"(CASE WHEN regexp_full_match({t}, '{decimal}') "
+            f"THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) "
+            f"WHEN regexp_full_match({t}, '{hexa}') THEN {hex_value} ELSE 0.0 END)")
+
+
+WHOLE_NUMBER_KEY_SQL = ("CASE WHEN regexp_full_match(key, '[+-]?[0-9]+') "
+                        "THEN TRY_CAST(key AS BIGINT) END")
+
+# Every parsable message (twelve fields or more) as a typed sale row, with its
+# topic coordinates and producer time.
+PARSED_MESSAGES_SQL = f"""(SELECT "partition", "offset", "timestamp", key,
+  {WHOLE_NUMBER_KEY_SQL} AS seq,
+  {int_or_zero_sql('f[1]')} AS user_id, f[2] AS product_id, f[3] AS gender, f[4] AS age,
+  {int_or_zero_sql('f[5]')} AS occupation, f[6] AS city_category,
+  f[7] AS stay_in_current_city_years, {int_or_zero_sql('f[8]')} AS marital_status,
+  {int_or_zero_sql('f[9]')} AS product_category_1, {int_or_zero_sql('f[10]')} AS product_category_2,
+  {int_or_zero_sql('f[11]')} AS product_category_3, {double_or_zero_sql('f[12]')} AS purchase
+FROM (SELECT *, {SPLIT_VALUE_SQL} AS f FROM {UNIQUE_MESSAGES_SQL} m WHERE value IS NOT NULL) s
+WHERE len(f) >= 12)"""
+
+PARSE_SALES_SQL = f"""SELECT seq, user_id, product_id, gender, age, occupation, city_category,
+  stay_in_current_city_years, marital_status, product_category_1, product_category_2,
+  product_category_3, purchase FROM {PARSED_MESSAGES_SQL} p"""
+
+MESSAGE_PAYLOAD_SQL = f"SELECT {WHOLE_NUMBER_KEY_SQL} AS seq, value FROM {UNIQUE_MESSAGES_SQL} m"
+
+REJECT_SHORT_LINES_SQL = f"""SELECT key, "partition", "offset", value,
+  CASE WHEN value IS NULL THEN 'null_value' ELSE 'short_line' END AS reason
+FROM {UNIQUE_MESSAGES_SQL} m WHERE value IS NULL OR len({SPLIT_VALUE_SQL}) < 12"""
+
+SPLIT_FIELDS_SQL = f"""SELECT "partition", "offset", {SPLIT_VALUE_SQL} AS fields
+FROM {UNIQUE_MESSAGES_SQL} m WHERE value IS NOT NULL"""
+
+INT_OR_ZERO_SQL = f"""SELECT "partition", "offset", position, f[position + 1] AS text,
+  {int_or_zero_sql('f[position + 1]')} AS number
+FROM (SELECT *, {SPLIT_VALUE_SQL} AS f FROM {UNIQUE_MESSAGES_SQL} m WHERE value IS NOT NULL) s,
+  (SELECT unnest([0, 4, 7, 8, 9, 10]) AS position) p
+WHERE len(f) >= 12"""
+
+DOUBLE_OR_ZERO_SQL = f"""SELECT "partition", "offset", f[12] AS text,
+  {double_or_zero_sql('f[12]')} AS amount
+FROM (SELECT *, {SPLIT_VALUE_SQL} AS f FROM {UNIQUE_MESSAGES_SQL} m WHERE value IS NOT NULL) s
+WHERE len(f) >= 12"""
+
+LATE_MESSAGES_SQL = f"""SELECT "partition", "offset", key, "timestamp",
+  epoch_us(latest) - epoch_us("timestamp") AS lateness_us
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM {UNIQUE_MESSAGES_SQL} m) w
+WHERE "timestamp" < latest"""
+
+RESENT_LINES_SQL = f"""SELECT key, count(*) AS messages,
+  count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS "values",
+  min("timestamp") AS first_sent, max("timestamp") AS last_sent
+FROM {UNIQUE_MESSAGES_SQL} m GROUP BY key HAVING count(*) > 1"""
+
+PROFILE_STRUCT_SQL = ("struct_pack(gender := gender, age := age, occupation := occupation, "
+                      "city_category := city_category, "
+                      "stay_in_current_city_years := stay_in_current_city_years, "
+                      "marital_status := marital_status)")
+
+LATEST_PROFILE_BY_MESSAGE_TIME_SQL = f"""SELECT user_id, p.gender, p.age, p.occupation,
+  p.city_category, p.stay_in_current_city_years, p.marital_status
+FROM (SELECT user_id, arg_max({PROFILE_STRUCT_SQL},
+  struct_pack(t := "timestamp", pa := "partition", o := "offset")) AS p
+  FROM {PARSED_MESSAGES_SQL} m GROUP BY user_id) g"""
+
+# Per-user totals from the topic: profile of the greatest (seq, partition, offset).
+USER_TOTALS_FROM_MESSAGES_SQL = f"""SELECT user_id, p.gender, p.age, p.occupation,
+  p.city_category, p.stay_in_current_city_years, p.marital_status, money_spend, no_of_purchase
+FROM (SELECT user_id, arg_max({PROFILE_STRUCT_SQL},
+  struct_pack(s := seq, pa := "partition", o := "offset")) AS p,
+  sum(purchase) AS money_spend, count(*) AS no_of_purchase
+  FROM {PARSED_MESSAGES_SQL} m GROUP BY user_id) g"""
+
+ENTRY_SPEND_BY_AGE_SQL = f"""SELECT age,
+  CAST(round(TRY_CAST(sum(money_spend) AS DECIMAL(38,10)), 2) AS DECIMAL(31,2)) AS money_spend,
+  count(*) AS item_purchase FROM ({USER_TOTALS_FROM_MESSAGES_SQL}) u GROUP BY age"""
+
+SALE_LINE_QUALITY_REPORT_SQL = f"""WITH s AS (
+  SELECT *, {SPLIT_VALUE_SQL} AS f FROM {UNIQUE_MESSAGES_SQL} m),
+p AS (SELECT * FROM s WHERE value IS NOT NULL AND len(f) >= 12),
+bad AS (SELECT
+  NOT coalesce(regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL, false) AS u,
+  NOT coalesce(regexp_full_match(f[5], '[+-]?[0-9]+') AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL, false) AS o,
+  NOT coalesce(regexp_full_match(f[8], '[+-]?[0-9]+') AND TRY_CAST(f[8] AS INTEGER) IS NOT NULL, false) AS ms,
+  {double_or_zero_sql('f[12]')} = 0.0 AND NOT regexp_full_match(
+    regexp_replace(f[12], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+    '[+-]?((([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)|0[xX]([0-9a-fA-F]+\\.?[0-9a-fA-F]*|\\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?') AS pu,
+  (length(f[9]) > 0 AND NOT coalesce(regexp_full_match(f[9], '[+-]?[0-9]+') AND TRY_CAST(f[9] AS INTEGER) IS NOT NULL, false))
+  OR (length(f[10]) > 0 AND NOT coalesce(regexp_full_match(f[10], '[+-]?[0-9]+') AND TRY_CAST(f[10] AS INTEGER) IS NOT NULL, false))
+  OR (length(f[11]) > 0 AND NOT coalesce(regexp_full_match(f[11], '[+-]?[0-9]+') AND TRY_CAST(f[11] AS INTEGER) IS NOT NULL, false)) AS c,
+  len(f) > 12 AS x FROM p)
+SELECT 'null_value' AS "check", (SELECT count(*) FROM s WHERE value IS NULL) AS messages
+UNION ALL SELECT 'short_line', (SELECT count(*) FROM s WHERE value IS NOT NULL AND len(f) < 12)
+UNION ALL SELECT 'parsed', (SELECT count(*) FROM p)
+UNION ALL SELECT 'bad_user_id', (SELECT count(*) FROM bad WHERE u)
+UNION ALL SELECT 'bad_occupation', (SELECT count(*) FROM bad WHERE o)
+UNION ALL SELECT 'bad_marital_status', (SELECT count(*) FROM bad WHERE ms)
+UNION ALL SELECT 'bad_purchase', (SELECT count(*) FROM bad WHERE pu)
+UNION ALL SELECT 'bad_category', (SELECT count(*) FROM bad WHERE c)
+UNION ALL SELECT 'extra_fields', (SELECT count(*) FROM bad WHERE x)"""
+
+DEDUPE_LANDED_MESSAGES_SQL = f"""SELECT key, value, topic, "partition", "offset", "timestamp"
+FROM {UNIQUE_MESSAGES_SQL} m"""

@@ -68,3 +68,63 @@ def purchase_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sales = sale_details(spark, data_dir)
     return learning.purchase_amount_model(sales, F.col("seq") % 10 == 0)
+
+
+# ---- Reference SQL (DuckDB) over the landed tables, used to test the jobs ----
+
+# One row per sale: rows repeating a seq are copies.
+UNIQUE_SALES_SQL = "(SELECT DISTINCT * FROM sale_details)"
+
+USER_SALES_SQL = f"""SELECT user_id, p.gender, p.age, p.occupation, p.city_category,
+  p.stay_in_current_city_years, p.marital_status, money_spend, no_of_purchase
+FROM (SELECT user_id, arg_max(struct_pack(gender := gender, age := age,
+    occupation := occupation, city_category := city_category,
+    stay_in_current_city_years := stay_in_current_city_years,
+    marital_status := marital_status), seq) AS p,
+  sum(purchase) AS money_spend, count(*) AS no_of_purchase
+  FROM {UNIQUE_SALES_SQL} s GROUP BY user_id) g"""
+
+LATEST_USER_PROFILE_SQL = f"""SELECT user_id, gender, age, occupation, city_category,
+  stay_in_current_city_years, marital_status FROM ({USER_SALES_SQL}) u"""
+
+RUNNING_USER_TOTALS_SQL = f"""SELECT seq, user_id,
+  sum(purchase) OVER w AS money_spend, count(*) OVER w AS no_of_purchase
+FROM {UNIQUE_SALES_SQL} s
+WINDOW w AS (PARTITION BY user_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+USER_PROFILE_CHANGES_SQL = f"""WITH p AS (SELECT user_id, seq, struct_pack(g := gender, a := age,
+    o := occupation, c := city_category, y := stay_in_current_city_years, m := marital_status)
+    AS profile FROM {UNIQUE_SALES_SQL} s),
+w AS (SELECT *, lag(profile) OVER (PARTITION BY user_id ORDER BY seq) AS previous FROM p)
+SELECT user_id, count(DISTINCT profile) AS profiles,
+  count(*) FILTER (WHERE previous IS NOT NULL AND profile <> previous) AS changes
+FROM w GROUP BY user_id
+HAVING count(*) FILTER (WHERE previous IS NOT NULL AND profile <> previous) >= 1"""
+
+NEST_SALES_SQL = f"""SELECT seq, struct_pack(user_id := user_id, gender := gender, age := age,
+  occupation := occupation, city_category := city_category,
+  stay_in_current_city_years := stay_in_current_city_years,
+  marital_status := marital_status) AS "user",
+  struct_pack(product_id := product_id, product_category_1 := product_category_1,
+  product_category_2 := product_category_2, product_category_3 := product_category_3,
+  purchase := purchase) AS buy FROM {UNIQUE_SALES_SQL} s"""
+
+PURCHASE_MEASURES_SQL = f"""SELECT seq, user_id, gender, age, occupation, city_category,
+  stay_in_current_city_years, marital_status, purchase, CAST(1 AS BIGINT) AS one
+FROM {UNIQUE_SALES_SQL} s"""
+
+PRODUCT_POPULARITY_SQL = f"""SELECT product_id, count(*) AS purchases,
+  count(DISTINCT user_id) AS buyers, sum(purchase) AS money_spend
+FROM {UNIQUE_SALES_SQL} s GROUP BY product_id"""
+
+CATEGORY_PURCHASES_BY_AGE_SQL = f"""SELECT age, product_category_1, count(*) AS purchases,
+  sum(purchase) AS money_spend FROM {UNIQUE_SALES_SQL} s GROUP BY age, product_category_1"""
+
+SPEND_PER_BATCH_SQL = f"""SELECT batch_time, count(*) AS sales, sum(purchase) AS money_spend
+FROM {UNIQUE_SALES_SQL} s GROUP BY batch_time"""
+
+EXACT_DISTINCT_USERS_BY_CITY_SQL = f"""SELECT city_category, count(DISTINCT user_id) AS approx_users
+FROM sale_details GROUP BY city_category"""
+
+EXACT_PRODUCT_SALES_SQL = f"""SELECT product_id, count(*) AS approx_purchases
+FROM {UNIQUE_SALES_SQL} s GROUP BY product_id"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.operators import cells, parse
+from cartledger.plans import message_jobs as message_sql
 from cartledger.operators.users import user_totals
 from cartledger.session import new_run_folder
 from cartledger.sources import lines, tables
@@ -133,3 +134,57 @@ def backfill_user_sales_from_exports(spark: SparkSession, data_dir: str) -> Data
         "errorifexists").parquet(table.quarantine_dir)
     return table.latest()
 
+
+
+# ---- Reference SQL (DuckDB) over the landed tables, used to test the jobs ----
+
+ROWS_TO_CELLS_SQL = """WITH u AS (SELECT (CAST(user_id AS INTEGER)::BIT)::BLOB AS row_key, * FROM user_summary)
+SELECT row_key, 'fields' AS family, qualifier, value FROM (
+  SELECT row_key, 'Gender' AS qualifier, encode(gender) AS value FROM u
+  UNION ALL SELECT row_key, 'Age', encode(age) FROM u
+  UNION ALL SELECT row_key, 'Occupation', (occupation::BIT)::BLOB FROM u
+  UNION ALL SELECT row_key, 'City_Category', encode(city_category) FROM u
+  UNION ALL SELECT row_key, 'Stay_In_Current_City_Years', encode(stay_in_current_city_years) FROM u
+  UNION ALL SELECT row_key, 'Marital_Status', (marital_status::BIT)::BLOB FROM u
+  UNION ALL SELECT row_key, 'Money_Spend', (money_spend::BIT)::BLOB FROM u
+  UNION ALL SELECT row_key, 'No_of_Purchase', (no_of_purchase::BIT)::BLOB FROM u
+) c WHERE value IS NOT NULL"""
+
+CELLS_TO_ROWS_SQL = """WITH newest AS (
+  SELECT row_key, qualifier, arg_max(value, version) AS value FROM user_sales_cells
+  WHERE family = 'fields' AND qualifier IN ('Gender', 'Age', 'Occupation', 'City_Category',
+    'Stay_In_Current_City_Years', 'Marital_Status', 'Money_Spend', 'No_of_Purchase')
+  GROUP BY row_key, qualifier),
+wide AS (SELECT row_key,
+  max(value) FILTER (WHERE qualifier = 'Gender') AS g,
+  max(value) FILTER (WHERE qualifier = 'Age') AS a,
+  max(value) FILTER (WHERE qualifier = 'Occupation') AS o,
+  max(value) FILTER (WHERE qualifier = 'City_Category') AS c,
+  max(value) FILTER (WHERE qualifier = 'Stay_In_Current_City_Years') AS y,
+  max(value) FILTER (WHERE qualifier = 'Marital_Status') AS m,
+  max(value) FILTER (WHERE qualifier = 'Money_Spend') AS s,
+  max(value) FILTER (WHERE qualifier = 'No_of_Purchase') AS n
+  FROM newest GROUP BY row_key)
+SELECT CASE WHEN octet_length(row_key) = 4 THEN (row_key::BIT)::INTEGER END AS user_id,
+  decode(g) AS gender, decode(a) AS age,
+  CASE WHEN octet_length(o) = 4 THEN (o::BIT)::INTEGER END AS occupation,
+  decode(c) AS city_category, decode(y) AS stay_in_current_city_years,
+  CASE WHEN octet_length(m) = 4 THEN (m::BIT)::INTEGER END AS marital_status,
+  CASE WHEN octet_length(s) = 8 THEN (s::BIT)::DOUBLE END AS money_spend,
+  CASE WHEN octet_length(n) = 8 THEN (n::BIT)::BIGINT END AS no_of_purchase
+FROM wide"""
+
+# Export lines in file order, numbered from 1, one trailing carriage return removed.
+NUMBER_LINES_SQL = """SELECT CAST(row_number() OVER (ORDER BY file_path, byte_offset) AS VARCHAR)
+  AS key, regexp_replace(line, '\\r$', '') AS value FROM export_lines"""
+
+SCAN_SALE_LINES_SQL = "SELECT regexp_replace(line, '\\r$', '') AS value FROM export_lines"
+
+PUBLISH_MESSAGES_SQL = "SELECT key, value FROM (SELECT DISTINCT * FROM sale_messages) m"
+
+BACKFILL_USER_SALES_FROM_EXPORTS_SQL = (
+    message_sql.USER_TOTALS_FROM_MESSAGES_SQL
+    .replace(message_sql.UNIQUE_MESSAGES_SQL,
+             f"(SELECT key, value, 'exports' AS topic, 0 AS \"partition\", "
+             f"CAST(key AS BIGINT) AS \"offset\", NULL::TIMESTAMP AS \"timestamp\" "
+             f"FROM ({NUMBER_LINES_SQL}) n)"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.operators import reports
+from cartledger.plans import message_jobs as message_sql
 from cartledger.operators.users import user_totals
 from cartledger.schema import MESSAGE_SCHEMA, SALE_DETAIL_SCHEMA, USER_SALES_COLUMNS
 from cartledger.session import new_run_folder, table_path
@@ -204,3 +205,31 @@ def reset_user_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     table.reset()
     table.write_batch(rows, 0)
     return spark.table("user_sales")
+
+
+# ---- Reference SQL (DuckDB) over the landed tables, used to test the jobs ----
+# A drained stream must equal the batch result over the whole table.
+
+INGESTED_USER_SALES_SQL = message_sql.USER_TOTALS_FROM_MESSAGES_SQL
+
+STREAMED_MESSAGES_SQL = f"""SELECT key, value, "partition", "offset", "timestamp"
+FROM {message_sql.UNIQUE_MESSAGES_SQL} m"""
+
+STREAM_RUNNING_TOTALS_SQL = f"""SELECT "partition", "offset", seq, user_id,
+  sum(purchase) OVER w AS money_spend, count(*) OVER w AS no_of_purchase
+FROM {message_sql.PARSED_MESSAGES_SQL} p
+WINDOW w AS (PARTITION BY user_id ORDER BY seq, "partition", "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+SPEND_PER_HOUR_BY_CITY_SQL = f"""SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start,
+  city_category, sum(purchase) AS money_spend, count(*) AS purchases
+FROM {message_sql.PARSED_MESSAGES_SQL} p GROUP BY 1, 2"""
+
+APPENDED_SALE_DETAILS_SQL = f"""SELECT seq, r.* FROM (SELECT seq, arg_max(struct_pack(
+  user_id := user_id, product_id := product_id, gender := gender, age := age,
+  occupation := occupation, city_category := city_category,
+  stay_in_current_city_years := stay_in_current_city_years, marital_status := marital_status,
+  product_category_1 := product_category_1, product_category_2 := product_category_2,
+  product_category_3 := product_category_3, purchase := purchase),
+  struct_pack(pa := "partition", o := "offset")) AS r
+  FROM {message_sql.PARSED_MESSAGES_SQL} p GROUP BY seq) g"""
