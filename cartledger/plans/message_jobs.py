@@ -11,40 +11,40 @@ from cartledger.sources.tables import messages
 
 
 def parse_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.parse_sales(messages(spark, data_dir))
+    return parse.parse_sales(messages(spark, data_dir, ["key", "value"]))
 
 
 def message_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.message_payload(messages(spark, data_dir))
+    return parse.message_payload(messages(spark, data_dir, ["key", "value"]))
 
 
 def reject_short_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.reject_short_lines(messages(spark, data_dir))
+    return parse.reject_short_lines(messages(spark, data_dir, ["key", "value"]))
 
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.split_lines(messages(spark, data_dir))
+    return parse.split_lines(messages(spark, data_dir, ["value"]))
 
 
 def int_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.integer_fields(messages(spark, data_dir))
+    return parse.integer_fields(messages(spark, data_dir, ["value"]))
 
 
 def double_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.amount_field(messages(spark, data_dir))
+    return parse.amount_field(messages(spark, data_dir, ["value"]))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.late_messages(messages(spark, data_dir))
+    return checks.late_messages(messages(spark, data_dir, ["key", "timestamp"]))
 
 
 def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.resent_lines(messages(spark, data_dir))
+    return checks.resent_lines(messages(spark, data_dir, ["key", "value", "timestamp"]))
 
 
 def latest_profile_by_message_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest profile per user when producer time orders the messages."""
-    parsed = parse.parse_messages(messages(spark, data_dir),
+    parsed = parse.parse_messages(messages(spark, data_dir, ["key", "value", "timestamp"]),
                                   keep=["timestamp", "partition", "offset"])
     return users.latest_user_profile(parsed, ("timestamp", "partition", "offset"))
 
@@ -52,7 +52,8 @@ def latest_profile_by_message_time(spark: SparkSession, data_dir: str) -> DataFr
 def user_totals_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user totals straight from the topic: ties on seq go to the later
     partition, then offset."""
-    parsed = parse.parse_messages(messages(spark, data_dir), keep=["partition", "offset"])
+    parsed = parse.parse_messages(messages(spark, data_dir, ["key", "value"]),
+                                  keep=["partition", "offset"])
     return users.user_totals(parsed, ("seq", "partition", "offset"))
 
 
@@ -63,7 +64,7 @@ def entry_spend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per validation check; rejected messages are quarantined."""
-    landed = messages(spark, data_dir)
+    landed = messages(spark, data_dir, ["key", "value"])
     quarantine = new_run_folder(spark, "sale_line_quality_report") + "/rejected"
     parse.reject_short_lines(landed).write.mode("errorifexists").parquet(quarantine)
     return parse.quality_counts(landed)

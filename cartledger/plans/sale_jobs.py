@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.operators import learning, parse, products, sketches, users
+from cartledger.schema import PROFILE
 from cartledger.sources import tables
 from cartledger.sources.tables import sale_details
 
 
 def user_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total spend, purchase count and latest profile per user."""
-    return users.user_totals(sale_details(spark, data_dir))
+    return users.user_totals(sale_details(spark, data_dir, ["user_id", *PROFILE, "purchase"]))
 
 
 def latest_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users.latest_user_profile(sale_details(spark, data_dir))
+    return users.latest_user_profile(sale_details(spark, data_dir, ["user_id", *PROFILE]))
 
 
 def running_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users.running_user_totals(sale_details(spark, data_dir))
+    return users.running_user_totals(sale_details(spark, data_dir, ["user_id", "purchase"]))
 
 
 def user_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users.user_profile_changes(sale_details(spark, data_dir))
+    return users.user_profile_changes(sale_details(spark, data_dir, ["user_id", *PROFILE]))
 
 
 def nest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +37,18 @@ def purchase_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_popularity(sale_details(spark, data_dir))
+    return products.product_popularity(
+        sale_details(spark, data_dir, ["product_id", "user_id", "purchase"]))
 
 
 def category_purchases_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.category_purchases_by_age(sale_details(spark, data_dir))
+    return products.category_purchases_by_age(
+        sale_details(spark, data_dir, ["age", "product_category_1", "purchase"]))
 
 
 def spend_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and spend written by each micro-batch of the detail writer."""
-    return sale_details(spark, data_dir).groupBy("batch_time").agg(
+    return sale_details(spark, data_dir, ["batch_time", "purchase"]).groupBy("batch_time").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("purchase").alias("money_spend"))
 
 
@@ -58,7 +61,7 @@ def approx_distinct_users_by_city(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter products: at least 0.5% of sales, counts within 0.1%."""
-    return sketches.heavy_hitters(sale_details(spark, data_dir), "product_id")
+    return sketches.heavy_hitters(sale_details(spark, data_dir, ["product_id"]), "product_id")
 
 
 def purchase_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,7 @@ def purchase_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sales whose seq is divisible by 10 are held out for testing.
     """
-    sales = sale_details(spark, data_dir)
+    sales = sale_details(spark, data_dir, [*learning.MODEL_FEATURES, "purchase"])
     return learning.purchase_amount_model(sales, F.col("seq") % 10 == 0)
 
 

@@ -18,24 +18,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def unique_messages(messages: DataFrame) -> DataFrame:
+def _unique(df: DataFrame, identity: list[str], columns: list[str] | None) -> DataFrame:
+    """One row per identity, keeping ``columns`` (all when None).
+
+    Copies are identical rows, so a distinct over the identity plus the
+    needed columns removes them. Unlike ``dropDuplicates`` it needs no
+    ``first()`` buffers, so it runs as a hash aggregation (partial on the
+    map side) and still lets the scan read only the needed columns.
+    """
+    wanted = df.columns if columns is None else \
+        identity + [c for c in columns if c not in identity]
+    return df.select(*wanted).distinct()
+
+
+def unique_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per message: copies share topic, partition and offset."""
-    return messages.dropDuplicates(MESSAGE_ID)
+    return _unique(messages, MESSAGE_ID, columns)
 
 
-def unique_sales(details: DataFrame) -> DataFrame:
+def unique_sales(details: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per sale: rows repeating a seq are copies of one sale."""
-    return details.dropDuplicates(["seq"])
+    return _unique(details, ["seq"], columns)
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed purchase topic, one row per message."""
-    return unique_messages(read_table(spark, data_dir, "sale_messages"))
+def messages(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The landed purchase topic, one row per message (``columns`` plus its identity)."""
+    return unique_messages(read_table(spark, data_dir, "sale_messages"), columns)
 
 
-def sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_details(spark: SparkSession, data_dir: str,
+                 columns: list[str] | None = None) -> DataFrame:
     """Parsed sale rows of the detail writer, one row per sale."""
-    return unique_sales(read_table(spark, data_dir, "sale_details"))
+    return unique_sales(read_table(spark, data_dir, "sale_details"), columns)
 
 
 def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
