@@ -63,6 +63,13 @@ def spend_by_stay_years(users: DataFrame) -> DataFrame:
     return spend_by(users, "stay_in_current_city_years")
 
 
+def spend_by_city_and_stay_years(users: DataFrame) -> DataFrame:
+    """Rounded spend and user count per city category and years in the city,
+    the two residence dimensions together."""
+    return users.groupBy("city_category", "stay_in_current_city_years").agg(
+        _money(), F.count("no_of_purchase").alias("item_purchase"))
+
+
 def money_view(users: DataFrame, *dimensions: str) -> DataFrame:
     """Worksheet data: unrounded total spend per combination of dimensions."""
     return users.groupBy(*dimensions).agg(F.sum("money_spend").alias("money_spend"))

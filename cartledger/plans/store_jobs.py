@@ -122,11 +122,17 @@ def publish_messages(spark: SparkSession, data_dir: str, topic: str = "purchases
     return read_topic(spark, path).select("key", "value")
 
 
-def backfill_user_sales_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_user_sales_from_exports(spark: SparkSession, data_dir: str,
+                                     drop_headers: bool = False) -> DataFrame:
     """Rebuild the per-user table in one batch from the landed export files;
-    rejected lines go to the table's quarantine folder."""
+    rejected lines go to the table's quarantine folder. Header lines count
+    as purchases of 0.0 by user 0 unless ``drop_headers`` removes the first
+    line of every file."""
     table = user_sales_table(spark, new_run_folder(spark, "backfill") + "/user_sales")
-    numbered = lines.number_lines(tables.export_lines(spark, data_dir))
+    exported = tables.export_lines(spark, data_dir)
+    if drop_headers:
+        exported = exported.where(F.col("byte_offset") > 0)
+    numbered = lines.number_lines(exported)
     split = parse.with_fields(numbered).withColumn("reason", parse.reject_reason())
     totals = user_totals(parse.parse_messages(numbered))
     table.replace(totals)

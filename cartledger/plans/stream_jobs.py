@@ -63,6 +63,19 @@ def stream_rate_limited(spark: SparkSession, data_dir: str,
     return table.latest()
 
 
+def compact_user_sales(spark: SparkSession, data_dir: str,
+                       max_messages_per_batch: int = 20_000) -> DataFrame:
+    """Ingest the topic in several micro-batches, then fold the user_sales
+    change log into one snapshot batch; the table reads the same."""
+    folder = new_run_folder(spark, "compact")
+    topic = _segmented_topic(spark, data_dir, folder, max_messages_per_batch)
+    table = user_sales_table(spark, folder + "/user_sales")
+    ingest.start_ingest(stream_messages(spark, topic, max_files_per_batch=1), table,
+                        bounded=True).await_termination()
+    table.compact()
+    return table.latest()
+
+
 def stream_checkpoint_resume(spark: SparkSession, data_dir: str, restarts: int = 3,
                              segment_messages: int = 2000) -> DataFrame:
     """Ingest that is stopped after a batch and resumed from its checkpoint,

@@ -41,6 +41,10 @@ def spend_by_stay_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.spend_by_stay_years(_users(spark, data_dir))
 
 
+def spend_by_city_and_stay_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.spend_by_city_and_stay_years(_users(spark, data_dir))
+
+
 def view_age_money(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.view_age_money(_users(spark, data_dir))
 
@@ -156,6 +160,9 @@ def spend_by_sql(dimension: str) -> str:
 SPEND_BY_AGE_SQL = spend_by_sql("age")
 SPEND_BY_CITY_SQL = spend_by_sql("city_category")
 SPEND_BY_STAY_YEARS_SQL = spend_by_sql("stay_in_current_city_years")
+SPEND_BY_CITY_AND_STAY_YEARS_SQL = f"""SELECT city_category, stay_in_current_city_years,
+  {ROUNDED_SPEND_SQL} AS money_spend, count(no_of_purchase) AS item_purchase
+FROM {DECLARED_USERS_SQL} u GROUP BY city_category, stay_in_current_city_years"""
 SPEND_BY_MARITAL_STATUS_SQL = f"""SELECT marital_status,
   count(marital_status) AS marital_status_count, {ROUNDED_SPEND_SQL} AS money_spend,
   count(no_of_purchase) AS item_purchase FROM {DECLARED_USERS_SQL} u GROUP BY marital_status"""

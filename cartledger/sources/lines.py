@@ -33,6 +33,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Within one file split, rows come out in file order, so (file_path,
     split_start, split_row) sorts lines in file order without knowing their
     byte offsets. Pass these as ``order_cols`` to :func:`number_lines`.
+    Spark's line reader drops a UTF-8 byte order mark at the start of a file;
+    everything else in a line, a trailing carriage return included, is kept.
     """
     return spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_path"),

@@ -130,16 +130,59 @@ class ChangeLogTable:
             f"FROM {self.log_table} GROUP BY {key})")
 
     def recover(self) -> None:
-        """Register stored batches whose write completed (they hold ``_SUCCESS``)."""
+        """Register stored batches whose write completed (they hold ``_SUCCESS``).
+
+        The newest complete snapshot stands for every batch up to its id.
+        """
+        snapshots = [int(n.split("-", 1)[1]) for n, is_dir in list_children(self.spark, self.home)
+                     if is_dir and n.startswith("snapshot-")
+                     and path_exists(self.spark, f"{self.home}/{n}/_SUCCESS")]
+        folded = max(snapshots, default=-1)
+        if folded >= 0:
+            self._publish(folded, self._snapshot_path(folded))
         for name, is_dir in list_children(self.spark, self.log_path):
             if is_dir and name.startswith(f"{BATCH}="):
-                batch = name.split("=", 1)[1]
-                if path_exists(self.spark, f"{self.log_path}/{name}/_SUCCESS"):
-                    self._publish(int(batch))
+                batch = int(name.split("=", 1)[1])
+                if batch > folded and path_exists(self.spark,
+                                                  f"{self.log_path}/{name}/_SUCCESS"):
+                    self._publish(batch)
 
-    def _publish(self, batch_id: int) -> None:
+    def _snapshot_path(self, batch_id: int) -> str:
+        return f"{self.home}/snapshot-{batch_id}"
+
+    def _publish(self, batch_id: int, location: str | None = None) -> None:
+        where = location or f"{self.log_path}/{BATCH}={batch_id}"
         self.spark.sql(f"ALTER TABLE {self.log_table} ADD IF NOT EXISTS PARTITION "
-                       f"({BATCH}={batch_id}) LOCATION '{self.log_path}/{BATCH}={batch_id}'")
+                       f"({BATCH}={batch_id}) LOCATION '{where}'")
+
+    def published_batches(self) -> list[int]:
+        return sorted(int(r[0].split("=", 1)[1]) for r in
+                      self.spark.sql(f"SHOW PARTITIONS {self.log_table}").collect())
+
+    def compact(self) -> int | None:
+        """Fold all published batches into one snapshot batch.
+
+        The newest row of every key is written once as ``snapshot-N`` (N the
+        newest batch id), batch N is pointed at it, and older batches leave
+        the catalog; their files stay for the retention policy. Readers see
+        the same rows before, during and after. Returns N, or None when there
+        is nothing to fold.
+        """
+        batches = self.published_batches()
+        if len(batches) < 2:
+            return None
+        last = batches[-1]
+        versions = [v for v in self.version if v != BATCH]
+        newest = F.max_by(F.struct(*self.values, *versions), F.struct(*self.version)).alias("r")
+        rows = (self.spark.table(self.log_table).where(F.col(BATCH) <= last)
+                .groupBy(*self.key).agg(newest).select(*self.key, "r.*"))
+        columns = [F.col(f.name) for f in self.schema.fields] + [F.col(v) for v in versions]
+        rows.select(*columns).write.mode("overwrite").parquet(self._snapshot_path(last))
+        self.spark.sql(f"ALTER TABLE {self.log_table} PARTITION ({BATCH}={last}) "
+                       f"SET LOCATION '{self._snapshot_path(last)}'")
+        older = ", ".join(f"PARTITION ({BATCH}={b})" for b in batches[:-1])
+        self.spark.sql(f"ALTER TABLE {self.log_table} DROP IF EXISTS {older}")
+        return last
 
     def drop(self) -> None:
         """Remove the catalog entries (the stored files stay in their generation)."""

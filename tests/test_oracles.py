@@ -36,6 +36,7 @@ CASES = [
     (user_reports.spend_by_city, user_reports.SPEND_BY_CITY_SQL),
     (user_reports.spend_by_marital_status, user_reports.SPEND_BY_MARITAL_STATUS_SQL),
     (user_reports.spend_by_stay_years, user_reports.SPEND_BY_STAY_YEARS_SQL),
+    (user_reports.spend_by_city_and_stay_years, user_reports.SPEND_BY_CITY_AND_STAY_YEARS_SQL),
     (user_reports.view_age_money, user_reports.VIEW_AGE_MONEY_SQL),
     (user_reports.view_city_age_money, user_reports.VIEW_CITY_AGE_MONEY_SQL),
     (user_reports.view_city_money, user_reports.VIEW_CITY_MONEY_SQL),
@@ -68,6 +69,7 @@ CASES = [
     (stream_jobs.reset_user_sales, user_reports.USER_SALES_TABLE_SQL),
     (stream_jobs.ingest_purchase_stream, stream_jobs.INGESTED_USER_SALES_SQL),
     (stream_jobs.stream_rate_limited, stream_jobs.INGESTED_USER_SALES_SQL),
+    (stream_jobs.compact_user_sales, stream_jobs.INGESTED_USER_SALES_SQL),
     (stream_jobs.stream_messages_job, stream_jobs.STREAMED_MESSAGES_SQL),
     (stream_jobs.stream_user_totals, sale_jobs.USER_SALES_SQL),
     (stream_jobs.upsert_user_sales, sale_jobs.USER_SALES_SQL),

@@ -116,3 +116,24 @@ def test_create_twice_keeps_contents(spark):
     table.write_batch(spark.createDataFrame(GOLDEN_USERS, table.schema), 0)
     table.create()
     assert rows(spark.table("created_users")) == GOLDEN_USERS
+
+
+def test_compaction_keeps_the_rows_and_survives_a_restart(spark):
+    folder = tempfile.mkdtemp(prefix="compact-", dir=spark.conf.get("spark.checkpoint.dir"))
+    topic = f"{folder}/topic"
+    land_in_parts(spark, topic, [GOLDEN_LINES[:3], GOLDEN_LINES[3:6], GOLDEN_LINES[6:]])
+    table = user_sales_table(spark, f"{folder}/users", name="compacted_users")
+    ingest.start_ingest(stream_messages(spark, topic, max_files_per_batch=1), table,
+                        bounded=True).await_termination()
+    assert len(table.published_batches()) == 3
+    assert table.compact() == 2
+    assert table.published_batches() == [2]
+    assert rows(table.latest()) == GOLDEN_USERS
+    # More input after the compaction, picked up by a restarted ingest.
+    land_messages(golden_messages(spark, ["105,P7,F,18-25,1,A,0,0,1,,,10"],
+                                  first_key=9).coalesce(1), topic)
+    table = user_sales_table(spark, f"{folder}/users", name="compacted_users")
+    ingest.start_ingest(stream_messages(spark, topic, max_files_per_batch=1), table,
+                        bounded=True).await_termination()
+    assert rows(table.latest()) == GOLDEN_USERS + [(105, "F", "18-25", 1, "A", "0", 0, 10.0, 1)]
+    assert table.published_batches() == [2, 3]
