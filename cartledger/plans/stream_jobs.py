@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartledger.operators import reports
 from cartledger.plans import message_jobs as message_sql
+from cartledger.plans import user_reports as user_sql
 from cartledger.operators.users import user_totals
 from cartledger.schema import MESSAGE_SCHEMA, SALE_DETAIL_SCHEMA, USER_SALES_COLUMNS
 from cartledger.session import new_run_folder, table_path
@@ -172,11 +173,28 @@ def spend_per_hour_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.latest()
 
 
-def dashboard_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four dashboard panels over the per-user table the stream keeps current."""
-    table = user_sales_table(spark, new_run_folder(spark, "dashboard_stream") + "/user_sales")
-    ingest.start_ingest(_topic(spark, data_dir), table, bounded=True).await_termination()
-    return reports.dashboard(table.current())
+def dashboard_from_stream(spark: SparkSession, data_dir: str,
+                          max_messages_per_batch: int = 20_000) -> DataFrame:
+    """Keep the four dashboard panels current while the stream updates user_sales.
+
+    After every published batch the panels are recomputed from the table (one
+    grouping-sets aggregation over one row per user) and stored as that
+    batch's dashboard; readers take the newest one. Returns the final panels.
+    """
+    folder = new_run_folder(spark, "dashboard_stream")
+    topic = _segmented_topic(spark, data_dir, folder, max_messages_per_batch)
+    table = user_sales_table(spark, folder + "/user_sales")
+    panels = f"{folder}/dashboard"
+
+    def refresh(batch_id: int) -> None:
+        (reports.dashboard(spark.table(table.name)).write.mode("overwrite")
+         .parquet(f"{panels}/batch_id={batch_id}"))
+
+    ingest.start_ingest(stream_messages(spark, topic, max_files_per_batch=1), table,
+                        bounded=True, after_batch=refresh).await_termination()
+    stored = spark.read.parquet(panels)
+    newest = stored.agg(F.max("batch_id")).scalar()
+    return stored.where(F.col("batch_id") == newest).drop("batch_id")
 
 
 def append_sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,3 +264,7 @@ APPENDED_SALE_DETAILS_SQL = f"""SELECT seq, r.* FROM (SELECT seq, arg_max(struct
   product_category_3 := product_category_3, purchase := purchase),
   struct_pack(pa := "partition", o := "offset")) AS r
   FROM {message_sql.PARSED_MESSAGES_SQL} p GROUP BY seq) g"""
+
+# The dashboard over the per-user table that the ingest leaves behind.
+STREAM_DASHBOARD_SQL = user_sql.DASHBOARD_SQL.replace(
+    "FROM user_summary)", f"FROM ({INGESTED_USER_SALES_SQL}) t)")

@@ -76,6 +76,7 @@ CASES = [
     (stream_jobs.stream_running_totals, stream_jobs.STREAM_RUNNING_TOTALS_SQL),
     (stream_jobs.spend_per_hour_by_city, stream_jobs.SPEND_PER_HOUR_BY_CITY_SQL),
     (stream_jobs.append_sale_details, stream_jobs.APPENDED_SALE_DETAILS_SQL),
+    (stream_jobs.dashboard_from_stream, stream_jobs.STREAM_DASHBOARD_SQL),
 ]
 
 
