@@ -73,7 +73,8 @@ def demographic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         keys = [c for c in stored.columns if c not in measures + counts
                 and c != "marital_status_count"]
         row = stored.select(
-            F.lit(name).alias("report"), F.to_json(F.struct(*keys)).alias("group"),
+            F.lit(name).alias("report"),
+            F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}).alias("group"),
             (F.col("money_spend") if measures else F.lit(None).cast("decimal(31,2)"))
             .alias("money_spend"), F.col(counts[0]).alias("users"))
         combined = row if combined is None else combined.unionByName(row)

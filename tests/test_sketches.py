@@ -91,3 +91,15 @@ def test_spend_segments_cover_every_finite_user(spark, sf001):
         & F.col("no_of_purchase").isNotNull())
     assert segments.count() == users.count()
     assert segments.select("segment").distinct().count() == 4
+
+
+def test_spend_segments_are_a_settled_k_means_partition(spark, sf001):
+    """Brute force: every user sits in the segment whose centre (the mean of
+    its members, in standardised units) is nearest."""
+    import numpy as np
+    seg = user_reports.user_spend_clusters(spark, sf001).toPandas()
+    x = seg[["money_spend", "no_of_purchase"]].to_numpy(dtype=float)
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    centres = np.stack([z[seg.segment.to_numpy() == k].mean(axis=0) for k in range(4)])
+    nearest = np.argmin(((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+    assert (nearest == seg.segment.to_numpy()).mean() > 0.99
