@@ -54,7 +54,7 @@ def _segmented_topic(spark: SparkSession, data_dir: str, folder: str,
 
 
 def stream_rate_limited(spark: SparkSession, data_dir: str,
-                        max_messages_per_batch: int = 20_000) -> DataFrame:
+                        max_messages_per_batch: int = 50_000) -> DataFrame:
     """Ingest with at most ``max_messages_per_batch`` messages read per micro-batch."""
     folder = new_run_folder(spark, "rate_limited")
     topic = _segmented_topic(spark, data_dir, folder, max_messages_per_batch)

@@ -18,8 +18,12 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Stream state (per-message identities, per-user totals) never expires and
-    # can outgrow executor memory; RocksDB keeps it on local disk.
+}
+
+# Stream state (per-user totals, and per-message identities when copies are
+# removed) never expires. Once it outgrows executor memory, pass this as
+# ``conf`` to keep it in RocksDB on local disk; it costs more per micro-batch.
+LARGE_STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
