@@ -60,7 +60,12 @@ def stream_rate_limited(spark: SparkSession, data_dir: str,
     topic = _segmented_topic(spark, data_dir, folder, max_messages_per_batch)
     table = user_sales_table(spark, folder + "/user_sales")
     source = stream_messages(spark, topic, max_files_per_batch=1)
-    ingest.start_ingest(source, table, bounded=True).await_termination()
+    run = ingest.start_ingest(source, table, bounded=True)
+    run.await_termination()
+    largest = max((p["numInputRows"] for p in run.totals.recentProgress), default=0)
+    if largest > max_messages_per_batch:
+        raise RuntimeError(f"a micro-batch read {largest} messages, over the limit of "
+                           f"{max_messages_per_batch}")
     return table.latest()
 
 

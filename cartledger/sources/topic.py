@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.schema import MESSAGE_SCHEMA
-from cartledger.store.changelog import _fs
+from cartledger.store.changelog import _fs, path_exists
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -52,17 +52,25 @@ def publish_messages(messages: DataFrame, path: str | None = None, *,
     """Write keyed string messages to a topic (a NULL value is a tombstone).
 
     In the file transport each segment file holds at most ``segment_messages``
-    messages; partition and offset are assigned by position within the write.
+    messages. A message's partition is the task that wrote it and its offset
+    counts up within that partition, continuing after the offsets already on
+    the topic, so (topic, partition, offset) stays unique across appends.
     """
     out = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
     if brokers:
         (out.write.format("kafka").option("kafka.bootstrap.servers", brokers)
          .option("topic", topic).save())
         return
+    spark = messages.sparkSession
+    base = 0
+    if path_exists(spark, path):
+        last = read_topic(spark, path).agg(F.max("offset")).first()[0]
+        base = 0 if last is None else last + 1
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     stamped = out.select(
         "key", "value", F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (position + F.lit(base)).alias("offset"),
         F.current_timestamp().alias("timestamp"))
     (stamped.write.mode("append").option("maxRecordsPerFile", segment_messages)
      .parquet(path))

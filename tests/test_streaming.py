@@ -137,3 +137,14 @@ def test_compaction_keeps_the_rows_and_survives_a_restart(spark):
                         bounded=True).await_termination()
     assert rows(table.latest()) == GOLDEN_USERS + [(105, "F", "18-25", 1, "A", "0", 0, 10.0, 1)]
     assert table.published_batches() == [2, 3]
+
+
+def test_published_offsets_stay_unique_across_appends(spark):
+    from cartledger.sources.topic import publish_messages, read_topic
+    folder = tempfile.mkdtemp(prefix="publish-", dir=spark.conf.get("spark.checkpoint.dir"))
+    publish_messages(golden_messages(spark), f"{folder}/t", segment_messages=3)
+    publish_messages(golden_messages(spark), f"{folder}/t", segment_messages=3)
+    topic = read_topic(spark, f"{folder}/t")
+    assert topic.count() == 16
+    assert topic.select("topic", "partition", "offset").distinct().count() == 16
+    assert topic.groupBy("key", "value").count().where("count != 2").count() == 0
