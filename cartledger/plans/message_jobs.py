@@ -12,34 +12,42 @@ from cartledger.sources.tables import messages
 
 
 def parse_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed sale row (twelve fields plus record order) per parsable message."""
     return parse.parse_sales(messages(spark, data_dir, ["key", "value"]))
 
 
 def message_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's value with its key read as the numeric record order."""
     return parse.message_payload(messages(spark, data_dir, ["key", "value"]))
 
 
 def reject_short_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that cannot be parsed (NULL value or fewer than twelve fields), with the reason."""
     return parse.reject_short_lines(messages(spark, data_dir, ["key", "value"]))
 
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comma-separated fields of every non-NULL message value."""
     return parse.split_lines(messages(spark, data_dir, ["value"]))
 
 
 def int_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every integer field of the parsable lines with its value, zero when it does not parse."""
     return parse.integer_fields(messages(spark, data_dir, ["value"]))
 
 
 def double_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amount field of the parsable lines as a double, zero when it does not parse."""
     return parse.amount_field(messages(spark, data_dir, ["value"]))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages stamped earlier than an earlier offset of their topic partition, and by how much."""
     return checks.late_messages(messages(spark, data_dir, ["key", "timestamp"]))
 
 
 def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line numbers sent more than once, with how many messages and distinct values carry them."""
     return checks.resent_lines(messages(spark, data_dir, ["key", "value", "timestamp"]))
 
 
@@ -187,19 +195,34 @@ ENTRY_SPEND_BY_AGE_SQL = f"""SELECT age,
   CAST(round(TRY_CAST(sum(money_spend) AS DECIMAL(38,10)), 2) AS DECIMAL(31,2)) AS money_spend,
   count(*) AS item_purchase FROM ({USER_TOTALS_FROM_MESSAGES_SQL}) u GROUP BY age"""
 
+def valid_int_sql(text: str) -> str:
+    """Whether a field is an optional sign and ASCII digits fitting 32 bits."""
+    return (f"coalesce(regexp_full_match({text}, '[+-]?[0-9]+') "
+            f"AND TRY_CAST({text} AS INTEGER) IS NOT NULL, false)")
+
+
+def valid_double_sql(text: str) -> str:
+    """Whether a field, surrounding control characters ignored, is a floating literal."""
+    t = f"regexp_replace({text}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    literal = ("[+-]?(NaN|Infinity|((([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+               "|0[xX]([0-9a-fA-F]+\\.?[0-9a-fA-F]*|\\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?))")
+    return f"coalesce(regexp_full_match({t}, '{literal}'), false)"
+
+
+def present_but_invalid_sql(text: str) -> str:
+    return f"(length({text}) > 0 AND NOT {valid_int_sql(text)})"
+
+
 SALE_LINE_QUALITY_REPORT_SQL = f"""WITH s AS (
   SELECT *, {SPLIT_VALUE_SQL} AS f FROM {UNIQUE_MESSAGES_SQL} m),
 p AS (SELECT * FROM s WHERE value IS NOT NULL AND len(f) >= 12),
 bad AS (SELECT
-  NOT coalesce(regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL, false) AS u,
-  NOT coalesce(regexp_full_match(f[5], '[+-]?[0-9]+') AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL, false) AS o,
-  NOT coalesce(regexp_full_match(f[8], '[+-]?[0-9]+') AND TRY_CAST(f[8] AS INTEGER) IS NOT NULL, false) AS ms,
-  {double_or_zero_sql('f[12]')} = 0.0 AND NOT regexp_full_match(
-    regexp_replace(f[12], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
-    '[+-]?((([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)|0[xX]([0-9a-fA-F]+\\.?[0-9a-fA-F]*|\\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?') AS pu,
-  (length(f[9]) > 0 AND NOT coalesce(regexp_full_match(f[9], '[+-]?[0-9]+') AND TRY_CAST(f[9] AS INTEGER) IS NOT NULL, false))
-  OR (length(f[10]) > 0 AND NOT coalesce(regexp_full_match(f[10], '[+-]?[0-9]+') AND TRY_CAST(f[10] AS INTEGER) IS NOT NULL, false))
-  OR (length(f[11]) > 0 AND NOT coalesce(regexp_full_match(f[11], '[+-]?[0-9]+') AND TRY_CAST(f[11] AS INTEGER) IS NOT NULL, false)) AS c,
+  NOT {valid_int_sql('f[1]')} AS u,
+  NOT {valid_int_sql('f[5]')} AS o,
+  NOT {valid_int_sql('f[8]')} AS ms,
+  NOT {valid_double_sql('f[12]')} AS pu,
+  {present_but_invalid_sql('f[9]')} OR {present_but_invalid_sql('f[10]')}
+    OR {present_but_invalid_sql('f[11]')} AS c,
   len(f) > 12 AS x FROM p)
 SELECT 'null_value' AS "check", (SELECT count(*) FROM s WHERE value IS NULL) AS messages
 UNION ALL SELECT 'short_line', (SELECT count(*) FROM s WHERE value IS NOT NULL AND len(f) < 12)

@@ -17,31 +17,38 @@ def user_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per user, taken whole from the user's latest sale."""
     return users.latest_user_profile(sale_details(spark, data_dir, ["user_id", *PROFILE]))
 
 
 def running_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's cumulative spend and purchase count after each sale."""
     return users.running_user_totals(sale_details(spark, data_dir, ["user_id", "purchase"]))
 
 
 def user_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose profile changed between consecutive sales, with how often."""
     return users.user_profile_changes(sale_details(spark, data_dir, ["user_id", *PROFILE]))
 
 
 def nest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale as a user part and a product part."""
     return parse.nest_sales(sale_details(spark, data_dir))
 
 
 def purchase_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's user profile with its amount and a count of one."""
     return parse.purchase_measures(sale_details(spark, data_dir))
 
 
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, distinct buyers and spend per product."""
     return products.product_popularity(
         sale_details(spark, data_dir, ["product_id", "user_id", "purchase"]))
 
 
 def category_purchases_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and spend per age band and main product category."""
     return products.category_purchases_by_age(
         sale_details(spark, data_dir, ["age", "product_category_1", "purchase"]))
 

@@ -42,6 +42,7 @@ REPORT_SQL = {
 
 
 def _register_user_summary(spark: SparkSession, data_dir: str, job: str):
+    """A fresh user_sales table holding the store's per-user rows."""
     table = user_sales_table(spark, new_run_folder(spark, job) + "/user_sales").create()
     users = tables.user_summary(spark, data_dir)
     table.write_batch(users.withColumn("user_id", F.col("user_id").cast("int")), 0)
@@ -82,10 +83,12 @@ def demographic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user rows exported as binary store cells, one per non-NULL column."""
     return cells.rows_to_cells(tables.user_summary(spark, data_dir))
 
 
 def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed per-user rows rebuilt from the newest version of each store cell."""
     return cells.cells_to_rows(tables.user_sales_cells(spark, data_dir))
 
 
@@ -98,10 +101,12 @@ def reload_user_sales_from_cells(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def scan_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed export line as text, headers and malformed lines included."""
     return lines.scan_sale_lines(tables.export_lines(spark, data_dir))
 
 
 def number_lines(spark: SparkSession, data_dir: str, start: int = 1) -> DataFrame:
+    """Every export line keyed by its position across all files, in file order."""
     return lines.number_lines(tables.export_lines(spark, data_dir), start)
 
 

@@ -26,6 +26,7 @@ from cartledger.streaming import ingest, live
 
 
 def _topic(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
+    """The landed purchase topic of a data folder as a stream."""
     return stream_messages(spark, table_path(data_dir, "sale_messages"), **limits)
 
 
@@ -83,7 +84,7 @@ def compact_user_sales(spark: SparkSession, data_dir: str,
 
 
 def stream_checkpoint_resume(spark: SparkSession, data_dir: str, restarts: int = 3,
-                             segment_messages: int = 2000) -> DataFrame:
+                             segment_messages: int = 10_000) -> DataFrame:
     """Ingest that is stopped after a batch and resumed from its checkpoint,
     ``restarts`` times, then drained; the totals equal an uninterrupted run."""
     folder = new_run_folder(spark, "checkpoint_resume")
@@ -127,6 +128,7 @@ def _detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _totals_from_details(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Per-user totals of the detail rows as a stream, upserted batch by batch."""
     table = user_sales_table(spark, new_run_folder(spark, job) + "/user_sales")
     table.create()
     updates = user_totals(_detail_stream(spark, data_dir))
@@ -211,6 +213,7 @@ def append_sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _registered_user_summary(spark: SparkSession, data_dir: str, job: str):
+    """A fresh user_sales table and the store's rows to write into it."""
     table = user_sales_table(spark, new_run_folder(spark, job) + "/user_sales").create()
     rows = tables.user_summary(spark, data_dir).select(
         F.col("user_id").cast("int"), *USER_SALES_COLUMNS[1:])

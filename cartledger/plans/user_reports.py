@@ -14,58 +14,72 @@ from cartledger.sources.tables import user_summary
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's per-user rows, text read through its declared lengths."""
     return reports.read_through_declared_lengths(user_summary(spark, data_dir))
 
 
 def users_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of users per gender."""
     return reports.users_by_gender(_users(spark, data_dir))
 
 
 def users_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of users per age band and gender."""
     return reports.users_by_age_gender(_users(spark, data_dir))
 
 
 def spend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which age range spends more: rounded spend and user count per age band."""
     return reports.spend_by_age(_users(spark, data_dir))
 
 
 def spend_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded spend and user count per city category."""
     return reports.spend_by_city(_users(spark, data_dir))
 
 
 def spend_by_marital_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether single or married users spend more: users, rounded spend and user count."""
     return reports.spend_by_marital_status(_users(spark, data_dir))
 
 
 def spend_by_stay_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded spend and user count per years in the current city."""
     return reports.spend_by_stay_years(_users(spark, data_dir))
 
 
 def spend_by_city_and_stay_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded spend and user count per city category and years in the city."""
     return reports.spend_by_city_and_stay_years(_users(spark, data_dir))
 
 
 def view_age_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard panel: unrounded spend per age band."""
     return reports.view_age_money(_users(spark, data_dir))
 
 
 def view_city_age_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard panel: unrounded spend per city category and age band."""
     return reports.view_city_age_money(_users(spark, data_dir))
 
 
 def view_city_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard panel: unrounded spend per city category."""
     return reports.view_city_money(_users(spark, data_dir))
 
 
 def view_marital_age_gender_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard panel: purchases per marital status, age band and gender."""
     return reports.view_marital_age_gender_purchases(_users(spark, data_dir))
 
 
 def view_stay_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worksheet: purchases per years in the current city."""
     return reports.view_stay_purchases(_users(spark, data_dir))
 
 
 def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four dashboard panels as one dataset from one read of the table."""
     return reports.dashboard(_users(spark, data_dir))
 
 
@@ -81,26 +95,32 @@ def ordered_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, spend and purchases for every subset of gender, age and city, totals included."""
     return reports.demographic_cube(_users(spark, data_dir))
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred users who spent the most."""
     return reports.top_spenders(_users(spark, data_dir))
 
 
 def top_spenders_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten biggest spenders of each city category."""
     return reports.top_spenders_by_city(_users(spark, data_dir))
 
 
 def spend_share_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each (age, gender) group's spend and share of all spend."""
     return reports.spend_share_by_age_gender(_users(spark, data_dir))
 
 
 def average_spend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average spend and purchase count per user in each age band."""
     return reports.average_spend_by_age(_users(spark, data_dir))
 
 
 def user_spend_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and spend per spend band of ten thousand."""
     return reports.user_spend_histogram(_users(spark, data_dir))
 
 
