@@ -22,7 +22,7 @@ from cartledger.sources import tables
 from cartledger.sources.topic import land_messages, stream_messages, stream_path
 from cartledger.store.changelog import ChangeLogTable
 from cartledger.store.tables import sale_detail_table, user_sales_table
-from cartledger.streaming import ingest, live
+from cartledger.streaming import ingest, live, start_stream
 
 
 def _topic(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
@@ -114,7 +114,8 @@ def stream_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     q = (_topic(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
          .writeStream.format("parquet").option("path", f"{folder}/messages")
          .option("checkpointLocation", f"{folder}/checkpoint")
-         .trigger(availableNow=True).start())
+         .trigger(availableNow=True))
+    q = start_stream(q, spark)
     q.awaitTermination()
     return (spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder}/messages")
             .select("key", "value", "partition", "offset", "timestamp"))
@@ -135,7 +136,8 @@ def _totals_from_details(spark: SparkSession, data_dir: str, job: str) -> DataFr
     q = (updates.writeStream.outputMode("update")
          .option("checkpointLocation", table.checkpoint_dir + "/totals")
          .foreachBatch(lambda batch, batch_id: table.write_batch(batch, batch_id))
-         .trigger(availableNow=True).start())
+         .trigger(availableNow=True))
+    q = start_stream(q, spark)
     q.awaitTermination()
     return table.latest()
 
@@ -156,7 +158,8 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     q = (live.running_totals_per_message(_topic(spark, data_dir)).writeStream
          .format("parquet").option("path", f"{folder}/running")
          .option("checkpointLocation", f"{folder}/checkpoint")
-         .trigger(availableNow=True).start())
+         .trigger(availableNow=True))
+    q = start_stream(q, spark)
     q.awaitTermination()
     return spark.read.schema(live.RUNNING_SCHEMA).parquet(f"{folder}/running")
 
@@ -175,7 +178,8 @@ def spend_per_hour_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     q = (live.spend_per_hour_by_city(_topic(spark, data_dir)).writeStream
          .outputMode("update").option("checkpointLocation", table.checkpoint_dir)
          .foreachBatch(lambda batch, batch_id: table.write_batch(batch, batch_id))
-         .trigger(availableNow=True).start())
+         .trigger(availableNow=True))
+    q = start_stream(q, spark)
     q.awaitTermination()
     return table.latest()
 

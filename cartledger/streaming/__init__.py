@@ -1 +1,27 @@
 """Structured Streaming jobs: topic ingest into the per-user table and live views."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def start_stream(writer: DataStreamWriter, spark: SparkSession,
+                 state_partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming query with its state split into ``state_partitions``.
+
+    A stateful query fixes its number of state partitions in its checkpoint
+    when it first starts, and every micro-batch commits one state store per
+    partition and operator. The default is one partition per core of the
+    cluster, which keeps every core busy without paying for idle stores.
+    The session's own setting is restored once the query has started.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
