@@ -43,6 +43,20 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"))
 
 
+def stream_text_lines(spark: SparkSession, path: str,
+                      max_files_per_batch: int | None = None) -> DataFrame:
+    """New text files landing in a folder, as a stream of (file_path, line).
+
+    Every line is kept as read (headers and malformed lines included); use
+    :func:`scan_sale_lines` semantics downstream to drop a carriage return.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    return reader.text(path).select(F.col("_metadata.file_path").alias("file_path"),
+                                    F.col("value").alias("line"))
+
+
 def number_in_order(df: DataFrame, order_cols: list[str], start: int = 1,
                     partitions: int | None = None, name: str = "position") -> DataFrame:
     """Add a gap-free 1-based (or ``start``-based) position in ``order_cols`` order.

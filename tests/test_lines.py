@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from cartledger.functions import strip_carriage_return
 from cartledger.sources import lines
 from tests.fixtures import GOLDEN_LINES
 
@@ -49,3 +50,16 @@ def test_numbering_splits_one_large_file_over_many_tasks(spark):
     got = {int(r.key): r.value for r in numbered.collect()}
     assert sorted(got) == list(range(1, 5008))
     assert got[1] == "line 0" and got[5000] == "line 4999" and got[5001] == "s 0"
+
+
+def test_streamed_text_lines_keep_every_line(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    expected = write_files(folder)
+    out = tempfile.mkdtemp(prefix="streamed-")
+    q = (lines.stream_text_lines(spark, folder, max_files_per_batch=1)
+         .select(strip_carriage_return("line").alias("value"))
+         .writeStream.format("parquet").option("path", f"{out}/lines")
+         .option("checkpointLocation", f"{out}/cp").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r.value for r in spark.read.parquet(f"{out}/lines").collect()) == \
+        sorted(expected)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from cartledger.sources.topic import land_messages, stream_messages
 from cartledger.store.tables import user_sales_table
 from cartledger.streaming import ingest, live
@@ -148,3 +151,16 @@ def test_published_offsets_stay_unique_across_appends(spark):
     assert topic.count() == 16
     assert topic.select("topic", "partition", "offset").distinct().count() == 16
     assert topic.groupBy("key", "value").count().where("count != 2").count() == 0
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.integers(1, len(GOLDEN_LINES) - 1), max_size=4, unique=True))
+def test_any_split_into_batches_ends_at_the_same_table(spark, cuts):
+    bounds = [0, *sorted(cuts), len(GOLDEN_LINES)]
+    parts = [GOLDEN_LINES[a:b] for a, b in zip(bounds, bounds[1:])]
+    folder = tempfile.mkdtemp(prefix="split-", dir=spark.conf.get("spark.checkpoint.dir"))
+    land_in_parts(spark, f"{folder}/topic", parts)
+    table = user_sales_table(spark, f"{folder}/users", name="split_property_users")
+    ingest.start_ingest(stream_messages(spark, f"{folder}/topic", max_files_per_batch=1),
+                        table, bounded=True, quarantine=False).await_termination()
+    assert rows(table.latest()) == GOLDEN_USERS
