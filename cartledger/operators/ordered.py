@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartledger.session import shared_root
+from cartledger.session import materialize
 
 CHUNK = "_chunk"
 
@@ -23,17 +23,14 @@ def chunk_by_range(df: DataFrame, key_cols: list[str], order_cols: list[str],
                    partitions: int | None = None) -> DataFrame:
     """Range partition on key and order columns and tag rows with their chunk.
 
-    The tagged rows are checkpointed, so the chunks stay the same for every
-    later use and after the loss of an executor.
+    The tagged rows are written to the shared folder, so the chunks stay the
+    same for every later use and after the loss of an executor.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared_root(df.sparkSession)
-    # Range bounds come from sampling, so the chunk ids are materialised once
-    # (a reliable checkpoint in the shared folder) and every later branch
-    # reads the same assignment.
-    return (df.repartitionByRange(n, *key_cols, *order_cols)
-            .withColumn(CHUNK, F.spark_partition_id())
-            .checkpoint(eager=True))
+    # Range bounds come from sampling, so the chunk ids are fixed once in a
+    # written table in the shared folder, and every later branch reads them.
+    return materialize(df.repartitionByRange(n, *key_cols, *order_cols)
+                       .withColumn(CHUNK, F.spark_partition_id()), "ordered_chunks")
 
 
 _COMBINE = {"sum": F.sum, "count": F.count, "max": F.max}

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # handling, and Arrow for the few pandas steps.
@@ -72,6 +72,18 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write a DataFrame once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage: nondeterministic columns (row ids, partition ids)
+    are fixed on disk, and a lost executor re-reads the table instead of
+    recomputing them. Unlike ``checkpoint()`` the plan runs only once.
+    """
+    path = new_run_folder(df.sparkSession, job) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions import strip_carriage_return
-from cartledger.session import shared_root
+from cartledger.session import materialize
 
 # Row ids from monotonically_increasing_id() carry the partition index above
 # this bit and the row's position within its partition below it.
@@ -62,19 +62,17 @@ def number_in_order(df: DataFrame, order_cols: list[str], start: int = 1,
     """Add a gap-free 1-based (or ``start``-based) position in ``order_cols`` order.
 
     The order columns must identify rows uniquely so the numbering is
-    deterministic; the numbered partitions are checkpointed, so a lost
-    executor does not renumber anything.
+    deterministic; the row ids are written to the shared folder before use,
+    so a lost executor does not renumber anything.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_root(spark)
-    # Materialised once (a reliable checkpoint in the shared folder): range
-    # bounds come from sampling, so the row ids and the per-partition counts
-    # must be read from the same stored partitions.
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_row_id", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    # Range bounds come from sampling, so the row ids are fixed once in a
+    # written table; the per-partition counts are then read from the same rows.
+    ranged = materialize(df.repartitionByRange(n, *order_cols)
+                         .sortWithinPartitions(*order_cols)
+                         .withColumn("_row_id", F.monotonically_increasing_id()),
+                         "line_numbers")
     ranged = ranged.withColumn("_part", F.shiftright("_row_id", _PARTITION_SHIFT))
     # Rows of one partition, and the number of rows before each partition.
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"),
