@@ -33,6 +33,18 @@ def chunk_by_range(df: DataFrame, key_cols: list[str], order_cols: list[str],
                        .withColumn(CHUNK, F.spark_partition_id()), "ordered_chunks")
 
 
+def _with_carry(rows: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join the small carry table on keys and chunk, NULL keys matching NULL."""
+    renamed = carry.select(*[F.col(k).alias(f"_carry_key_{i}") for i, k in enumerate(keys)],
+                           *[c for c in carry.columns if c not in keys])
+    cond = None
+    for i, k in enumerate(keys):
+        term = F.col(k).eqNullSafe(F.col(f"_carry_key_{i}"))
+        cond = term if cond is None else cond & term
+    return (rows.join(F.broadcast(renamed), cond, "left")
+            .drop(*[f"_carry_key_{i}" for i in range(len(keys))]))
+
+
 _COMBINE = {"sum": F.sum, "count": F.count, "max": F.max}
 
 
@@ -46,8 +58,9 @@ def running_aggregates(df: DataFrame, key_cols: list[str], order_cols: list[str]
     """Running aggregates per key in order, over all earlier rows of the key.
 
     ``measures`` maps an output name to ``(function, column)`` with function
-    ``sum``, ``count`` or ``max`` (a ``None`` column counts rows). With ``include_current`` the frame ends at
-    the row itself, otherwise just before it.
+    ``sum``, ``count`` or ``max`` (a ``None`` column counts rows). With
+    ``include_current`` the frame ends at the row itself, otherwise just
+    before it.
     """
     chunked = chunk_by_range(df, key_cols, order_cols, partitions)
     end = Window.currentRow if include_current else -1
@@ -66,7 +79,7 @@ def running_aggregates(df: DataFrame, key_cols: list[str], order_cols: list[str]
         *[(F.max if fn == "max" else F.sum)(name).over(earlier).alias(f"_carry_{name}")
           for name, (fn, _) in measures.items()])
     carried = carried.where(F.col("_earlier_chunks") > 0).drop("_earlier_chunks")
-    joined = running.join(F.broadcast(carried), [*key_cols, CHUNK], "left")
+    joined = _with_carry(running, carried, [*key_cols, CHUNK])
     for name, (fn, _) in measures.items():
         own, carry = F.col(name), F.col(f"_carry_{name}")
         if fn == "max":
@@ -102,7 +115,7 @@ def previous_in_group(df: DataFrame, key_cols: list[str], order_cols: list[str],
         Window.partitionBy(*key_cols).orderBy(CHUNK)).alias("_handed"),
         F.lag(CHUNK).over(Window.partitionBy(*key_cols).orderBy(CHUNK)).alias("_prev_chunk"))
     handed = handed.where(F.col("_prev_chunk").isNotNull()).drop("_prev_chunk")
-    joined = with_prev.join(F.broadcast(handed), [*key_cols, CHUNK], "left")
+    joined = _with_carry(with_prev, handed, [*key_cols, CHUNK])
     return (joined.withColumn(name, F.when(F.col("_first"), F.col("_handed"))
                               .otherwise(F.col(name)))
             .drop(CHUNK, "_first", "_handed"))

@@ -102,3 +102,14 @@ def test_strict_mode_fails_on_a_short_line(spark):
     from pyspark.errors import PySparkException
     with pytest.raises(PySparkException):
         parse.parse_sales(golden_messages(spark, ["1,P,F"]), strict=True).collect()
+
+
+def test_running_totals_keep_a_null_key_whole(spark):
+    from cartledger.operators.ordered import running_totals
+    # Made-up rows: a NULL key and a hot key, both spread over several chunks.
+    rows = [(None, i, 1.0) for i in range(40)] + [(7, i, 2.0) for i in range(40)]
+    df = spark.createDataFrame(rows, "user_id int, seq bigint, purchase double")
+    out = running_totals(df, ["user_id"], ["seq"], {"spend": "purchase"}, ["n"], partitions=6)
+    got = {(r.user_id, r.seq): (r.spend, r.n) for r in out.collect()}
+    assert all(got[(None, i)] == (float(i + 1), i + 1) for i in range(40))
+    assert all(got[(7, i)] == (2.0 * (i + 1), i + 1) for i in range(40))
