@@ -203,21 +203,27 @@ class ChangeLogTable:
 
     def replace(self, rows: DataFrame) -> "ChangeLogTable":
         """Replace the whole contents: the rows become batch 0 of a new generation."""
-        self.drop()
-        self._generation = self.generation + 1 if self._has_generation() else 0
-        self.create()
+        self._start_generation()
         self.write_batch(rows, 0)
         return self
 
     def reset(self) -> "ChangeLogTable":
         """Drop the catalog entry, stored rows and stream checkpoint together,
         and recreate the table empty in a new generation."""
-        self.drop()
-        self._generation = self.generation + 1 if self._has_generation() else 0
-        return self.create()
+        self._start_generation()
+        return self
 
-    def _has_generation(self) -> bool:
-        return path_exists(self.spark, self.home)
+    def _start_generation(self) -> None:
+        """Move to a new, empty generation folder and register it.
+
+        The folder is created at once, so a restarted process finds the new
+        generation even before its first batch is written.
+        """
+        self.drop()
+        self._generation = self.generation + 1 if path_exists(self.spark, self.home) else 0
+        fs, path = _fs(self.spark, self.home)
+        fs.mkdirs(path)
+        self.create()
 
     # ---- reads --------------------------------------------------------------
     def current(self) -> DataFrame:

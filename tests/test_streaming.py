@@ -164,3 +164,13 @@ def test_any_split_into_batches_ends_at_the_same_table(spark, cuts):
     ingest.start_ingest(stream_messages(spark, f"{folder}/topic", max_files_per_batch=1),
                         table, bounded=True, quarantine=False).await_termination()
     assert rows(table.latest()) == GOLDEN_USERS
+
+
+def test_a_reset_survives_a_restart_before_any_write(spark):
+    folder = tempfile.mkdtemp(prefix="reset-restart-", dir=spark.conf.get("spark.checkpoint.dir"))
+    table = user_sales_table(spark, f"{folder}/users", name="reset_restart_users").create()
+    table.write_batch(spark.createDataFrame(GOLDEN_USERS, table.schema), 0)
+    table.reset()
+    # A new process finds the table again from its folder alone.
+    again = user_sales_table(spark, f"{folder}/users", name="reset_restart_users").create()
+    assert again.current().count() == 0
