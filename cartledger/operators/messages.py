@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from cartledger.operators.ordered import running_aggregates
 
 
-def late_messages(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+def late_messages(messages: DataFrame, partitions: int | None = None,
+                  drop_copies: bool = False) -> DataFrame:
     """Messages whose producer time is earlier than that of an earlier offset
     of the same topic partition, with the lateness in microseconds.
 
     The running maximum is computed per range chunk of (topic, partition,
     offset), so a topic with few partitions is still spread over all tasks.
+    With ``drop_copies`` rows landed twice are kept once inside that
+    partitioning, without a shuffle of their own.
     """
     latest = running_aggregates(
         messages.select("topic", "partition", "offset", "key", "timestamp"),
         ["topic", "partition"], ["offset"], {"_latest": ("max", "timestamp")},
-        include_current=False, partitions=partitions)
+        include_current=False, partitions=partitions, drop_copies=drop_copies)
     late = latest.where(F.col("timestamp") < F.col("_latest"))
     lateness = (F.unix_micros("_latest") - F.unix_micros("timestamp")).alias("lateness_us")
     return late.select("partition", "offset", "key", "timestamp", lateness)

@@ -20,17 +20,21 @@ CHUNK = "_chunk"
 
 
 def chunk_by_range(df: DataFrame, key_cols: list[str], order_cols: list[str],
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, drop_copies: bool = False) -> DataFrame:
     """Range partition on key and order columns and tag rows with their chunk.
 
-    The tagged rows are written to the shared folder, so the chunks stay the
-    same for every later use and after the loss of an executor.
+    With ``drop_copies`` identical rows are kept once. Copies share their
+    range key, so they meet in one partition and the distinct needs no
+    shuffle of its own. The tagged rows are written to the shared folder, so
+    the chunks stay the same for every later use and after executor loss.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *key_cols, *order_cols)
+    if drop_copies:
+        ranged = ranged.distinct()
     # Range bounds come from sampling, so the chunk ids are fixed once in a
     # written table in the shared folder, and every later branch reads them.
-    return materialize(df.repartitionByRange(n, *key_cols, *order_cols)
-                       .withColumn(CHUNK, F.spark_partition_id()), "ordered_chunks")
+    return materialize(ranged.withColumn(CHUNK, F.spark_partition_id()), "ordered_chunks")
 
 
 def _with_carry(rows: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
@@ -54,7 +58,7 @@ def _measure(fn: str, col: str | None):
 
 def running_aggregates(df: DataFrame, key_cols: list[str], order_cols: list[str],
                        measures: dict[str, tuple[str, str | None]], include_current: bool = True,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, drop_copies: bool = False) -> DataFrame:
     """Running aggregates per key in order, over all earlier rows of the key.
 
     ``measures`` maps an output name to ``(function, column)`` with function
@@ -62,7 +66,7 @@ def running_aggregates(df: DataFrame, key_cols: list[str], order_cols: list[str]
     ``include_current`` the frame ends at the row itself, otherwise just
     before it.
     """
-    chunked = chunk_by_range(df, key_cols, order_cols, partitions)
+    chunked = chunk_by_range(df, key_cols, order_cols, partitions, drop_copies)
     end = Window.currentRow if include_current else -1
     local = Window.partitionBy(*key_cols, CHUNK).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, end)
@@ -93,17 +97,18 @@ def running_aggregates(df: DataFrame, key_cols: list[str], order_cols: list[str]
 
 def running_totals(df: DataFrame, key_cols: list[str], order_cols: list[str],
                    sums: dict[str, str], counts: list[str],
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, drop_copies: bool = False) -> DataFrame:
     """Cumulative sums and row counts per key, up to and including each row."""
     measures = {name: ("sum", col) for name, col in sums.items()}
     measures.update({name: ("count", None) for name in counts})
-    return running_aggregates(df, key_cols, order_cols, measures, True, partitions)
+    return running_aggregates(df, key_cols, order_cols, measures, True, partitions, drop_copies)
 
 
 def previous_in_group(df: DataFrame, key_cols: list[str], order_cols: list[str],
-                      value_col: str, name: str, partitions: int | None = None) -> DataFrame:
+                      value_col: str, name: str, partitions: int | None = None,
+                      drop_copies: bool = False) -> DataFrame:
     """The value of the previous row of the same key in order (NULL for the first)."""
-    chunked = chunk_by_range(df, key_cols, order_cols, partitions)
+    chunked = chunk_by_range(df, key_cols, order_cols, partitions, drop_copies)
     local = Window.partitionBy(*key_cols, CHUNK).orderBy(*order_cols)
     with_prev = chunked.withColumn(name, F.lag(value_col).over(local)).withColumn(
         "_first", F.row_number().over(local) == 1)

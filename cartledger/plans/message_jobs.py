@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartledger.operators import messages as checks
 from cartledger.operators import parse, reports, users
 from cartledger.session import new_run_folder
-from cartledger.sources.tables import messages
+from cartledger.sources.tables import messages, read_table
 
 
 def parse_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def double_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages stamped earlier than an earlier offset of their topic partition, and by how much."""
-    return checks.late_messages(messages(spark, data_dir, ["key", "timestamp"]))
+    raw = read_table(spark, data_dir, "sale_messages")
+    return checks.late_messages(raw, drop_copies=True)
 
 
 def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,12 +23,14 @@ def latest_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's cumulative spend and purchase count after each sale."""
-    return users.running_user_totals(sale_details(spark, data_dir, ["user_id", "purchase"]))
+    raw = tables.read_table(spark, data_dir, "sale_details")
+    return users.running_user_totals(raw, drop_copies=True)
 
 
 def user_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose profile changed between consecutive sales, with how often."""
-    return users.user_profile_changes(sale_details(spark, data_dir, ["user_id", *PROFILE]))
+    raw = tables.read_table(spark, data_dir, "sale_details")
+    return users.user_profile_changes(raw, drop_copies=True)
 
 
 def nest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
