@@ -12,7 +12,7 @@ from cartledger.session import new_run_folder
 from cartledger.sources import lines, tables
 from cartledger.sources.topic import publish_messages as publish
 from cartledger.sources.topic import read_topic
-from cartledger.store.tables import user_sales_table
+from cartledger.store.tables import user_sales_from_store, user_sales_table
 
 # The six demographic reports, as SQL over the per-user table. The user count
 # column is named item_purchase because it counts non-NULL purchase counts,
@@ -43,10 +43,8 @@ REPORT_SQL = {
 
 def _register_user_summary(spark: SparkSession, data_dir: str, job: str):
     """A fresh user_sales table holding the store's per-user rows."""
-    table = user_sales_table(spark, new_run_folder(spark, job) + "/user_sales").create()
-    users = tables.user_summary(spark, data_dir)
-    table.write_batch(users.withColumn("user_id", F.col("user_id").cast("int")), 0)
-    return table
+    return user_sales_from_store(spark, new_run_folder(spark, job) + "/user_sales",
+                                 tables.user_summary(spark, data_dir))
 
 
 def sql_over_user_sales(spark: SparkSession, data_dir: str,

@@ -11,17 +11,19 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from cartledger.operators import reports
 from cartledger.plans import message_jobs as message_sql
 from cartledger.plans import user_reports as user_sql
 from cartledger.operators.users import user_totals
-from cartledger.schema import MESSAGE_SCHEMA, SALE_DETAIL_SCHEMA, USER_SALES_COLUMNS
+from cartledger.schema import MESSAGE_SCHEMA, SALE_DETAIL_SCHEMA
 from cartledger.session import new_run_folder, table_path
 from cartledger.sources import tables
 from cartledger.sources.topic import land_messages, stream_messages, stream_path
 from cartledger.store.changelog import ChangeLogTable
-from cartledger.store.tables import sale_detail_table, user_sales_table
+from cartledger.store.tables import sale_detail_table, user_sales_from_store, user_sales_table
 from cartledger.streaming import ingest, live, start_stream
 
 
@@ -166,8 +168,6 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_per_hour_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly spend per city, upserted per batch; the final table."""
-    from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
-                                   TimestampType)
     schema = StructType([StructField("window_start", TimestampType()),
                          StructField("city_category", StringType()),
                          StructField("money_spend", DoubleType()),
@@ -216,37 +216,30 @@ def append_sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.latest()
 
 
-def _registered_user_summary(spark: SparkSession, data_dir: str, job: str):
-    """A fresh user_sales table and the store's rows to write into it."""
-    table = user_sales_table(spark, new_run_folder(spark, job) + "/user_sales").create()
-    rows = tables.user_summary(spark, data_dir).select(
-        F.col("user_id").cast("int"), *USER_SALES_COLUMNS[1:])
-    return table, rows
-
-
 def create_user_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the per-user table if missing (twice: the second changes nothing),
     write the store's rows into it and read it back by name."""
-    table, rows = _registered_user_summary(spark, data_dir, "create_user_sales")
-    table.write_batch(rows, 0)
+    table = user_sales_from_store(spark, new_run_folder(spark, "create_user_sales")
+                                  + "/user_sales", tables.user_summary(spark, data_dir))
     table.create()
     return spark.table("user_sales")
 
 
 def scan_user_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the store's rows as user_sales and read the table by name."""
-    table, rows = _registered_user_summary(spark, data_dir, "scan_user_sales")
-    table.write_batch(rows, 0)
+    user_sales_from_store(spark, new_run_folder(spark, "scan_user_sales") + "/user_sales",
+                          tables.user_summary(spark, data_dir))
     return spark.table("user_sales")
 
 
 def reset_user_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the table from the stream, reset it (rows, catalog entry and
     checkpoint together), then write the store's rows and read it back."""
-    table, rows = _registered_user_summary(spark, data_dir, "reset_user_sales")
+    table = user_sales_table(spark, new_run_folder(spark, "reset_user_sales") + "/user_sales")
     ingest.start_ingest(_topic(spark, data_dir), table, bounded=True).await_termination()
     table.reset()
-    table.write_batch(rows, 0)
+    users = tables.user_summary(spark, data_dir)
+    table.write_batch(users.withColumn("user_id", F.col("user_id").cast("int")), 0)
     return spark.table("user_sales")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartledger.schema import (DECLARED_LENGTHS, SALE_COLUMNS, SALE_DETAIL_SCHEMA,
@@ -30,3 +31,10 @@ def sale_detail_table(spark: SparkSession, location: str,
     the same seq the one from the greatest (partition, offset) wins."""
     return ChangeLogTable(spark, name, location, SALE_DETAIL_TABLE_SCHEMA, ["seq"],
                           version=["partition", "offset"])
+
+
+def user_sales_from_store(spark: SparkSession, location: str, users: DataFrame) -> ChangeLogTable:
+    """A user_sales table at ``location`` holding the given per-user rows as batch 0."""
+    table = user_sales_table(spark, location).create()
+    table.write_batch(users.withColumn("user_id", F.col("user_id").cast("int")), 0)
+    return table
