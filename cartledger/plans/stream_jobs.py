@@ -40,6 +40,15 @@ def ingest_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.latest()
 
 
+def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into user_sales and read back what the ingest
+    quarantined: every message it could not parse, once, with the reason."""
+    table = user_sales_table(spark, new_run_folder(spark, "quarantine") + "/user_sales")
+    ingest.start_ingest(_topic(spark, data_dir), table, bounded=True).await_termination()
+    return (spark.read.parquet(table.quarantine_dir)
+            .select("key", "partition", "offset", "value", "reason"))
+
+
 def stream_micro_batches(spark: SparkSession, data_dir: str,
                          interval: str = ingest.DEFAULT_INTERVAL) -> DataFrame:
     """Run the ingest on a processing-time trigger until the input is drained."""

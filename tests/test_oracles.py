@@ -70,6 +70,7 @@ CASES = [
     (stream_jobs.ingest_purchase_stream, stream_jobs.INGESTED_USER_SALES_SQL),
     (stream_jobs.stream_rate_limited, stream_jobs.INGESTED_USER_SALES_SQL),
     (stream_jobs.compact_user_sales, stream_jobs.INGESTED_USER_SALES_SQL),
+    (stream_jobs.quarantined_messages, message_jobs.REJECT_SHORT_LINES_SQL),
     (stream_jobs.stream_messages_job, stream_jobs.STREAMED_MESSAGES_SQL),
     (stream_jobs.stream_user_totals, sale_jobs.USER_SALES_SQL),
     (stream_jobs.upsert_user_sales, sale_jobs.USER_SALES_SQL),
