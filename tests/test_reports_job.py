@@ -31,3 +31,15 @@ def test_demographic_reports_match_each_report(spark, sf001):
             assert users == row[-1]
             if "spend" in name:
                 assert float(money) == float(row[len(keys) + (1 if "marital" in name else 0)])
+
+
+def test_quality_checks_partition_every_message(spark, data_root):
+    from cartledger.plans import message_jobs
+    from cartledger.sources import tables
+    for folder in ("sf0.01", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        counts = {r.check: r.messages
+                  for r in message_jobs.sale_line_quality_report(spark, data_dir).collect()}
+        assert len(counts) == 9
+        assert counts["null_value"] + counts["short_line"] + counts["parsed"] == \
+            tables.messages(spark, data_dir).count()
