@@ -42,21 +42,14 @@ def latest_user_profile(sales: DataFrame,
             .select("user_id", "_p.*"))
 
 
-def running_user_totals(sales: DataFrame, partitions: int | None = None,
-                        drop_copies: bool = False) -> DataFrame:
-    """Each user's cumulative spend and purchase count after each sale, by ``seq``.
-
-    With ``drop_copies`` repeated rows of a sale count once; they are removed
-    inside the range partitioning, without a shuffle of their own.
-    """
+def running_user_totals(sales: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each user's cumulative spend and purchase count after each sale, by ``seq``."""
     return running_totals(sales.select("seq", "user_id", "purchase"), ["user_id"], ["seq"],
                           {"money_spend": "purchase"}, ["no_of_purchase"],
-                          partitions, drop_copies).select("seq", "user_id", "money_spend",
-                                                          "no_of_purchase")
+                          partitions).select("seq", "user_id", "money_spend", "no_of_purchase")
 
 
-def user_profile_changes(sales: DataFrame, partitions: int | None = None,
-                         drop_copies: bool = False) -> DataFrame:
+def user_profile_changes(sales: DataFrame, partitions: int | None = None) -> DataFrame:
     """Users whose profile changed between consecutive sales, with how often.
 
     ``changes`` counts sales whose profile differs from the user's previous
@@ -64,7 +57,7 @@ def user_profile_changes(sales: DataFrame, partitions: int | None = None,
     """
     profiled = sales.select("user_id", "seq", F.struct(*PROFILE).alias("profile"))
     with_prev = previous_in_group(profiled, ["user_id"], ["seq"], "profile", "previous",
-                                  partitions, drop_copies)
+                                  partitions)
     changed = F.col("previous").isNotNull() & ~F.col("profile").eqNullSafe(F.col("previous"))
     per_user = with_prev.groupBy("user_id").agg(F.count_if(changed).alias("changes"))
     # Distinct profiles: deduplicate (user, profile) first, which collapses a
