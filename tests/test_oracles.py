@@ -10,6 +10,7 @@ from tests.frames import differences, duckdb_rows
 
 CASES = [
     (message_jobs.entry_spend_by_age, message_jobs.ENTRY_SPEND_BY_AGE_SQL),
+    (message_jobs.user_totals_from_messages, message_jobs.USER_TOTALS_FROM_MESSAGES_SQL),
     (message_jobs.parse_sales, message_jobs.PARSE_SALES_SQL),
     (message_jobs.message_payload, message_jobs.MESSAGE_PAYLOAD_SQL),
     (message_jobs.reject_short_lines, message_jobs.REJECT_SHORT_LINES_SQL),
