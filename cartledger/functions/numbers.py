@@ -23,6 +23,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_edge_controls(text: Column | str) -> Column:
+    """Text without the leading and trailing characters up to U+0020."""
+    return F.regexp_replace(_col(text), _EDGE_CONTROL, "")
+
+
+def is_float_literal(text: Column | str) -> Column:
+    """Whether text, edge controls ignored, is a floating literal (NULL for NULL)."""
+    return strip_edge_controls(text).rlike(FLOAT_TEXT)
+
+
 def int_or_zero(text: Column | str) -> Column:
     """A 32-bit integer, or 0 for blank, padded, fractional, overflowing or
     non-ASCII-digit text. Leading zeros and a sign are allowed."""
@@ -37,7 +47,7 @@ def double_or_zero(text: Column | str) -> Column:
     ``0x1p3`` and ``12d`` parse; ``inf``, ``nan``, ``n/a`` and blank give 0.0,
     while the exact spellings ``NaN`` and ``Infinity`` are kept.
     """
-    t = F.regexp_replace(_col(text), _EDGE_CONTROL, "")
+    t = strip_edge_controls(text)
     return F.coalesce(F.when(t.rlike(FLOAT_TEXT), t.try_cast("double")), F.lit(0.0))
 
 

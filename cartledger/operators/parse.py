@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartledger.functions import (double_or_zero, field, int_or_zero, split_fields,
                                   whole_number)
-from cartledger.functions.numbers import FLOAT_TEXT, INTEGER_TEXT
+from cartledger.functions.numbers import INTEGER_TEXT, is_float_literal
 from cartledger.schema import (INT_POSITIONS, MIN_FIELDS, PRODUCT, PROFILE, SALE_COLUMNS,
                                SALE_FIELDS, USER_SALES_COLUMNS)
 
@@ -149,8 +149,7 @@ def quality_counts(messages: DataFrame) -> DataFrame:
         valid = text.rlike(INTEGER_TEXT) & text.try_cast("int").isNotNull()
         return ~F.coalesce(valid, F.lit(False))
 
-    trimmed = F.regexp_replace(field(FIELDS, 11), r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
-    bad_amount = ~F.coalesce(trimmed.rlike(FLOAT_TEXT), F.lit(False))
+    bad_amount = ~F.coalesce(is_float_literal(field(FIELDS, 11)), F.lit(False))
     bad_category = F.lit(False)
     for position in (8, 9, 10):
         text = field(FIELDS, position)
