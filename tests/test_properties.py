@@ -107,3 +107,64 @@ def test_last_running_total_equals_user_totals(spark, sf001):
     assert joined.count() == totals.count()
     assert joined.where((F.abs(F.col("t.money_spend") - F.col("money_spend")) > 1e-6)
                         | (F.col("t.no_of_purchase") != F.col("no_of_purchase"))).count() == 0
+
+
+def round_like_the_reports(amount: float):
+    """Exact binary value, half up to ten places, then half up to cents."""
+    from decimal import ROUND_HALF_UP, Decimal
+    if math.isnan(amount) or math.isinf(amount):
+        return None
+    ten = Decimal(amount).quantize(Decimal("1e-10"), rounding=ROUND_HALF_UP)
+    return ten.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.one_of(st.floats(-1e12, 1e12),
+                          st.integers(-10 ** 9, 10 ** 9).map(lambda c: c / 1000),
+                          st.sampled_from([math.nan, math.inf, -math.inf])),
+                min_size=1, max_size=60))
+def test_round_money_matches_exact_decimal_rounding(spark, amounts):
+    from decimal import Decimal
+
+    from cartledger.functions import round_money
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "i int, v double")
+    got = [r.r for r in df.select("i", round_money("v").alias("r")).orderBy("i").collect()]
+    for amount, value in zip(amounts, got):
+        want = round_like_the_reports(amount)
+        if want is None:
+            assert value is None
+            continue
+        # Within floating error of a half cent either neighbour is right.
+        near_half = abs(abs(Decimal(amount) * 100) % 1 - Decimal("0.5")) < Decimal("1e-6")
+        assert value == want or (near_half and abs(value - want) == Decimal("0.01")), amount
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(
+    st.integers(-2 ** 31, 2 ** 31 - 1),
+    st.one_of(st.none(), st.text(max_size=12)),
+    st.one_of(st.none(), st.integers(-2 ** 31, 2 ** 31 - 1)),
+    st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True)),
+    st.one_of(st.none(), st.integers(-2 ** 63, 2 ** 63 - 1))),
+    min_size=1, max_size=30, unique_by=lambda r: r[0]))
+def test_cells_round_trip_generated_rows(spark, generated):
+    rows = [(uid, text, text, num, text, text, num, money, count)
+            for uid, text, num, money, count in generated]
+    schema = ("user_id int, gender string, age string, occupation int, city_category string, "
+              "stay_in_current_city_years string, marital_status int, money_spend double, "
+              "no_of_purchase bigint")
+    df = spark.createDataFrame(rows, schema)
+    back = {r.user_id: r for r in cells.cells_to_rows(
+        cells.rows_to_cells(df).withColumn("version", F.lit(1))).collect()}
+    for row in rows:
+        if all(v is None for v in row[1:]):
+            assert row[0] not in back
+            continue
+        got = back[row[0]]
+        for want, have in zip(row, got):
+            if isinstance(want, float) and math.isnan(want):
+                assert math.isnan(have)
+            elif isinstance(want, float):
+                assert have == want and math.copysign(1, have) == math.copysign(1, want)
+            else:
+                assert have == want
