@@ -168,3 +168,51 @@ def test_cells_round_trip_generated_rows(spark, generated):
                 assert have == want and math.copysign(1, have) == math.copysign(1, want)
             else:
                 assert have == want
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.sampled_from([1, 2, 3]), st.just(7)),
+                          st.integers(0, 10 ** 6), st.integers(-50, 50)),
+                min_size=1, max_size=80, unique_by=lambda r: (r[0], r[1])),
+       st.integers(1, 9))
+def test_chunked_running_aggregates_match_brute_force(spark, rows, chunks):
+    """Random keys (a hot one and NULL among them) over a random number of chunks."""
+    from cartledger.operators.ordered import previous_in_group, running_aggregates
+    df = spark.createDataFrame(rows, "k int, o bigint, v bigint")
+    sums = {(r.k, r.o): (r.s, r.n) for r in running_aggregates(
+        df, ["k"], ["o"], {"s": ("sum", "v"), "n": ("count", None)}, True, chunks).collect()}
+    maxes = {(r.k, r.o): r.m for r in running_aggregates(
+        df, ["k"], ["o"], {"m": ("max", "v")}, False, chunks).collect()}
+    prev = {(r.k, r.o): r.p for r in previous_in_group(df, ["k"], ["o"], "v", "p",
+                                                       chunks).collect()}
+    by_key = {}
+    for k, o, v in rows:
+        by_key.setdefault(k, []).append((o, v))
+    for k, items in by_key.items():
+        items.sort()
+        total, earlier_max, last = 0, None, None
+        for i, (o, v) in enumerate(items):
+            total += v
+            assert sums[(k, o)] == (total, i + 1)
+            assert maxes[(k, o)] == earlier_max
+            assert prev[(k, o)] == last
+            earlier_max = v if earlier_max is None else max(earlier_max, v)
+            last = v
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["F", "M", "f"]),
+                          st.sampled_from(["0-17", "26-35"]), st.floats(-100, 100)),
+                min_size=1, max_size=60))
+def test_user_totals_match_brute_force(spark, sales):
+    rows = [(seq, u, g, a, 1, "A", "1", 0, p) for seq, (u, g, a, p) in enumerate(sales)]
+    schema = ("seq bigint, user_id int, gender string, age string, occupation int, "
+              "city_category string, stay_in_current_city_years string, marital_status int, "
+              "purchase double")
+    got = {r.user_id: r for r in users.user_totals(spark.createDataFrame(rows, schema)).collect()}
+    for user in {r[1] for r in rows}:
+        mine = [r for r in rows if r[1] == user]
+        latest = max(mine, key=lambda r: r[0])
+        assert got[user].no_of_purchase == len(mine)
+        assert math.isclose(got[user].money_spend, sum(r[8] for r in mine), abs_tol=1e-9)
+        assert (got[user].gender, got[user].age) == (latest[2], latest[3])
