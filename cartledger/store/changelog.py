@@ -194,9 +194,10 @@ class ChangeLogTable:
         """Store the new rows of the keys a batch changed, then publish the batch.
 
         Idempotent: writing the same batch again leaves the table unchanged.
+        Columns are cast to the table's declared types.
         """
-        columns = [F.col(f.name) for f in self.schema.fields]
-        columns += [F.col(v).cast("bigint") for v in self.version if v != BATCH]
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        columns += [F.col(v).cast("bigint").alias(v) for v in self.version if v != BATCH]
         (rows.select(*columns).write.mode("overwrite")
          .parquet(f"{self.log_path}/{BATCH}={batch_id}"))
         self._publish(batch_id)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartledger.operators import sketches
@@ -103,3 +105,25 @@ def test_spend_segments_are_a_settled_k_means_partition(spark, sf001):
     centres = np.stack([z[seg.segment.to_numpy() == k].mean(axis=0) for k in range(4)])
     nearest = np.argmin(((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
     assert (nearest == seg.segment.to_numpy()).mean() > 0.99
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([f"p{i}" for i in range(40)]),
+                          st.integers(1, 400)), min_size=1, max_size=40),
+       st.integers(1, 12))
+def test_heavy_hitters_bounds_on_generated_streams(spark, counts, partitions):
+    rows = [(item,) for item, n in counts for _ in range(n)]
+    df = spark.createDataFrame(rows, "product_id string").repartition(partitions)
+    n = len(rows)
+    exact = {}
+    for (item,) in rows:
+        exact[item] = exact.get(item, 0) + 1
+    got = {r.product_id: r.approx_purchases
+           for r in sketches.heavy_hitters(df, "product_id").collect()}
+    for item, count in exact.items():
+        if count >= 0.005 * n:
+            assert item in got
+        if count < 0.0025 * n:
+            assert item not in got
+    for item, estimate in got.items():
+        assert exact[item] - 0.001 * n <= estimate <= exact[item]

@@ -174,3 +174,18 @@ def test_a_reset_survives_a_restart_before_any_write(spark):
     # A new process finds the table again from its folder alone.
     again = user_sales_table(spark, f"{folder}/users", name="reset_restart_users").create()
     assert again.current().count() == 0
+
+
+def test_detail_table_keeps_the_greatest_write_through_compaction(spark):
+    from cartledger.store.tables import sale_detail_table
+    folder = tempfile.mkdtemp(prefix="details-", dir=spark.conf.get("spark.checkpoint.dir"))
+    table = sale_detail_table(spark, f"{folder}/details", name="compacted_details").create()
+    columns = [f.name for f in table.schema.fields] + ["partition", "offset"]
+    line = (1, 101, "P001", "F", "0-17", 10, "A", "2", 0, 3, 0, 0)
+    newer = spark.createDataFrame([line + (100.0, 0, 5)], columns)
+    older = spark.createDataFrame([line + (50.0, 0, 3)], columns)
+    table.write_batch(newer, 0)
+    table.write_batch(older, 1)
+    assert [r.purchase for r in table.current().collect()] == [100.0]
+    table.compact()
+    assert [r.purchase for r in table.current().collect()] == [100.0]
