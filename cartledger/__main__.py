@@ -31,6 +31,7 @@ def available_jobs() -> dict:
 
 
 def main() -> None:
+    """Parse the command line, run the job, and show or write its result."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="cartledger", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(jobs))

@@ -81,22 +81,27 @@ def purchases_view(users: DataFrame, *dimensions: str) -> DataFrame:
 
 
 def view_age_money(users: DataFrame) -> DataFrame:
+    """Unrounded spend per age band (dashboard panel)."""
     return money_view(users, "age")
 
 
 def view_city_age_money(users: DataFrame) -> DataFrame:
+    """Unrounded spend per city category and age band (dashboard panel)."""
     return money_view(users, "city_category", "age")
 
 
 def view_city_money(users: DataFrame) -> DataFrame:
+    """Unrounded spend per city category (dashboard panel)."""
     return money_view(users, "city_category")
 
 
 def view_marital_age_gender_purchases(users: DataFrame) -> DataFrame:
+    """Purchases per marital status, age band and gender (dashboard panel)."""
     return purchases_view(users, "marital_status", "age", "gender")
 
 
 def view_stay_purchases(users: DataFrame) -> DataFrame:
+    """Purchases per years in the current city (worksheet)."""
     return purchases_view(users, "stay_in_current_city_years")
 
 

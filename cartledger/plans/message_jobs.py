@@ -210,6 +210,7 @@ def valid_double_sql(text: str) -> str:
 
 
 def present_but_invalid_sql(text: str) -> str:
+    """Whether a field is non-empty but not a valid 32-bit integer."""
     return f"(length({text}) > 0 AND NOT {valid_int_sql(text)})"
 
 

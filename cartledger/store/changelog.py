@@ -38,6 +38,7 @@ def list_children(spark: SparkSession, location: str) -> list[tuple[str, bool]]:
 
 
 def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists on the cluster's file system."""
     fs, path = _fs(spark, location)
     return bool(fs.exists(path))
 
@@ -66,10 +67,12 @@ class ChangeLogTable:
     # ---- layout -------------------------------------------------------------
     @property
     def log_table(self) -> str:
+        """Catalog name of the partitioned log table behind the view."""
         return f"{self.name}_log"
 
     @property
     def generation(self) -> int:
+        """The current generation number, found from the folders on first use."""
         if self._generation is None:
             gens = [int(n[4:]) for n, is_dir in list_children(self.spark, self.location)
                     if is_dir and n.startswith("gen-") and n[4:].isdigit()]
@@ -78,18 +81,22 @@ class ChangeLogTable:
 
     @property
     def home(self) -> str:
+        """Folder of the current generation."""
         return f"{self.location}/gen-{self.generation}"
 
     @property
     def log_path(self) -> str:
+        """Folder holding the batch directories."""
         return f"{self.home}/log"
 
     @property
     def checkpoint_dir(self) -> str:
+        """Stream checkpoint folder of the current generation."""
         return f"{self.home}/checkpoint"
 
     @property
     def quarantine_dir(self) -> str:
+        """Folder for rejected input of the current generation."""
         return f"{self.home}/quarantine"
 
     # ---- catalog ------------------------------------------------------------
@@ -156,6 +163,7 @@ class ChangeLogTable:
                        f"({BATCH}={batch_id}) LOCATION '{where}'")
 
     def published_batches(self) -> list[int]:
+        """Batch ids registered in the catalog, ascending."""
         return sorted(int(r[0].split("=", 1)[1]) for r in
                       self.spark.sql(f"SHOW PARTITIONS {self.log_table}").collect())
 
