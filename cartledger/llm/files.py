@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def open_new(folder: str, suffix: str):
@@ -19,6 +20,11 @@ def open_new(folder: str, suffix: str):
     return system.open_output_stream(f"{root}/{name}", compression=None), f"{folder}/{name}"
 
 
+def one_file_a_task(files: DataFrame) -> DataFrame:
+    """Deal a stored list of files out to as many tasks; by size they would share a few."""
+    return files.repartition(max(files.count(), 1))
+
+
 def open_stored(path: str):
     """A readable stream of a stored file."""
     system, name = fs.FileSystem.from_uri(path)

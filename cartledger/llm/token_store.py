@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartledger.llm.files import open_new, open_stored
+from cartledger.llm.files import one_file_a_task, open_new, open_stored
 from cartledger.llm.tokens import END_ID, ID_BYTES, MemoEncoder, in_slices, tokenizer_source
 from cartledger.session import materialize, new_run_folder
 
@@ -215,7 +215,7 @@ def read_token_shards(shards: DataFrame) -> DataFrame:
                      pa.array(crc, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("path").mapInArrow(
+    return one_file_a_task(files).mapInArrow(
         load, f"doc_id {kind}, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 

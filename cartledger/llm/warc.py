@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.llm.files import open_new, open_stored
+from cartledger.llm.files import one_file_a_task, open_new, open_stored
 from cartledger.session import materialize, new_run_folder
 
 CHUNK = 1 << 16
@@ -127,7 +127,8 @@ def plan_records(pages: DataFrame, shared_bytes: int = 100) -> DataFrame:
     firsts = (rows.where(F.col("payload_bytes") >= shared_bytes).groupBy("payload_digest")
               .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    return rows.join(firsts, "payload_digest", "left")
+    # Stored, the list is broadcast where it is small; else a hot payload's rows can be split.
+    return rows.join(materialize(firsts, "warc-payloads"), "payload_digest", "left")
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 30) -> DataFrame:
@@ -200,7 +201,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                 if rows:
                     yield _batch(rows, schema)
 
-    return files.select("path").repartition("path").mapInArrow(
+    return one_file_a_task(files.select("path")).mapInArrow(
         read, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, "
               "refers_to bigint, url string")
 
