@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cartledger.llm.url_filter import url_host_and_path
+from cartledger.session import materialize
 
 LEAST_PAGES = 5  # of a host that must have a node before its importance counts
 LEAST_IMPORTANCE = 0.3
@@ -174,7 +175,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     extracted each. Pages without a host form a site of their own.
     """
     rows = pages.select("page_id", "url", "html", url_host_and_path(F.col("url"))[0].alias("host"))
-    joined = rows.join(unimportant_nodes(rows), "host", "left").select("page_id", "url", "html", "nodes")
+    # Stored, the nodes are broadcast where they are few; else a hot host's pages can be split.
+    nodes = materialize(unimportant_nodes(rows), "style-nodes")
+    joined = rows.join(nodes, "host", "left").select("page_id", "url", "html", "nodes")
     id_type = pages.schema["page_id"].dataType.simpleString()
 
     def extract(batches):
