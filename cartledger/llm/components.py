@@ -11,8 +11,9 @@ from cartledger.session import materialize
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest one around it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select(
-        "a", F.least("a", "m").alias("m"))
+    # A join with a stored table can split the edges of a node that has very many.
+    least = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select(
+        "a", F.least("a", "m").alias("m")), "components")
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 

@@ -95,13 +95,14 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
     One row per document with such windows: doc_id, text_hash and the sorted starts.
     """
     anchors = materialize(_anchors(docs.where("doc_id IS NOT NULL"), window), "passages")
-    shared = anchors.groupBy("anchor").agg(
-        F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y").select("anchor")
+    # Joins with a stored table can split the rows of a hot passage.
+    shared = materialize(anchors.groupBy("anchor").agg(
+        F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y").select("anchor"), "passages")
     positions = anchors.join(shared, "anchor").groupBy("doc_id").agg(
         F.collect_list("position").alias("positions"))
     windows = materialize(_windows(docs.join(positions, "doc_id"), window), "passages")
-    owners = windows.groupBy("first", "second").agg(
-        F.min("doc_id").alias("owner"), F.max("doc_id").alias("y")).where("owner < y").drop("y")
+    owners = materialize(windows.groupBy("first", "second").agg(
+        F.min("doc_id").alias("owner"), F.max("doc_id").alias("y")).where("owner < y").drop("y"), "passages")
     return (windows.join(owners, ["first", "second"]).where("owner < doc_id")
             .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("position")).alias("starts")))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartledger.session import materialize
+
 SHORT = 8  # hex digits of a digest that the join uses
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -62,6 +64,6 @@ def match_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
              .join(hashed, "short").where(F.col("digest") == F.col("rule_digest"))
              .groupBy("host", "path")
              .agg(F.max_by(F.struct("rule", "verdict"), longest).alias("best")))
-    return parts.join(found, ["host", "path"], "left").select(
+    return parts.join(materialize(found, "judged-urls"), ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
