@@ -3,8 +3,8 @@
 Texts with equal shingle sets form one node. Nodes are bucketed by bands of MinHash
 values. In each bucket every node is compared with one pivot, and the links found are
 joined into components. Only buckets that still hold several components need more
-comparisons; those run on signatures, in blocks of bounded size, and pass on just the
-pairs that may be linked. Every link is confirmed on the full shingle sets.
+comparisons; those run in blocks of bounded size and pass on just the links that join
+components. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from cartledger.session import materialize
 
 BAND_ROWS = 5
 MISSED = 1e-6  # chance that a pair just at the threshold shares no bucket
-BLOCK = 512  # nodes of a bucket that are compared at once
+BLOCK = 256  # nodes of a bucket that are compared at once
 
 
 def band_count(threshold: float) -> int:
@@ -40,6 +40,12 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(window_hashes(word_hashes(words), length) + np.uint64(length))
 
 
+def similar(left: np.ndarray, right: np.ndarray, threshold: float) -> bool:
+    """Whether two sets share at least ``threshold`` (in whole percent) of their union."""
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * common >= round(threshold * 100) * (len(left) + len(right) - common)
+
+
 class MinHasher:
     """Minima of universal hash functions, as band keys and as one byte each."""
 
@@ -97,7 +103,6 @@ def _sketches(docs: DataFrame, size: int, bands: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
     """Pairs (a, b) of nodes whose full shingle sets are similar enough."""
-    percent = round(threshold * 100)
     rows = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
 
@@ -110,50 +115,61 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, threshold: float)
                 if b != last:
                     last, right = b, shingle_set(text_b.as_py(), size)
                 left = shingle_set(text_a.as_py(), size)
-                common = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(100 * common >= percent * (len(left) + len(right) - common))
+                keep.append(similar(left, right, threshold))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return rows.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a binary, b binary")
 
 
-def _open_pairs(members: DataFrame, nodes: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different components in one bucket whose signatures may belong to a link."""
+def _open_links(members: DataFrame, nodes: DataFrame, texts: DataFrame, found: DataFrame, size: int,
+                threshold: float) -> DataFrame:
+    """Links that join different components of one bucket.
+
+    A task compares two blocks of a bucket: by signature, then on the full sets. It
+    passes on only links between components that it has not joined yet.
+    """
     labelled = members.join(found.withColumnRenamed("component", "label"), "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
-    open_buckets = (labelled.groupBy("bucket")
-                    .agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y"))
-                    .where("n > 2 AND x <> y")
-                    .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    open_buckets = materialize(
+        labelled.groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y"))
+        .where("n > 2 AND x <> y")
+        .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "near-copies")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     blocks = (labelled.join(open_buckets, "bucket").join(nodes.select("node", "signature"), "node")
-              .withColumn("own", own).withColumn("other", other)
+              .join(texts, "node").withColumn("own", own).withColumn("other", other)
               .groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-              .agg(F.collect_list("node").alias("nodes"), F.collect_list("label").alias("labels"),
-                   F.collect_list("signature").alias("signatures")))
+              .agg(F.collect_list(F.struct("node", "label", "signature", "text")).alias("rows")))
     # Five standard deviations below what a pair at the threshold shows.
-    bytes_ = band_count(threshold) * BAND_ROWS
-    least = threshold - 5 * math.sqrt(threshold * (1 - threshold) / bytes_)
+    least = threshold - 5 * math.sqrt(threshold * (1 - threshold) / (band_count(threshold) * BAND_ROWS))
 
     def compare(batches):
         for batch in batches:
-            for nodes_, labels, signatures in zip(*(batch.column(c).to_pylist() for c in (
-                    "nodes", "labels", "signatures"))):
-                table = np.frombuffer(b"".join(signatures), dtype=np.uint8).reshape(len(nodes_), -1)
-                _, group = np.unique(np.array(labels, dtype="S16"), return_inverse=True)
-                left, right = [], []
-                for i in range(len(nodes_) - 1):
-                    near = np.flatnonzero((group[i + 1:] != group[i]) & (
-                        (table[i + 1:] == table[i]).mean(axis=1) >= least)) + i + 1
-                    left += [nodes_[i]] * len(near)
-                    right += [nodes_[k] for k in near]
+            for rows in batch.column("rows"):
+                columns = rows.values
+                names = columns.field("node").to_pylist()
+                table = np.frombuffer(b"".join(columns.field("signature").to_pylist()),
+                                      dtype=np.uint8).reshape(len(names), -1)
+                _, group = np.unique(np.array([x.hex() for x in columns.field("label").to_pylist()]),
+                                     return_inverse=True)
+                sets, left, right = {}, [], []
+                for i in range(len(names) - 1):
+                    near = np.flatnonzero((table[i + 1:] == table[i]).mean(axis=1) >= least) + i + 1
+                    for k in near.tolist():
+                        if group[i] == group[k]:
+                            continue
+                        for m in (i, k):
+                            if m not in sets:
+                                sets[m] = shingle_set(columns.field("text")[m].as_py(), size)
+                        if similar(sets[i], sets[k], threshold):
+                            group[group == group[k]] = group[i]
+                            left.append(names[i])
+                            right.append(names[k])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(left, pa.binary()), pa.array(right, pa.binary())], names=["a", "b"])
 
-    return blocks.select("nodes", "labels", "signatures").mapInArrow(
-        compare, "a binary, b binary").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return blocks.select("rows").mapInArrow(compare, "a binary, b binary")
 
 
 def group_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -180,9 +196,8 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float
     stars = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     links = materialize(_confirmed(stars, texts, shingle_words, threshold), "near-copies")
     found = connected_components(links)
-    more = materialize(_confirmed(
-        _open_pairs(members.select("bucket", "node"), nodes, found, threshold), texts,
-        shingle_words, threshold), "near-copies")
+    more = materialize(_open_links(members.select("bucket", "node"), nodes, texts, found,
+                                   shingle_words, threshold), "near-copies")
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
     labelled = rows.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn(
