@@ -174,7 +174,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Whole rows of the documents in which no benchmark passage occurs.
 
-    Rows with a NULL doc_id always stay.
+    Rows with a NULL doc_id always stay; rows that share a doc_id go together.
     """
     return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id",
                      "left_anti").select(docs.columns)

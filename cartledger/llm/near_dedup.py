@@ -220,7 +220,7 @@ def _texts_of(docs: DataFrame, sources: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one document of each group: whole rows, that with the smallest doc_id.
 
-    Rows with a NULL doc_id always stay.
+    Rows with a NULL doc_id always stay; rows that share a doc_id go together.
     """
     copies = group_near_copies(docs, shingle_words, threshold).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

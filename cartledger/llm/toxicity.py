@@ -215,7 +215,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Whole rows of the documents that are not judged toxic.
 
-    Rows with a NULL doc_id always stay.
+    Rows with a NULL doc_id always stay; rows that share a doc_id go together.
     """
     toxic = score_toxicity(docs, labels).where("predicted = 1").select("doc_id").distinct()
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
