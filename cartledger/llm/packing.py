@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartledger.llm.tokens import END_ID, ID_BYTES, MemoEncoder, in_slices, tokenizer_source
+from cartledger.llm.tokens import END_ID, ID_BYTES, in_slices, tokenizer_source, worker_encoder
 from cartledger.session import materialize
 
 Plan = list[tuple[tuple[int, ...], int]]  # lengths of one sequence, number of such sequences
@@ -171,7 +171,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> Dat
     width = len(end)
 
     def cut(batches):
-        encoder = MemoEncoder(source.value)
+        encoder = worker_encoder(source.value)
         for batch in batches:
             rows = list(zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()))
             for some in in_slices(rows):

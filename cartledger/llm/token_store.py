@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.llm.files import one_file_a_task, open_new, open_stored
-from cartledger.llm.tokens import END_ID, ID_BYTES, MemoEncoder, in_slices, tokenizer_source
+from cartledger.llm.tokens import END_ID, ID_BYTES, in_slices, tokenizer_source, worker_encoder
 from cartledger.session import materialize, new_run_folder
 
 MAGIC = b"WMTOKEN1"
@@ -155,7 +155,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str,
     end = np.array([END_ID], dtype=ID_BYTES).tobytes()
 
     def store(batches):
-        encoder, shard = MemoEncoder(source.value), 0
+        encoder, shard = worker_encoder(source.value), 0
         parts, doc_ids, ends, size = [], [], [], 0
 
         def close():

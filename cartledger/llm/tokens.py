@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -92,6 +93,12 @@ class _PlainSplit:
 _PLAIN = _PlainSplit()
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> MemoEncoder:
+    """The encoder of this worker process, whose memo serves all tasks that run in it."""
+    return MemoEncoder(tokenizer_json)
+
+
 def in_slices(items: list, size: int = 256):
     """Consecutive slices of a list, so that one batch's parts stay few in memory."""
     for at in range(0, len(items), size):
