@@ -39,8 +39,8 @@ def grams(data: bytes) -> np.ndarray:
     return out
 
 
-def edit_distance_within(passage: bytes, region: bytes, low: int, high: int) -> int:
-    """Fewest edits that turn ``passage`` into a part of ``region``.
+def edit_distance_within(passage: bytes, region: bytes, low: int, high: int, most: int) -> int:
+    """Fewest edits that turn ``passage`` into a part of ``region``, or a number over ``most``.
 
     Only alignments on the diagonals ``low`` to ``high`` count. Letters left of or after
     the part are free.
@@ -59,6 +59,9 @@ def edit_distance_within(passage: bytes, region: bytes, low: int, high: int) ->
         here[:-1] = np.minimum(here[:-1], row[1:] + 1)
         row = np.minimum.accumulate(here - steps) + steps
         row[(starts + i + 1 < 0) | (starts + i + 1 > len(region))] = big
+        # The least of a row never falls again.
+        if i % 8 == 7 and row.min() > most:
+            break
     return int(row.min())
 
 
@@ -129,7 +132,7 @@ class PassageIndex:
             low, high = diagonal - budget, diagonal + 3 * budget + 1
             region = data[max(low, 0):high + len(wanted)]
             edits = 0 if wanted in region else edit_distance_within(
-                wanted, region, low - max(low, 0), high - max(low, 0))
+                wanted, region, low - max(low, 0), high - max(low, 0), budget)
             if edits <= budget:
                 found[self.ids[passage]] = min(edits, found.get(self.ids[passage], edits))
         return found
