@@ -126,16 +126,22 @@ def publish_messages(spark: SparkSession, data_dir: str, topic: str = "purchases
     return read_topic(spark, path).select("key", "value")
 
 
+def without_headers(exported: DataFrame) -> DataFrame:
+    """Export lines without the files' header lines, also behind a byte order mark."""
+    header = F.col("line").rlike("^\uFEFF?User_ID,Product_ID,")
+    return exported.where(~((F.col("byte_offset") == 0) & F.coalesce(header, F.lit(False))))
+
+
 def backfill_user_sales_from_exports(spark: SparkSession, data_dir: str,
                                      drop_headers: bool = False) -> DataFrame:
     """Rebuild the per-user table in one batch from the landed export files;
     rejected lines go to the table's quarantine folder. Header lines count
-    as purchases of 0.0 by user 0 unless ``drop_headers`` removes the first
-    line of every file."""
+    as purchases of 0.0 by user 0 unless ``drop_headers`` removes them; a first
+    line that is a sale always counts."""
     table = user_sales_table(spark, new_run_folder(spark, "backfill") + "/user_sales")
     exported = tables.export_lines(spark, data_dir)
     if drop_headers:
-        exported = exported.where(F.col("byte_offset") > 0)
+        exported = without_headers(exported)
     numbered = lines.number_lines(exported)
     split = parse.with_fields(numbered).withColumn("reason", parse.reject_reason())
     totals = user_totals(parse.parse_messages(numbered))

@@ -1,0 +1,11 @@
+"""Only header lines are dropped from export files."""
+
+from cartledger.plans.store_jobs import without_headers
+
+
+def test_a_first_line_that_is_a_sale_stays(spark):
+    header = "User_ID,Product_ID,Gender"
+    rows = [("a", 0, header), ("b", 0, "\ufeff" + header + "\r"), ("c", 0, "1000555,P1,F"),
+            ("c", 13, header), ("d", 0, None)]
+    kept = without_headers(spark.createDataFrame(rows, "file_path string, byte_offset bigint, line string"))
+    assert {(r.file_path, r.byte_offset) for r in kept.collect()} == {("c", 0), ("c", 13), ("d", 0)}
