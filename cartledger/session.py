@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
@@ -31,37 +32,46 @@ LARGE_STATE_CONF = {
 
 def build_session(app_name: str = "cartledger", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's default settings."""
+                  conf: dict[str, str] | None = None,
+                  shared_folder: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's default settings.
+
+    ``shared_folder`` becomes ``spark.checkpoint.dir``, which Spark accepts
+    only while the session is created.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shared_folder:
+        settings["spark.checkpoint.dir"] = shared_folder
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
+@functools.cache
+def _private_folder() -> str:
+    """This process's own work folder, for local mode only."""
+    return tempfile.mkdtemp(prefix="cartledger-")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 
     It is read from ``spark.checkpoint.dir``. On a cluster this setting must be
     present, because checkpoints and tables have to survive the loss of any
     executor. Only a local-mode session without the setting gets a private
-    folder of its own, which is then recorded in the session.
+    folder, the same one for the life of the process.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="cartledger-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _private_folder()
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,26 +1,35 @@
 """A keyed table kept as an append-only change log of Parquet batches.
 
-Plain Parquet tables cannot be updated in place, so each write adds a batch
-directory ``batch_id=N`` holding the new rows of the keys it changes, and the
-table's current contents are the newest row per key. A batch becomes visible
-only when it is registered as a catalog partition, after all of its files are
-written, so readers never see part of a batch. Rewriting a batch (a replay
-after a crash) writes the same rows again and changes nothing.
+Plain Parquet tables cannot be updated in place, so each write adds a folder
+with the new rows of the keys it changes, and the table's current contents are
+the newest row per key. Every attempt at a batch writes a folder of its own,
+``batch-N-A`` (attempt A of batch N), and the batch points at an attempt only
+once all of its files are written. Readers never see part of a batch, and a
+replay that fails leaves the earlier attempt in place.
 
 Everything a table owns lives under one *generation* folder:
 ``{location}/gen-{g}/log`` (the batches), ``checkpoint`` (its stream
-checkpoint) and ``quarantine`` (rejected input). Resetting the table starts a
-new generation, so old rows and old stream progress can never leak into the
-new table; earlier generations are left for the storage retention policy.
+checkpoint) and ``quarantine`` (rejected input). Replacing or resetting the
+table prepares a new generation and then switches to it, so old rows and old
+stream progress can never leak into the new table; earlier generations are
+left for the storage retention policy.
+
+The catalog holds a permanent view ``name`` over a log table whose own name
+comes from the location. Two tables that share a view name keep separate rows;
+the view shows the one created last.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
+ATTEMPT = re.compile(r"(batch|snapshot)-(\d+)-(\d+)")
 
 
 def _fs(spark: SparkSession, location: str):
@@ -29,31 +38,30 @@ def _fs(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def list_children(spark: SparkSession, location: str) -> list[tuple[str, bool]]:
-    """(name, is_directory) of the entries of a folder; empty when it is missing."""
-    fs, path = _fs(spark, location)
-    if not fs.exists(path):
-        return []
-    return [(s.getPath().getName(), s.isDirectory()) for s in fs.listStatus(path)]
-
-
 def path_exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists on the cluster's file system."""
     fs, path = _fs(spark, location)
     return bool(fs.exists(path))
 
 
+def folders_with(spark: SparkSession, location: str, marker: str) -> list[str]:
+    """Names of the folders right under ``location`` that hold the file ``marker``."""
+    fs, path = _fs(spark, f"{location}/*/{marker}")
+    return [s.getPath().getParent().getName() for s in fs.globStatus(path) or []]
+
+
 class ChangeLogTable:
     """A catalog table ``name`` over the newest row per key of a change log.
 
     ``version`` orders rows of the same key: the greatest wins. It defaults
     to the batch id. ``view_columns`` maps output columns to SQL expressions
     over the winning row ``r`` (for example, to cut text to declared lengths).
+    After every ``compact_every`` batches the log is folded into one snapshot.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType,
                  key: list[str], version: list[str] | None = None,
-                 view_columns: dict[str, str] | None = None):
+                 view_columns: dict[str, str] | None = None, compact_every: int = 500):
         self.spark = spark
         self.name = name
         self.location = location.rstrip("/")
@@ -62,21 +70,22 @@ class ChangeLogTable:
         self.version = version or [BATCH]
         self.values = [f.name for f in schema.fields if f.name not in key]
         self.view_columns = view_columns or {}
+        self.compact_every = compact_every
         self._generation: int | None = None
 
     # ---- layout -------------------------------------------------------------
     @property
     def log_table(self) -> str:
-        """Catalog name of the partitioned log table behind the view."""
-        return f"{self.name}_log"
+        """Catalog name of the log table behind the view, unique to this generation."""
+        digest = hashlib.sha256(self.home.encode()).hexdigest()[:16]
+        return f"{self.name}_log_{digest}"
 
     @property
     def generation(self) -> int:
         """The current generation number, found from the folders on first use."""
         if self._generation is None:
-            gens = [int(n[4:]) for n, is_dir in list_children(self.spark, self.location)
-                    if is_dir and n.startswith("gen-") and n[4:].isdigit()]
-            self._generation = max(gens, default=0)
+            started = folders_with(self.spark, self.location, "_started")
+            self._generation = max((int(n.removeprefix("gen-")) for n in started), default=0)
         return self._generation
 
     @property
@@ -86,7 +95,7 @@ class ChangeLogTable:
 
     @property
     def log_path(self) -> str:
-        """Folder holding the batch directories."""
+        """Folder holding the batches."""
         return f"{self.home}/log"
 
     @property
@@ -99,30 +108,37 @@ class ChangeLogTable:
         """Folder for rejected input of the current generation."""
         return f"{self.home}/quarantine"
 
+    @property
+    def _stored_schema(self) -> StructType:
+        versions = [StructField(v, LongType()) for v in self.version if v != BATCH]
+        return StructType([*self.schema.fields, *versions, StructField(BATCH, LongType())])
+
+    def _batch_folders(self) -> dict[int, str]:
+        """The newest complete attempt of every batch that no snapshot stands for."""
+        attempts = sorted((int(m[2]), m[1] == "snapshot", int(m[3]), m[0]) for m in map(
+            ATTEMPT.fullmatch, folders_with(self.spark, self.log_path, "_SUCCESS")) if m)
+        folded = max((batch for batch, snapshot, *_ in attempts if snapshot), default=-1)
+        return {batch: f"{self.log_path}/{name}" for batch, _, _, name in attempts
+                if batch >= folded}
+
+    def _new_attempt(self, kind: str, batch_id: int) -> str:
+        """A folder that no earlier attempt at this batch has used."""
+        fs, path = _fs(self.spark, f"{self.log_path}/{kind}-{batch_id}-*")
+        used = [int(s.getPath().getName().rsplit("-", 1)[1]) for s in fs.globStatus(path) or []]
+        return f"{self.log_path}/{kind}-{batch_id}-{max(used, default=0) + 1}"
+
     # ---- catalog ------------------------------------------------------------
     def create(self) -> "ChangeLogTable":
         """Create the log table and the current-rows view if missing, and
         register every completed batch already stored (existing rows are kept)."""
-        self._release_foreign_entry()
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        extra = "".join(f", `{v}` bigint" for v in self.version if v != BATCH)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.log_table} ({columns}{extra}, {BATCH} bigint) "
-            f"USING parquet PARTITIONED BY ({BATCH}) LOCATION '{self.log_path}'")
-        self.recover()
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                            for f in self._stored_schema.fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.log_table} ({columns}) "
+                       f"USING parquet PARTITIONED BY ({BATCH}) LOCATION '{self.log_path}'")
+        self._publish(self._batch_folders())
         self._create_view()
         return self
 
-    def _release_foreign_entry(self) -> None:
-        """Drop a catalog entry of the same name that points at another location."""
-        if not self.spark.catalog.tableExists(self.log_table):
-            return
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.log_table}").collect()
-        location = next((r.data_type for r in described if r.col_name == "Location"), None)
-        if location is None or location.rstrip("/").split(":", 1)[-1].lstrip("/") != \
-                self.log_path.split(":", 1)[-1].lstrip("/"):
-            self.drop()
-
     def _create_view(self) -> None:
         key = ", ".join(f"`{k}`" for k in self.key)
         row = ", ".join(f"`{c}`" for c in self.values)
@@ -131,36 +147,23 @@ class ChangeLogTable:
             f"{self.view_columns[c]} AS `{c}`" if c in self.view_columns else f"r.`{c}`"
             for c in self.values)
         self.spark.sql(
-            f"CREATE OR REPLACE TEMP VIEW {self.name} AS "
+            f"CREATE OR REPLACE VIEW {self.name} AS "
             f"SELECT {key}, {outputs} FROM ("
             f"SELECT {key}, max_by(struct({row}), struct({order})) AS r "
             f"FROM {self.log_table} GROUP BY {key})")
 
-    def recover(self) -> None:
-        """Register stored batches whose write completed (they hold ``_SUCCESS``).
+    def _publish(self, folders: dict[int, str]) -> None:
+        """Register batches that the catalog does not have yet, in one statement."""
+        if folders:
+            parts = " ".join(f"PARTITION ({BATCH}={batch}) LOCATION '{folder}'"
+                             for batch, folder in folders.items())
+            self.spark.sql(f"ALTER TABLE {self.log_table} ADD IF NOT EXISTS {parts}")
 
-        The newest complete snapshot stands for every batch up to its id.
-        """
-        snapshots = [int(n.split("-", 1)[1]) for n, is_dir in list_children(self.spark, self.home)
-                     if is_dir and n.startswith("snapshot-")
-                     and path_exists(self.spark, f"{self.home}/{n}/_SUCCESS")]
-        folded = max(snapshots, default=-1)
-        if folded >= 0:
-            self._publish(folded, self._snapshot_path(folded))
-        for name, is_dir in list_children(self.spark, self.log_path):
-            if is_dir and name.startswith(f"{BATCH}="):
-                batch = int(name.split("=", 1)[1])
-                if batch > folded and path_exists(self.spark,
-                                                  f"{self.log_path}/{name}/_SUCCESS"):
-                    self._publish(batch)
-
-    def _snapshot_path(self, batch_id: int) -> str:
-        return f"{self.home}/snapshot-{batch_id}"
-
-    def _publish(self, batch_id: int, location: str | None = None) -> None:
-        where = location or f"{self.log_path}/{BATCH}={batch_id}"
-        self.spark.sql(f"ALTER TABLE {self.log_table} ADD IF NOT EXISTS PARTITION "
-                       f"({BATCH}={batch_id}) LOCATION '{where}'")
+    def _point(self, batch_id: int, folder: str) -> None:
+        """Show a batch from this folder from now on."""
+        self._publish({batch_id: folder})
+        self.spark.sql(f"ALTER TABLE {self.log_table} PARTITION ({BATCH}={batch_id}) "
+                       f"SET LOCATION '{folder}'")
 
     def published_batches(self) -> list[int]:
         """Batch ids registered in the catalog, ascending."""
@@ -170,8 +173,8 @@ class ChangeLogTable:
     def compact(self) -> int | None:
         """Fold all published batches into one snapshot batch.
 
-        The newest row of every key is written once as ``snapshot-N`` (N the
-        newest batch id), batch N is pointed at it, and older batches leave
+        The newest row of every key is written once as a snapshot of the
+        newest batch N, batch N is pointed at it, and older batches leave
         the catalog; their files stay for the retention policy. Readers see
         the same rows before, during and after. Returns N, or None when there
         is nothing to fold.
@@ -182,65 +185,77 @@ class ChangeLogTable:
         last = batches[-1]
         versions = [v for v in self.version if v != BATCH]
         newest = F.max_by(F.struct(*self.values, *versions), F.struct(*self.version)).alias("r")
-        rows = (self.spark.table(self.log_table).where(F.col(BATCH) <= last)
-                .groupBy(*self.key).agg(newest).select(*self.key, "r.*"))
-        columns = [F.col(f.name) for f in self.schema.fields] + [F.col(v) for v in versions]
-        rows.select(*columns).write.mode("overwrite").parquet(self._snapshot_path(last))
-        self.spark.sql(f"ALTER TABLE {self.log_table} PARTITION ({BATCH}={last}) "
-                       f"SET LOCATION '{self._snapshot_path(last)}'")
+        rows = self._stored_rows().groupBy(*self.key).agg(newest).select(*self.key, "r.*")
+        folder = self._new_attempt("snapshot", last)
+        self._write(rows, last, folder)
+        self._point(last, folder)
         older = ", ".join(f"PARTITION ({BATCH}={b})" for b in batches[:-1])
         self.spark.sql(f"ALTER TABLE {self.log_table} DROP IF EXISTS {older}")
         return last
 
-    def drop(self) -> None:
-        """Remove the catalog entries (the stored files stay in their generation)."""
-        self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.log_table}")
-
     # ---- writes -------------------------------------------------------------
+    def _write(self, rows: DataFrame, batch_id: int, folder: str) -> None:
+        """Store rows with the table's declared types and their batch id."""
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name)
+                   for f in self._stored_schema.fields if f.name != BATCH]
+        rows.select(*columns, F.lit(batch_id).cast("bigint").alias(BATCH)).write.parquet(folder)
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store the new rows of the keys a batch changed, then publish the batch.
 
-        Idempotent: writing the same batch again leaves the table unchanged.
-        Columns are cast to the table's declared types.
+        Idempotent: writing the same batch again leaves the table unchanged,
+        also when a snapshot already holds it.
         """
-        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        columns += [F.col(v).cast("bigint").alias(v) for v in self.version if v != BATCH]
-        (rows.select(*columns).write.mode("overwrite")
-         .parquet(f"{self.log_path}/{BATCH}={batch_id}"))
-        self._publish(batch_id)
+        folders = self._batch_folders()
+        if any("/snapshot-" in f and batch_id <= batch for batch, f in folders.items()):
+            return
+        folder = self._new_attempt("batch", batch_id)
+        self._write(rows, batch_id, folder)
+        self._point(batch_id, folder)
+        if len(folders) >= self.compact_every:
+            self.compact()
 
     def replace(self, rows: DataFrame) -> "ChangeLogTable":
-        """Replace the whole contents: the rows become batch 0 of a new generation."""
-        self._start_generation()
-        self.write_batch(rows, 0)
-        return self
+        """Replace the whole contents: the rows become batch 0 of a new generation.
+
+        They are written first; readers keep the old rows until all are stored.
+        """
+        return self._next_generation(rows)
 
     def reset(self) -> "ChangeLogTable":
-        """Drop the catalog entry, stored rows and stream checkpoint together,
-        and recreate the table empty in a new generation."""
-        self._start_generation()
-        return self
+        """Leave the stored rows and the stream checkpoint behind together, and
+        recreate the table empty in a new generation."""
+        return self._next_generation(None)
 
-    def _start_generation(self) -> None:
-        """Move to a new, empty generation folder and register it.
+    def _next_generation(self, rows: DataFrame | None) -> "ChangeLogTable":
+        """Prepare a generation folder, mark it as started, then point the view at it.
 
-        The folder is created at once, so a restarted process finds the new
-        generation even before its first batch is written.
+        Running readers of the old log finish: its catalog entry stays.
         """
-        self.drop()
-        self._generation = self.generation + 1 if path_exists(self.spark, self.home) else 0
-        fs, path = _fs(self.spark, self.home)
-        fs.mkdirs(path)
-        self.create()
+        fs, path = _fs(self.spark, f"{self.location}/gen-*")
+        used = [int(s.getPath().getName().removeprefix("gen-")) for s in fs.globStatus(path) or []]
+        following = max(used, default=-1) + 1
+        home = f"{self.location}/gen-{following}"
+        if rows is not None:
+            self._write(rows, 0, f"{home}/log/batch-0-1")
+        fs, marker = _fs(self.spark, f"{home}/_started")
+        fs.create(marker).close()
+        self._generation = following
+        return self.create()
 
     # ---- reads --------------------------------------------------------------
     def current(self) -> DataFrame:
         """The table by its catalog name: the newest row per key, as readers see it."""
         return self.spark.table(self.name)
 
+    def _stored_rows(self) -> DataFrame:
+        """All rows of the batches complete at this moment; later writes don't show."""
+        folders = list(self._batch_folders().values())
+        if not folders:
+            return self.spark.createDataFrame([], self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+
     def latest(self) -> DataFrame:
-        """The newest stored row per key, text whole."""
+        """The newest row per key as stored at this moment, text whole."""
         row = F.max_by(F.struct(*self.values), F.struct(*self.version)).alias("r")
-        return (self.spark.table(self.log_table).groupBy(*self.key).agg(row)
-                .select(*self.key, "r.*"))
+        return self._stored_rows().groupBy(*self.key).agg(row).select(*self.key, "r.*")

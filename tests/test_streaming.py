@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from cartledger.session import shared_root
 from cartledger.sources.topic import land_messages, stream_messages
 from cartledger.store.tables import user_sales_table
 from cartledger.streaming import ingest, live
@@ -26,7 +29,7 @@ def land_in_parts(spark, topic, parts):
 
 
 def test_any_batch_split_gives_the_same_totals(spark):
-    folder = tempfile.mkdtemp(prefix="ingest-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="ingest-", dir=shared_root(spark))
     land_in_parts(spark, f"{folder}/topic", [GOLDEN_LINES[:3], GOLDEN_LINES[3:6],
                                              GOLDEN_LINES[6:]])
     table = user_sales_table(spark, f"{folder}/users", name="split_users")
@@ -39,7 +42,7 @@ def test_any_batch_split_gives_the_same_totals(spark):
 
 
 def test_restart_resumes_without_loss_or_double_count(spark):
-    folder = tempfile.mkdtemp(prefix="resume-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="resume-", dir=shared_root(spark))
     topic = f"{folder}/topic"
     land_messages(golden_messages(spark, GOLDEN_LINES[:3]), topic)
     table = user_sales_table(spark, f"{folder}/users", name="resumed_users")
@@ -53,7 +56,7 @@ def test_restart_resumes_without_loss_or_double_count(spark):
 
 
 def test_copies_of_a_message_count_once(spark):
-    folder = tempfile.mkdtemp(prefix="copies-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="copies-", dir=shared_root(spark))
     messages = golden_messages(spark)
     land_messages(messages, f"{folder}/topic")
     land_messages(messages.limit(2), f"{folder}/topic")
@@ -64,7 +67,7 @@ def test_copies_of_a_message_count_once(spark):
 
 
 def test_rejected_messages_are_quarantined(spark):
-    folder = tempfile.mkdtemp(prefix="reject-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="reject-", dir=shared_root(spark))
     land_messages(golden_messages(spark, GOLDEN_LINES + ["105,P9,F"]), f"{folder}/topic")
     table = user_sales_table(spark, f"{folder}/users", name="quarantine_users")
     ingest.start_ingest(stream_messages(spark, f"{folder}/topic"), table,
@@ -75,7 +78,7 @@ def test_rejected_messages_are_quarantined(spark):
 
 
 def test_running_totals_emit_one_row_per_message(spark):
-    folder = tempfile.mkdtemp(prefix="running-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="running-", dir=shared_root(spark))
     land_in_parts(spark, f"{folder}/topic", [GOLDEN_LINES[:3], GOLDEN_LINES[3:]])
     source = stream_messages(spark, f"{folder}/topic", max_files_per_batch=1)
     q = (live.running_totals_per_message(source).writeStream.format("parquet")
@@ -88,7 +91,7 @@ def test_running_totals_emit_one_row_per_message(spark):
 
 
 def test_replayed_batch_changes_nothing(spark):
-    folder = tempfile.mkdtemp(prefix="replay-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="replay-", dir=shared_root(spark))
     table = user_sales_table(spark, f"{folder}/users", name="replayed_users").create()
     batch = spark.createDataFrame(GOLDEN_USERS, table.schema)
     table.write_batch(batch, 0)
@@ -98,7 +101,7 @@ def test_replayed_batch_changes_nothing(spark):
 
 
 def test_reset_leaves_nothing_from_before(spark):
-    folder = tempfile.mkdtemp(prefix="reset-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="reset-", dir=shared_root(spark))
     land_messages(golden_messages(spark), f"{folder}/topic")
     table = user_sales_table(spark, f"{folder}/users", name="reset_users")
     ingest.start_ingest(stream_messages(spark, f"{folder}/topic"), table,
@@ -114,7 +117,7 @@ def test_reset_leaves_nothing_from_before(spark):
 
 
 def test_create_twice_keeps_contents(spark):
-    folder = tempfile.mkdtemp(prefix="create-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="create-", dir=shared_root(spark))
     table = user_sales_table(spark, f"{folder}/users", name="created_users").create()
     table.write_batch(spark.createDataFrame(GOLDEN_USERS, table.schema), 0)
     table.create()
@@ -122,7 +125,7 @@ def test_create_twice_keeps_contents(spark):
 
 
 def test_compaction_keeps_the_rows_and_survives_a_restart(spark):
-    folder = tempfile.mkdtemp(prefix="compact-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="compact-", dir=shared_root(spark))
     topic = f"{folder}/topic"
     land_in_parts(spark, topic, [GOLDEN_LINES[:3], GOLDEN_LINES[3:6], GOLDEN_LINES[6:]])
     table = user_sales_table(spark, f"{folder}/users", name="compacted_users")
@@ -144,7 +147,7 @@ def test_compaction_keeps_the_rows_and_survives_a_restart(spark):
 
 def test_published_offsets_stay_unique_across_appends(spark):
     from cartledger.sources.topic import publish_messages, read_topic
-    folder = tempfile.mkdtemp(prefix="publish-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="publish-", dir=shared_root(spark))
     publish_messages(golden_messages(spark), f"{folder}/t", segment_messages=3)
     publish_messages(golden_messages(spark), f"{folder}/t", segment_messages=3)
     topic = read_topic(spark, f"{folder}/t")
@@ -158,7 +161,7 @@ def test_published_offsets_stay_unique_across_appends(spark):
 def test_any_split_into_batches_ends_at_the_same_table(spark, cuts):
     bounds = [0, *sorted(cuts), len(GOLDEN_LINES)]
     parts = [GOLDEN_LINES[a:b] for a, b in zip(bounds, bounds[1:])]
-    folder = tempfile.mkdtemp(prefix="split-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="split-", dir=shared_root(spark))
     land_in_parts(spark, f"{folder}/topic", parts)
     table = user_sales_table(spark, f"{folder}/users", name="split_property_users")
     ingest.start_ingest(stream_messages(spark, f"{folder}/topic", max_files_per_batch=1),
@@ -167,7 +170,7 @@ def test_any_split_into_batches_ends_at_the_same_table(spark, cuts):
 
 
 def test_a_reset_survives_a_restart_before_any_write(spark):
-    folder = tempfile.mkdtemp(prefix="reset-restart-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="reset-restart-", dir=shared_root(spark))
     table = user_sales_table(spark, f"{folder}/users", name="reset_restart_users").create()
     table.write_batch(spark.createDataFrame(GOLDEN_USERS, table.schema), 0)
     table.reset()
@@ -178,7 +181,7 @@ def test_a_reset_survives_a_restart_before_any_write(spark):
 
 def test_detail_table_keeps_the_greatest_write_through_compaction(spark):
     from cartledger.store.tables import sale_detail_table
-    folder = tempfile.mkdtemp(prefix="details-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="details-", dir=shared_root(spark))
     table = sale_detail_table(spark, f"{folder}/details", name="compacted_details").create()
     columns = [f.name for f in table.schema.fields] + ["partition", "offset"]
     line = (1, 101, "P001", "F", "0-17", 10, "A", "2", 0, 3, 0, 0)
@@ -189,3 +192,50 @@ def test_detail_table_keeps_the_greatest_write_through_compaction(spark):
     assert [r.purchase for r in table.current().collect()] == [100.0]
     table.compact()
     assert [r.purchase for r in table.current().collect()] == [100.0]
+
+
+def user(user_id, spend, count=1):
+    return (user_id, "F", "18-25", 1, "A", "0", 0, spend, count)
+
+
+def test_tables_of_one_name_keep_their_own_rows(spark):
+    folder = tempfile.mkdtemp(prefix="names-", dir=shared_root(spark))
+    first = user_sales_table(spark, f"{folder}/a", name="shared_name").create()
+    second = user_sales_table(spark, f"{folder}/b", name="shared_name").create()
+    first.write_batch(spark.createDataFrame([user(1, 5.0)], first.schema), 0)
+    result = first.latest()
+    second.write_batch(spark.createDataFrame([user(2, 7.0)], second.schema), 1)
+    first.write_batch(spark.createDataFrame([user(1, 9.0, 2)], first.schema), 1)
+    # A result keeps the rows of the moment it was asked for.
+    assert rows(result) == [user(1, 5.0)]
+    assert rows(first.latest()) == [user(1, 9.0, 2)]
+    assert rows(second.latest()) == [user(2, 7.0)]
+    # Any session of the catalog reads the table created last by its name.
+    assert rows(spark.newSession().table("shared_name")) == [user(2, 7.0)]
+
+
+def test_failed_writes_leave_the_table_as_it_was(spark):
+    folder = tempfile.mkdtemp(prefix="failed-", dir=shared_root(spark))
+    table = user_sales_table(spark, f"{folder}/users", name="failed_users").create()
+    good = spark.createDataFrame([user(1, 5.0), user(2, 6.0)], table.schema)
+    table.write_batch(good, 0)
+    failing = good.withColumn("money_spend", F.raise_error(F.lit("lost")).cast("double"))
+    for write in (lambda: table.write_batch(failing, 0), lambda: table.replace(failing)):
+        with pytest.raises(Exception, match="lost"):
+            write()
+        assert rows(table.current()) == rows(table.latest()) == rows(good)
+        again = user_sales_table(spark, f"{folder}/users", name="failed_users").create()
+        assert rows(again.current()) == rows(good)
+
+
+def test_the_log_is_folded_as_it_grows(spark):
+    folder = tempfile.mkdtemp(prefix="folds-", dir=shared_root(spark))
+    table = user_sales_table(spark, f"{folder}/users", name="folded_users").create()
+    table.compact_every = 3
+    for batch in range(6):
+        table.write_batch(spark.createDataFrame([user(batch % 2, float(batch))], table.schema),
+                          batch)
+    # Replaying a folded batch changes nothing.
+    table.write_batch(spark.createDataFrame([user(1, 3.0)], table.schema), 3)
+    assert len(table.published_batches()) <= 3
+    assert rows(table.current()) == rows(table.latest()) == [user(0, 4.0), user(1, 5.0)]
