@@ -39,8 +39,10 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, zeros = [], []
-        for digit in range(int(ids.max()).bit_length() - 1 if len(ids) else -1, -1, -1):
-            bit = (ids >> digit) & 1 == 1
+        largest = int(ids.max()) if len(ids) else 0
+        ids = ids.astype(np.min_scalar_type(largest))
+        for digit in range(largest.bit_length() - 1, -1, -1):
+            bit = ids & ids.dtype.type(1 << digit) != 0
             low = ids[~bit]
             planes.append(np.packbits(bit, bitorder="little"))
             zeros.append(len(low))
@@ -49,12 +51,12 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All integers in order."""
-        ids = np.zeros(self.size, dtype=np.uint32)
+        ids = np.zeros(self.size, dtype=np.min_scalar_type((1 << len(self.planes)) - 1))
         for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             bit = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
             upper = np.empty_like(ids)
             upper[~bit] = ids[:zeros]
-            upper[bit] = ids[zeros:] | np.uint32(1 << digit)
+            upper[bit] = ids[zeros:] | ids.dtype.type(1 << digit)
             ids = upper
         return ids
 
@@ -205,7 +207,7 @@ def read_token_shards(shards: DataFrame) -> DataFrame:
                                             batch.column("first").to_pylist()):
                 with open_stored(path) as stream:
                     matrix, ends = read_shard(stream)
-                ids = memoryview(matrix.decode().astype(ID_BYTES, copy=False)).cast("B")
+                ids = memoryview(matrix.decode().astype(ID_BYTES)).cast("B")
                 starts = np.concatenate([[0], ends[:-1]])
                 width = np.dtype(ID_BYTES).itemsize
                 crc = [zlib.crc32(ids[a * width:b * width])

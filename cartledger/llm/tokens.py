@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,12 @@ END_ID = 0  # closes every document
 _INNER_SPACE = re.compile(r"\s (?!\S)")
 _BEFORE_WORD = re.compile(r" (?=\S)")
 
+# The tokenizer also splits between a letter and the punctuation after it, so "word"
+# and "word," share their encoding. Apostrophes can belong to a contraction.
+_LETTER = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]")
+_PUNCTUATION = string.punctuation.replace("'", "")
+_JOINED_WORDS = 4096  # new words that are encoded as one text
+
 
 class MemoEncoder:
     """Encodes texts to id bytes; equal to ``encode(text, add_special_tokens=False)``.
@@ -37,13 +44,47 @@ class MemoEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
+        self._starts_word = np.array([
+            (self._tokenizer.id_to_token(i) or "").startswith("Ġ")  # how tokens spell a space
+            for i in range(self._tokenizer.get_vocab_size())])
         self._memo: dict[str, bytes] = {}
+        self._endings: dict[str, bytes] = {"": b""}
         self._memo_entries = memo_entries
 
     def _encode_plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=ID_BYTES).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_joined(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it. A space is only ever a token's first letter."""
+        out = []
+        for at in range(0, len(words), _JOINED_WORDS):
+            some = words[at:at + _JOINED_WORDS]
+            ids = np.array(self._tokenizer.encode_batch_fast(
+                [" " + " ".join(some)], add_special_tokens=False)[0].ids, dtype=ID_BYTES)
+            starts = np.flatnonzero(self._starts_word[ids])
+            if len(starts) != len(some):  # white space inside words took a space along
+                out += self._encode_plain([" " + w for w in some])
+                continue
+            data, places = ids.tobytes(), [*(starts * ids.itemsize).tolist(), ids.nbytes]
+            out += [data[a:b] for a, b in zip(places, places[1:])]
+        return out
+
+    def _learn(self, words: list[str]) -> None:
+        """Add new words to the memo."""
+        memo, endings = self._memo, self._endings
+        if len(endings) > self._memo_entries:
+            endings.clear()
+            endings[""] = b""
+        stems = [w.rstrip(_PUNCTUATION) for w in words]
+        stems = [s if _LETTER.match(s[-1:]) else w for s, w in zip(stems, words)]
+        new = [s for s in dict.fromkeys(stems) if s not in memo]
+        memo.update(zip(new, self._encode_joined(new)))
+        rest = [w[len(s):] for s, w in zip(stems, words)]
+        new = [r for r in dict.fromkeys(rest) if r not in endings]
+        endings.update(zip(new, self._encode_plain(new)))
+        memo.update((w, memo[s] + endings[r]) for w, s, r in zip(words, stems, rest) if r)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes. An empty text has none."""
         memo = self._memo
@@ -67,7 +108,7 @@ class MemoEncoder:
             words.append(parts)
             found.append(ids)
         if missing:
-            memo.update(zip(missing, self._encode_plain([" " + w for w in missing])))
+            self._learn(list(missing))
         out = []
         for head, parts, ids in zip(self._encode_plain(heads), words, found):
             ids[0] = head
