@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,6 +60,24 @@ def whole_number(text: Column | str) -> Column:
 
 
 def round_money(amount: Column | str) -> Column:
-    """Round money to cents as the reports do: through a ten-place decimal,
-    then half up to two places. NaN and infinite amounts give NULL."""
-    return F.round(_col(amount).try_cast("decimal(38,10)"), 2)
+    """Round money to cents as the reports do: the exact binary value half up to
+    ten places, then half up to two. NaN, infinite and over-long amounts give NULL.
+
+    A cast to decimal would round the printed form instead, so the amount is split
+    into whole numbers, each of them exact.
+    """
+    a = _col(amount)
+    size = F.when(F.abs(a) < 1e28, F.abs(a))
+    high = F.floor(size / 2.0 ** 53)
+    rest = size - high * F.lit(2.0 ** 53)
+    whole = F.floor(rest)
+    part = rest - whole
+    # A part rounds up to the next cent from 0.00499999995 above the last one.
+    below = F.floor(part * 100)
+    scaled = (part * 2.0 ** 60).cast("bigint").cast("decimal(19,0)") * F.lit(Decimal(2 * 10 ** 10))
+    limit = (below.cast("decimal(5,0)") * F.lit(Decimal(2 * 10 ** 8))
+             + F.lit(Decimal(10 ** 8 - 1))) * F.lit(Decimal(2 ** 60))
+    cents = (below + (scaled >= limit).cast("int")).cast("decimal(3,0)") * F.lit(Decimal("0.01"))
+    units = (high.cast("decimal(13,0)") * F.lit(Decimal(2 ** 53)) + whole.cast("decimal(16,0)"))
+    money = (units.cast("decimal(28,0)") + cents).cast("decimal(31,2)")
+    return F.when(a < 0, -money).otherwise(money)

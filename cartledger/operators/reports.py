@@ -226,7 +226,7 @@ def user_spend_histogram(users: DataFrame, width: int = 10000) -> DataFrame:
     negative bands. NULL, NaN and infinite totals are left out."""
     finite = users.where(F.col("money_spend").isNotNull() & ~F.isnan("money_spend")
                          & (F.abs("money_spend") != F.lit(float("inf"))))
-    band = (F.floor(F.col("money_spend") / width) * width).try_cast("bigint")
+    band = F.try_multiply(F.floor(F.col("money_spend") / width), F.lit(width))
     return finite.groupBy(band.alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("users"), F.sum("money_spend").alias("money_spend"))
 

@@ -41,6 +41,11 @@ REPORT_SQL = {
 }
 
 
+# The first line of an export file that names its fields.
+HEADER = ("User_ID,Product_ID,Gender,Age,Occupation,City_Category,Stay_In_Current_City_Years,"
+          "Marital_Status,Product_Category_1,Product_Category_2,Product_Category_3,Purchase")
+
+
 def _register_user_summary(spark: SparkSession, data_dir: str, job: str):
     """A fresh user_sales table holding the store's per-user rows."""
     return user_sales_from_store(spark, new_run_folder(spark, job) + "/user_sales",
@@ -128,8 +133,8 @@ def publish_messages(spark: SparkSession, data_dir: str, topic: str = "purchases
 
 def without_headers(exported: DataFrame) -> DataFrame:
     """Export lines without the files' header lines, also behind a byte order mark."""
-    header = F.col("line").rlike("^\uFEFF?User_ID,Product_ID,")
-    return exported.where(~((F.col("byte_offset") == 0) & F.coalesce(header, F.lit(False))))
+    text = F.regexp_replace("line", "^\uFEFF|\\r$", "")
+    return exported.where(~((F.col("byte_offset") == 0) & text.eqNullSafe(F.lit(HEADER))))
 
 
 def backfill_user_sales_from_exports(spark: SparkSession, data_dir: str,
@@ -151,6 +156,10 @@ def backfill_user_sales_from_exports(spark: SparkSession, data_dir: str,
     return table.latest()
 
 
+def header_free_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the per-user table from the export files without their header lines."""
+    return backfill_user_sales_from_exports(spark, data_dir, drop_headers=True)
+
 
 # ---- Reference SQL (DuckDB) over the landed tables, used to test the jobs ----
 

@@ -68,7 +68,7 @@ def test_whole_number(spark, text, seq):
 
 
 @pytest.mark.parametrize("amount, money", [
-    (1.005, "1.01"), (-1.005, "-1.01"), (1.00499999999999, "1.01"), (2.675, "2.68"),
+    (1.005, "1.01"), (5000000.005, "5000000.00"), (-2.0 ** 80, f"-{2 ** 80}.00"), (-1.005, "-1.01"), (1.00499999999999, "1.01"), (2.675, "2.68"),
     (130.25, "130.25"), (0.0, "0.00"), (float("nan"), None), (float("inf"), None), (None, None),
 ])
 def test_round_money(spark, amount, money):

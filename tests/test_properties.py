@@ -124,19 +124,11 @@ def round_like_the_reports(amount: float):
                           st.sampled_from([math.nan, math.inf, -math.inf])),
                 min_size=1, max_size=60))
 def test_round_money_matches_exact_decimal_rounding(spark, amounts):
-    from decimal import Decimal
-
     from cartledger.functions import round_money
     df = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "i int, v double")
     got = [r.r for r in df.select("i", round_money("v").alias("r")).orderBy("i").collect()]
     for amount, value in zip(amounts, got):
-        want = round_like_the_reports(amount)
-        if want is None:
-            assert value is None
-            continue
-        # Within floating error of a half cent either neighbour is right.
-        near_half = abs(abs(Decimal(amount) * 100) % 1 - Decimal("0.5")) < Decimal("1e-6")
-        assert value == want or (near_half and abs(value - want) == Decimal("0.01")), amount
+        assert value == round_like_the_reports(amount), amount
 
 
 @settings(max_examples=5, deadline=None)
