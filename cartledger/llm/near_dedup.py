@@ -24,6 +24,7 @@ from cartledger.session import materialize
 BAND_ROWS = 5
 MISSED = 1e-6  # chance that a pair just at the threshold shares no bucket
 BLOCK = 256  # nodes of a bucket that are compared at once
+COLUMNS = 4096  # shingles that are counted at once
 
 
 def band_count(threshold: float) -> int:
@@ -121,6 +122,54 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, threshold: float)
     return rows.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a binary, b binary")
 
 
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of each two sets, as products of membership matrices."""
+    values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of several sets get a column below the number of values.
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, len(values))[column]
+    order = np.argsort(column, kind="stable")
+    owner, column = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order], column[order]
+    counts = np.zeros((len(sets), len(sets)))
+    for first in range(0, int((times > 1).sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [first, min(first + COLUMNS, len(values))]))
+        member = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        member[owner[part], column[part] - first] = 1
+        counts += member @ member.T
+    return counts
+
+
+def _block_links(rows: pa.StructArray, bucket: int, same_block: bool, least: float, size: int,
+                 threshold: float) -> list[tuple[int, int]]:
+    """Links that join the components of two blocks of a bucket, as places in ``rows``.
+
+    A pair is compared only in the first bucket that it shares, and rows of one block
+    only when it meets itself.
+    """
+    table = np.frombuffer(b"".join(rows.field("signature").to_pylist()), dtype=np.uint8).reshape(len(rows), -1)
+    keys = rows.field("keys").flatten().to_numpy().reshape(len(rows), -1)
+    keys = keys[:, :int(np.flatnonzero(keys[0] == bucket)[0])]
+    _, group = np.unique([x.hex() for x in rows.field("label").to_pylist()], return_inverse=True)
+    own = rows.field("own").to_numpy()
+    near = np.zeros((len(rows), len(rows)), dtype=bool)
+    for i in range(len(rows) - 1):
+        at = np.flatnonzero((group[i + 1:] != group[i]) & (same_block | (own[i + 1:] != own[i]))) + i + 1
+        at = at[(table[at] == table[i]).mean(axis=1) >= least]
+        near[i, at[~(keys[at] == keys[i]).any(axis=1)]] = True
+    used = np.flatnonzero(near.any(axis=0) | near.any(axis=1))
+    if not len(used):
+        return []
+    sets = [shingle_set(rows.field("text")[i].as_py(), size) for i in used.tolist()]
+    common, sizes = common_counts(sets), np.array([len(s) for s in sets])
+    linked = near[np.ix_(used, used)] & (
+        100 * common >= round(threshold * 100) * (sizes[:, None] + sizes - common))
+    links = []
+    for a, b in zip(*(used[x].tolist() for x in np.nonzero(linked))):
+        if group[a] != group[b]:
+            group[group == group[b]] = group[a]
+            links.append((a, b))
+    return links
+
+
 def _open_links(members: DataFrame, nodes: DataFrame, texts: DataFrame, found: DataFrame, size: int,
                 threshold: float) -> DataFrame:
     """Links that join different components of one bucket.
@@ -137,39 +186,26 @@ def _open_links(members: DataFrame, nodes: DataFrame, texts: DataFrame, found: D
         .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "near-copies")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocks = (labelled.join(open_buckets, "bucket").join(nodes.select("node", "signature"), "node")
+    blocks = (labelled.join(open_buckets, "bucket").join(nodes.select("node", "signature", "keys"), "node")
               .join(texts, "node").withColumn("own", own).withColumn("other", other)
               .groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-              .agg(F.collect_list(F.struct("node", "label", "signature", "text")).alias("rows")))
+              .agg(F.collect_list(F.struct("node", "label", "signature", "keys", "own", "text")).alias("rows")))
     # Five standard deviations below what a pair at the threshold shows.
     least = threshold - 5 * math.sqrt(threshold * (1 - threshold) / (band_count(threshold) * BAND_ROWS))
 
     def compare(batches):
         for batch in batches:
-            for rows in batch.column("rows"):
-                columns = rows.values
-                names = columns.field("node").to_pylist()
-                table = np.frombuffer(b"".join(columns.field("signature").to_pylist()),
-                                      dtype=np.uint8).reshape(len(names), -1)
-                _, group = np.unique(np.array([x.hex() for x in columns.field("label").to_pylist()]),
-                                     return_inverse=True)
-                sets, left, right = {}, [], []
-                for i in range(len(names) - 1):
-                    near = np.flatnonzero((table[i + 1:] == table[i]).mean(axis=1) >= least) + i + 1
-                    for k in near.tolist():
-                        if group[i] == group[k]:
-                            continue
-                        for m in (i, k):
-                            if m not in sets:
-                                sets[m] = shingle_set(columns.field("text")[m].as_py(), size)
-                        if similar(sets[i], sets[k], threshold):
-                            group[group == group[k]] = group[i]
-                            left.append(names[i])
-                            right.append(names[k])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(left, pa.binary()), pa.array(right, pa.binary())], names=["a", "b"])
-
-    return blocks.select("rows").mapInArrow(compare, "a binary, b binary")
+            left, right = [], []
+            for bucket, i, j, rows in zip(*(batch.column(n).to_pylist() for n in ("bucket", "i", "j")),
+                                          batch.column("rows")):
+                names = rows.values.field("node").to_pylist()
+                for a, b in _block_links(rows.values, bucket, i == j, least, size, threshold):
+                    left.append(names[a])
+                    right.append(names[b])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(left, pa.binary()), pa.array(right, pa.binary())], names=["a", "b"])
+
+    return blocks.select("bucket", "i", "j", "rows").mapInArrow(compare, "a binary, b binary")
 
 
 def group_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
