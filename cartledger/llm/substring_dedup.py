@@ -5,6 +5,7 @@ multiply its size, so shorter anchors are hashed, and only at the positions of a
 difference cover: of any two places, some shift below the period puts both on the
 cover. Two equal windows therefore share an anchor. Anchors found in several documents
 mark where whole windows have to be compared; those are hashed and matched exactly.
+Whole copies of an earlier text repeat it everywhere, so their windows are not hashed.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from cartledger.session import materialize
 
 # Every difference modulo the period occurs between two of the cover's positions.
 PERIOD, COVER = 31, np.array([0, 1, 3, 8, 12, 18])
+TO_THE_END = 2 ** 31 - 1
 
 
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
-    """anchor (hash), doc_id and position of every cover position."""
+    """anchor (hash), doc_id, text_hash and position of every cover position."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     length = window - PERIOD + 1
 
@@ -43,10 +45,11 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
                 rows = pa.array(np.repeat(np.arange(len(part)), sizes))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found)), part.column("doc_id").take(rows),
-                     pa.array(np.concatenate(positions))], names=["anchor", "doc_id", "position"])
+                     part.column("text_hash").take(rows), pa.array(np.concatenate(positions))],
+                    names=["anchor", "doc_id", "text_hash", "position"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        hashes, f"anchor bigint, doc_id {id_type}, position int")
+    return docs.select("doc_id", F.hash("text").alias("text_hash"), "text").mapInArrow(
+        hashes, f"anchor bigint, doc_id {id_type}, text_hash int, position int")
 
 
 def _near_anchors(positions: np.ndarray, n_words: int, window: int) -> np.ndarray:
@@ -89,22 +92,46 @@ def _windows(candidates: DataFrame, window: int) -> DataFrame:
         hashes, f"first bigint, second bigint, doc_id {id_type}, text_hash int, position int")
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """doc_id and text_hash of each document whose whole text an earlier one has."""
+    rows = materialize(docs.select("doc_id", F.hash("text").alias("text_hash"),
+                                   F.unhex(F.sha2("text", 256)).alias("digest")), "passages")
+    first = materialize(rows.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("y")).where("first < y").drop("y"), "passages")
+    return materialize(rows.join(first, "digest").where("first < doc_id").select(
+        "doc_id", "text_hash").distinct(), "passages")
+
+
 def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
     """Where windows start that a document with a smaller doc_id also has.
 
-    One row per document with such windows: doc_id, text_hash and the sorted starts.
+    One row per document with such windows: doc_id, text_hash and the first and last
+    starts of each run of them. The only run of a whole copy ends at ``TO_THE_END``.
     """
-    anchors = materialize(_anchors(docs.where("doc_id IS NOT NULL"), window), "passages")
-    # Joins with a stored table can split the rows of a hot passage.
+    docs = docs.where("doc_id IS NOT NULL")
+    copies = _later_copies(docs)
+    anchors = materialize(_anchors(docs, window).join(
+        copies, ["doc_id", "text_hash"], "left_anti").drop("text_hash"), "passages")
+    # Joins with a stored table can split the rows of a hot passage, and leave the texts
+    # where they are as long as the table is small.
     shared = materialize(anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y").select("anchor"), "passages")
-    positions = anchors.join(shared, "anchor").groupBy("doc_id").agg(
-        F.collect_list("position").alias("positions"))
+    positions = materialize(anchors.join(shared, "anchor").groupBy("doc_id").agg(
+        F.collect_list("position").alias("positions")), "passages")
     windows = materialize(_windows(docs.join(positions, "doc_id"), window), "passages")
     owners = materialize(windows.groupBy("first", "second").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("y")).where("owner < y").drop("y"), "passages")
-    return (windows.join(owners, ["first", "second"]).where("owner < doc_id")
-            .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("position")).alias("starts")))
+    starts = F.col("starts")
+    return materialize(
+        windows.join(owners, ["first", "second"]).where("owner < doc_id")
+        .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("position")).alias("starts"))
+        .join(copies, ["doc_id", "text_hash"], "left_anti")
+        .select("doc_id", "text_hash",
+                F.filter(starts, lambda x, i: (i == 0) | (F.get(starts, i - 1) < x - 1)).alias("firsts"),
+                F.filter(starts, lambda x, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > x + 1))
+                .alias("lasts"))
+        .unionByName(copies.select("doc_id", "text_hash", F.array(F.lit(0)).alias("firsts"),
+                                   F.array(F.lit(TO_THE_END)).alias("lasts"))), "passages")
 
 
 def remove_passages(docs: DataFrame, window: int = 50, with_text: bool = False) -> DataFrame:
@@ -119,21 +146,21 @@ def remove_passages(docs: DataFrame, window: int = 50, with_text: bool = False)
         raise ValueError(f"a passage has more than {PERIOD} words")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     marks = repeated_windows(docs, window).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "starts")
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "firsts", "lasts")
     rows = docs.select("doc_id", "text", F.hash("text").alias("_text")).join(
         marks, (F.col("doc_id") == F.col("_id")) & (F.col("_text") == F.col("_hash")), "left")
 
     def remove(batches):
         for batch in batches:
             totals, removed, digests, texts = [], [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts")):
+            for text, firsts, lasts in zip(*(batch.column(n) for n in ("text", "firsts", "lasts"))):
                 words = split_words(text.as_py())
                 totals.append(len(words))
-                if starts.is_valid:
+                if firsts.is_valid and len(words) >= window:
                     marks = np.zeros(len(words) + 1, dtype=np.int32)
-                    at = starts.values.to_numpy()
-                    marks[at] += 1
-                    np.subtract.at(marks, at + window, 1)
+                    marks[firsts.values.to_numpy()] += 1
+                    ends = np.minimum(lasts.values.to_numpy(), len(words) - window) + window
+                    np.subtract.at(marks, ends, 1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(marks[:-1]) == 0)]
                 removed.append(totals[-1] - len(words))
                 kept = b" ".join(words)
@@ -147,6 +174,6 @@ def remove_passages(docs: DataFrame, window: int = 50, with_text: bool = False)
                 names.append("text")
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    return rows.select("doc_id", "text", "starts").mapInArrow(
+    return rows.select("doc_id", "text", "firsts", "lasts").mapInArrow(
         remove, f"doc_id {id_type}, n_words bigint, n_removed bigint, kept_sha256 string"
                 + ", text string" * with_text)
