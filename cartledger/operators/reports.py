@@ -16,9 +16,10 @@ from cartledger.functions import bounded, round_money
 from cartledger.schema import DECLARED_LENGTHS
 
 
-def read_through_declared_lengths(users: DataFrame) -> DataFrame:
-    """The per-user table as readers see it: text cut to its declared length."""
-    return users.select(*[bounded(c, DECLARED_LENGTHS[c]).alias(c) if c in DECLARED_LENGTHS
+def read_through_declared_lengths(users: DataFrame, *columns: str) -> DataFrame:
+    """Text of the per-user table cut to its declared length, in all columns or the named ones."""
+    cut = columns or DECLARED_LENGTHS
+    return users.select(*[bounded(c, DECLARED_LENGTHS[c]).alias(c) if c in cut
                           else F.col(c) for c in users.columns])
 
 
@@ -116,6 +117,17 @@ DASHBOARD_PANELS = {
 }
 
 
+# The columns that each demographic report groups by.
+DEMOGRAPHIC_REPORTS = {
+    "users_by_gender": ["gender"],
+    "users_by_age_gender": ["age", "gender"],
+    "spend_by_age": ["age"],
+    "spend_by_city": ["city_category"],
+    "spend_by_marital_status": ["marital_status"],
+    "spend_by_stay_years": ["stay_in_current_city_years"],
+}
+
+
 def dashboard(users: DataFrame) -> DataFrame:
     """The four dashboard panels from one scan and one exchange.
 
@@ -139,6 +151,25 @@ def dashboard(users: DataFrame) -> DataFrame:
         F.when(~is_money, F.col("_purchases")).alias("no_of_purchase"))
 
 
+def demographic_reports(users: DataFrame) -> DataFrame:
+    """The six demographic reports from one scan, one row per report and group.
+
+    Columns that a report does not group by are NULL, and so is ``money_spend`` in the
+    reports that only count users.
+    """
+    dims = ["gender", "age", "city_category", "marital_status", "stay_in_current_city_years"]
+    grouped = users.groupingSets([[F.col(c) for c in by] for by in DEMOGRAPHIC_REPORTS.values()], *dims).agg(
+        F.grouping_id(*dims).alias("_gid"), F.count(F.lit(1)).alias("users"), _money())
+    report = F.lit(None).cast("string")
+    for name, by in DEMOGRAPHIC_REPORTS.items():
+        # A bit is set for every column that the report does not group by.
+        gid = int("".join("0" if c in by else "1" for c in dims), 2)
+        report = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(report)
+    return grouped.withColumn("report", report).select(
+        "report", *dims, "users",
+        F.when(~F.col("report").startswith("users_"), F.col("money_spend")).alias("money_spend"))
+
+
 def number_of_records(users: DataFrame, *dimensions: str) -> DataFrame:
     """Row count per combination of any dimensions (a constant-one measure)."""
     return users.groupBy(*dimensions).agg(F.sum(F.lit(1)).cast("bigint")

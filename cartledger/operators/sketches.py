@@ -7,17 +7,11 @@ aggregations and never hold a whole group in one task.
 
 from __future__ import annotations
 
-import sys
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The pandas steps below run on executors; shipping this module's functions
-# by value means executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # HLL sketch size: 2^14 registers give about 0.8% standard error, and counts
 # up to about 1,500 are kept exactly in the sketch's list and set modes.
 HLL_LG_K = 14
@@ -44,51 +38,21 @@ def approx_quantiles(df: DataFrame, group: str, column: str,
     return agg.select(group, "users", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _frequent_summary(counters: int, column: str):
-    """Misra-Gries summary of one partition with at most ``counters`` entries.
-
-    Each kept count undercounts its item by at most (partition rows) /
-    (counters + 1). A final row with a NULL item carries the partition's row count.
-    """
-    def summarise(batches):
-        kept = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            kept = kept.add(batch[column].value_counts(), fill_value=0)
-            if len(kept) > 4 * counters:
-                kept = _decrement(kept, counters)
-        kept = _decrement(kept, counters) if len(kept) > counters else kept
-        out = pd.DataFrame({"item": kept.index.astype(object),
-                            "count": kept.to_numpy(dtype="int64")})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [rows]})],
-                        ignore_index=True)
-    return summarise
-
-
-def _decrement(kept: pd.Series, counters: int) -> pd.Series:
-    """Subtract the (counters + 1)-th largest count from all and drop the non-positive."""
-    cut = kept.nlargest(counters + 1).iloc[-1]
-    kept = kept - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.005,
                   error_share: float = 0.001) -> DataFrame:
-    """Items with at least ``report_share`` of the rows, found in one pass.
+    """Items with at least ``report_share`` of the rows, found in one aggregation.
 
-    Counts undercount by at most ``error_share`` of the rows, so an item is
-    reported when its estimate reaches ``report_share - error_share`` of the
-    rows: every item at ``report_share`` is found, and none below that
-    threshold is reported. Each partition sends at most 1/error_share items,
-    so the shuffle is bounded by the partition count, not by distinct items.
-    The row total is a scalar subquery over the same merged summaries.
+    Estimates are off by at most ``error_share`` of the rows, so an item is reported
+    when its estimate reaches ``report_share - error_share`` of the rows: every item at
+    ``report_share`` is found, and none that is two errors below it. Each task sends one
+    sketch, whose size depends on ``error_share`` alone.
     """
-    counters = int(round(1 / error_share))
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _frequent_summary(counters, column), "item string, count bigint")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("item").isNull()).select(F.max("count")).scalar()
-    return (merged.where(F.col("item").isNotNull()
-                         & (F.col("count") >= total * F.lit(report_share - error_share)))
-            .select(F.col("item").alias(column), F.col("count").alias("approx_purchases")))
+    # A sketch of m counters is off by at most 3.5 / m of the rows.
+    counters = math.ceil(4 / error_share)
+    items = math.ceil(1 / (report_share - 2 * error_share))
+    found = df.agg(F.expr(f"approx_top_k(cast({column} AS string), {items}, {counters})").alias("_top"),
+                   F.count(F.lit(1)).alias("_rows"))
+    return (found.select("_rows", F.inline("_top").alias("_item", "_count"))
+            .where(F.col("_item").isNotNull()
+                   & (F.col("_count") >= F.col("_rows") * F.lit(report_share - error_share)))
+            .select(F.col("_item").alias(column), F.col("_count").alias("approx_purchases")))

@@ -40,6 +40,13 @@ def ingest_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.latest()
 
 
+def live_demographic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six demographic reports over the user_sales table that the stream maintains."""
+    table = user_sales_table(spark, new_run_folder(spark, "live_reports") + "/user_sales")
+    ingest.start_ingest(_topic(spark, data_dir), table, bounded=True).await_termination()
+    return reports.demographic_reports(reports.read_through_declared_lengths(table.latest()))
+
+
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into user_sales and read back what the ingest
     quarantined: every message it could not parse, once, with the reason."""
@@ -220,8 +227,8 @@ def dashboard_from_stream(spark: SparkSession, data_dir: str,
 def append_sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the twelve parsed fields of every sale in the detail table keyed by seq."""
     table = sale_detail_table(spark, new_run_folder(spark, "sale_details") + "/details")
-    ingest.start_detail_writer(_topic(spark, data_dir).dropDuplicates(
-        ["topic", "partition", "offset"]), table, bounded=True).awaitTermination()
+    # The table keeps one row per seq, so copies of a message need no stream state.
+    ingest.start_detail_writer(_topic(spark, data_dir), table, bounded=True).awaitTermination()
     return table.latest()
 
 

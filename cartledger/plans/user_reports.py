@@ -1,7 +1,7 @@
 """Reports over the per-user totals table as read from the store.
 
-Each job reads the table through its declared text lengths, as the catalog
-table is read, and runs one report.
+Text is compared whole, except for years in the city and for gender in its own
+report, which are read through their declared lengths.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from cartledger.sources.tables import user_summary
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's per-user rows, text read through its declared lengths."""
-    return reports.read_through_declared_lengths(user_summary(spark, data_dir))
+    """The store's per-user rows, years in the city read through their declared length."""
+    return reports.read_through_declared_lengths(user_summary(spark, data_dir),
+                                                 "stay_in_current_city_years")
 
 
 def users_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of users per gender."""
-    return reports.users_by_gender(_users(spark, data_dir))
+    return reports.users_by_gender(reports.read_through_declared_lengths(
+        user_summary(spark, data_dir), "gender"))
 
 
 def users_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +157,8 @@ def user_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- Reference SQL (DuckDB) over the landed tables, used to test the jobs ----
 
-# The per-user table as readers see it: text cut to its declared lengths.
-DECLARED_USERS_SQL = """(SELECT user_id, substring(gender, 1, 100) AS gender,
-  substring(age, 1, 200) AS age, occupation, substring(city_category, 1, 100) AS city_category,
+# The per-user table as reports read it: years in the city cut to their declared length.
+DECLARED_USERS_SQL = """(SELECT user_id, gender, age, occupation, city_category,
   substring(stay_in_current_city_years, 1, 5) AS stay_in_current_city_years, marital_status,
   money_spend, no_of_purchase FROM user_summary)"""
 

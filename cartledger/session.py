@@ -22,13 +22,17 @@ DEFAULT_CONF = {
 }
 
 # Stream state (per-user totals, and per-message identities when copies are
-# removed) never expires. Once it outgrows executor memory, pass this as
-# ``conf`` to keep it in RocksDB on local disk; it costs more per micro-batch.
-LARGE_STATE_CONF = {
+# removed) never expires, so it lives in RocksDB on local disk, not on the heap.
+STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# The session setting for the number of state partitions of new streams, and its
+# default; on a cluster set it to the number of cores the stream may grow to.
+STATE_PARTITIONS_SETTING = "spark.cartledger.statePartitions"
+STATE_PARTITIONS = 8
+
 
 def build_session(app_name: str = "cartledger", master: str | None = None,
                   shuffle_partitions: int | None = None,

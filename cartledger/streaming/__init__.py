@@ -5,23 +5,28 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from cartledger.session import STATE_CONF, STATE_PARTITIONS, STATE_PARTITIONS_SETTING
 
 
 def start_stream(writer: DataStreamWriter, spark: SparkSession,
                  state_partitions: int | None = None) -> StreamingQuery:
-    """Start a streaming query with its state split into ``state_partitions``.
+    """Start a streaming query with its state in RocksDB, split into ``state_partitions``.
 
-    A stateful query fixes its number of state partitions in its checkpoint
-    when it first starts, and every micro-batch commits one state store per
-    partition and operator. The default is one partition per core of the
-    cluster, which keeps every core busy without paying for idle stores.
-    The session's own setting is restored once the query has started.
+    A stateful query fixes its number of state partitions in its checkpoint when it
+    first starts, so the number comes from the session's
+    ``spark.cartledger.statePartitions`` and never from the machines that happen to be
+    there. The session's own settings are restored once the query has started.
     """
-    n = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    n = state_partitions or spark.conf.get(STATE_PARTITIONS_SETTING, str(STATE_PARTITIONS))
+    settings = {"spark.sql.shuffle.partitions": str(n), **STATE_CONF}
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return writer.start()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

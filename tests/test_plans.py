@@ -34,9 +34,9 @@ def test_no_python_in_the_plan(spark, sf001, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_heavy_hitters_use_one_bounded_python_step(spark, sf001):
+def test_heavy_hitters_read_the_sales_once_without_python(spark, sf001):
     plan = plan_of(sale_jobs.approx_top_products(spark, sf001))
-    assert "MapInPandas" in plan or "PythonMapInArrow" in plan
+    assert plan.count("FileScan") == 1 and not any(node in plan for node in PYTHON_NODES)
 
 
 @pytest.mark.parametrize("job", PER_SALE_JOBS, ids=lambda j: j.__name__)
