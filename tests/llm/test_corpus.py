@@ -95,6 +95,22 @@ def test_repeated_passages(spark):
     assert (3, 49, 0, rows[2][1]) in found and (3, 53, 53, "") in found and (2, 0, 0, "") in found
 
 
+def test_whole_copies_of_an_earlier_text_are_removed(spark):
+    text, other = " ".join(words(21, 70)), " ".join(words(22, 80))
+    rows = [(1, text), (1, text), (5, text), (5, other), (6, other + " " + text), (7, "short"), (8, "short")]
+    found = sorted((r.doc_id, r.n_words, r.n_removed) for r in substring_dedup.remove_passages(
+        frame(spark, rows)).collect())
+    assert found == [(1, 70, 0), (1, 70, 0), (5, 70, 70), (5, 80, 0), (6, 150, 150), (7, 1, 0), (8, 1, 0)]
+
+
+def test_common_counts_equal_set_intersections():
+    random.seed(4)
+    sets = [{random.randrange(9000) for _ in range(n)} for n in (1, 50, 3000, 6000, 6000)]
+    found = near_dedup.common_counts([np.array(sorted(s), dtype=np.uint64) for s in sets])
+    assert [[found[i, k] for k in range(5) if k != i] for i in range(5)] == [
+        [len(a & b) for k, b in enumerate(sets) if k != i] for i, a in enumerate(sets)]
+
+
 def test_difference_cover_aligns_any_two_places():
     cover = set(substring_dedup.COVER.tolist())
     assert {(a - b) % substring_dedup.PERIOD for a in cover for b in cover} == set(range(substring_dedup.PERIOD))
