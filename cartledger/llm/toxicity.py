@@ -1,9 +1,12 @@
 """Scores texts for toxicity by their nearest labelled examples.
 
 A text is a TF-IDF vector over the terms that tell the labels apart: words and word
-beginnings, so that inflected forms count. Scores come from the most similar examples
-by exact cosine. The inverted index keeps the highest weight of each term per block
-of examples; blocks that cannot reach the best neighbours so far are skipped.
+beginnings, so that inflected forms count. The number of all words is part of the
+vector, as one such term in a long text says less than in a short one. The most similar
+examples by exact cosine vote. What a vote is worth is learned from the examples
+themselves, each judged by the others. The inverted index keeps the highest weight of
+each term per block of examples; blocks that cannot reach the best neighbours so far are
+skipped.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.llm.near_dedup import MinHasher, shingle_set
@@ -25,6 +29,7 @@ PREFIXES = (4, 5, 6)
 NEIGHBOURS = 15
 BLOCK = 64
 DOUBT = 0.5  # weight of the overall rate among the votes
+LENGTH_WEIGHT = 2 * math.log(2)  # of the number of words, twice that of a term in every text
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -77,7 +82,7 @@ def _learn_terms(examples: DataFrame) -> list[str]:
 
 
 class _TermCounter(dict):
-    """Ids of the known terms of a word, worked out once."""
+    """Ids of the known terms of a word, worked out once; the id after them is for all words."""
 
     def __init__(self, terms: list[str]):
         super().__init__()
@@ -91,30 +96,63 @@ class _TermCounter(dict):
 
     def count(self, text: str | None) -> dict[int, int]:
         counts: dict[int, int] = {}
-        for ids in filter(None, map(self.__getitem__, _WORD.findall((text or "").lower()))):
+        words = _WORD.findall((text or "").lower())
+        for ids in filter(None, map(self.__getitem__, words)):
             for i in ids:
                 counts[i] = counts.get(i, 0) + 1
+        if counts:
+            counts[len(self._ids)] = len(words)
         return counts
 
 
+def fit_curve(votes: np.ndarray, shares: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve from votes to shares of toxic texts.
+
+    As in Platt's method the shares are kept off 0 and 1, so that the curve stays finite
+    where votes tell all texts apart.
+    """
+    toxic, clean = shares.sum(), (1 - shares).sum()
+    wanted = shares * (toxic + 1) / (toxic + 2) + (1 - shares) / (clean + 2)
+    inputs = np.column_stack([votes, np.ones(len(votes))])
+
+    def loss(curve):
+        odds = inputs @ curve
+        return np.logaddexp(0, odds).sum() - wanted @ odds + 1e-6 * curve @ curve
+
+    curve = np.array([0.0, math.log((toxic + 1) / (clean + 1))])
+    for _ in range(100):
+        found = 1 / (1 + np.exp(-inputs @ curve))
+        slope = inputs.T @ (found - wanted) + 2e-6 * curve
+        bend = (inputs * (found * (1 - found))[:, None]).T @ inputs + 2e-6 * np.eye(2)
+        step = np.linalg.solve(bend, slope)
+        while loss(curve - step) > loss(curve) and np.abs(step).max() > 1e-9:
+            step /= 2
+        curve = curve - step
+        if np.abs(step).max() < 1e-9:
+            break
+    return float(curve[0]), float(curve[1])
+
+
 class NearestExamples:
     """Labelled vectors in an inverted index with a highest weight per term and block."""
 
-    def __init__(self, examples: list[tuple[dict[int, int], int, int]], idf: np.ndarray):
-        """``examples``: term counts, toxic and clean texts with them."""
-        self.idf, self._seen = idf, {}
+    def __init__(self, examples: list[tuple[dict[int, int], int, int]], idf: np.ndarray,
+                 curve: tuple[float, float] = (0.0, 0.0)):
+        """``examples``: term counts, toxic and clean texts with them; ``curve``: see fit_curve."""
+        self.idf, self.curve, self._seen = idf, curve, {}
         toxic = sum(e[1] for e in examples)
         self.rate = (toxic + 1) / (toxic + sum(e[2] for e in examples) + 2)
         bare = [sum(e[k] for e in examples if not e[0]) for k in (1, 2)]
         self.bare = (bare[0] + self.rate) / (sum(bare) + 1)
-        vectors = [(*self._vector(e[0]), (e[1] + self.rate) / (e[1] + e[2] + 1)) for e in examples if e[0]]
+        vectors = [(*self._vector(e[0]), e[1] / (e[1] + e[2]), e[0]) for e in examples if e[0]]
         # Neighbours in the list share their heaviest terms, so blocks are alike.
         vectors.sort(key=lambda v: [int(t) for t in v[0][np.argsort(-v[1], kind="stable")]])
         self.share = np.array([v[2] for v in vectors])
+        self.counts = [v[3] for v in vectors]
         blocks = -(-len(vectors) // BLOCK)
         self.highest = np.zeros((len(idf), blocks))
         postings: dict[tuple[int, int], list] = {}
-        for i, (terms, weights, _) in enumerate(vectors):
+        for i, (terms, weights, _, _) in enumerate(vectors):
             for t, w in zip(terms.tolist(), weights.tolist()):
                 self.highest[t, i // BLOCK] = max(self.highest[t, i // BLOCK], w)
                 postings.setdefault((t, i // BLOCK), []).append((i % BLOCK, w))
@@ -126,8 +164,8 @@ class NearestExamples:
         weights = (1 + np.log([counts[t] for t in terms.tolist()])) * self.idf[terms]
         return terms, weights / np.sqrt((weights ** 2).sum())
 
-    def nearest(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Similarity and position of the nearest examples, nearest first."""
+    def nearest(self, counts: dict[int, int], but: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Similarity and position of the nearest examples, nearest first, without ``but``."""
         terms, weights = self._vector(counts)
         bounds = weights @ self.highest[terms]
         best, at = np.zeros(0), np.zeros(0, dtype=int)
@@ -139,25 +177,47 @@ class NearestExamples:
                 if (t, block) in self.postings:
                     rows, values = self.postings[t, block]
                     found[rows] += w * values
+            if but // BLOCK == block:
+                found[but % BLOCK] = 0
             hits = np.flatnonzero(found)
             best, at = np.concatenate([best, found[hits]]), np.concatenate([at, hits + block * BLOCK])
             order = np.argsort(-best, kind="stable")[:NEIGHBOURS]
             best, at = best[order], at[order]
         return best, at
 
+    def vote(self, counts: dict[int, int], but: int = -1) -> float:
+        """Votes of the nearest examples by similarity, with some doubt about their sum."""
+        best, at = self.nearest(counts, but)
+        return float((best @ self.share[at] + DOUBT * self.rate) / (best.sum() + DOUBT))
+
     def score(self, counts: dict[int, int]) -> float:
-        """Votes of the nearest examples by similarity, with some doubt."""
+        """Chance that a text is toxic."""
         if not counts:
             return self.bare
         key = tuple(sorted(counts.items()))
         if key not in self._seen:
             if len(self._seen) > 100_000:
                 self._seen.clear()
-            best, at = self.nearest(counts)
-            self._seen[key] = float((best @ self.share[at] + DOUBT * self.rate) / (best.sum() + DOUBT))
+            slope, offset = self.curve
+            self._seen[key] = 1 / (1 + math.exp(-slope * self.vote(counts) - offset))
         return self._seen[key]
 
 
+def _learn_curve(spark: SparkSession, model: Broadcast) -> tuple[float, float]:
+    """The curve that fits the examples' labels, each example judged by all others."""
+    def judge(batches):
+        nearest = NearestExamples(*model.value)
+        for batch in batches:
+            some = [i for i in batch.column("id").to_pylist() if i < len(nearest.counts)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(some, pa.int64()), pa.array([nearest.vote(nearest.counts[i], i) for i in some], pa.float64()),
+                 pa.array([nearest.share[i] for i in some], pa.float64())], names=["id", "vote", "share"])
+
+    judged = spark.range(len(model.value[0])).mapInArrow(judge, "id bigint, vote double, share double").collect()
+    judged.sort()
+    return fit_curve(np.array([r["vote"] for r in judged]), np.array([r["share"] for r in judged]))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document (doc_id, text) from 0 to 1; higher is likelier toxic.
 
@@ -191,17 +251,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     vectors = materialize(docs.select("doc_id", "text").mapInArrow(
         count, f"doc_id {id_type}, terms array<int>, counts array<int>"), "toxicity")
     frequency = vectors.select(F.explode("terms").alias("t")).groupBy("t").count().collect()
-    idf = np.full(len(terms), math.log(2.0))
+    idf = np.full(len(terms) + 1, math.log(2.0))
     total = vectors.count()
     for row in frequency:
         idf[row["t"]] = math.log(1 + total / row["count"])
+    idf[-1] = LENGTH_WEIGHT
     examples = vectors.join(chosen, "doc_id").groupBy("terms", "counts").agg(
-        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).collect()
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).orderBy("terms", "counts").collect()
     model = spark.sparkContext.broadcast(([(dict(zip(e["terms"], e["counts"])), e["toxic"], e["clean"])
                                            for e in examples], idf))
+    curve = _learn_curve(spark, model)
 
     def score(batches):
-        nearest = NearestExamples(*model.value)
+        nearest = NearestExamples(*model.value, curve)
         for batch in batches:
             scores = [nearest.score(dict(zip(t, c))) for t, c in zip(
                 batch.column("terms").to_pylist(), batch.column("counts").to_pylist())]

@@ -231,6 +231,21 @@ def test_toxic_texts_are_found(spark):
     assert all(r.predicted == int(r.doc_id % 4 == 0 and r.doc_id < 400) for r in found)
 
 
+def test_toxic_texts_with_few_alike_are_found(spark):
+    # Texts and labels are made up; words that begin with "grob" stand for abuse. No two
+    # toxic texts are equal, and long clean texts have such a word once.
+    random.seed(5)
+
+    def text(i):
+        abuse = [f"grob{random.choice('abcdefgh')}{w}" for w in words(i, 4)]
+        return " ".join(words(i, 60) + abuse if i % 8 == 0 else words(i, 300) + abuse[:i % 8 == 1])
+
+    rows = [(i, text(i)) for i in range(800)]
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(800)], "doc_id bigint, toxic int")
+    found = [r for r in toxicity.score_toxicity(frame(spark, rows), labels).collect() if r.held_out]
+    assert {r.doc_id for r in found if r.predicted} == {r.doc_id for r in found if r.doc_id % 8 == 0}
+
+
 def test_main_text():
     page = ("<title>T</title><nav>menu</nav><div class='has-sidebar'><article><header><h1>A &amp; B</h1></header>"
             "<p>one <b>two</b>three<br>four<p>five<div class='comments'>no</div></article></div><footer>f</footer>"
