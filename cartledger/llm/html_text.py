@@ -114,20 +114,27 @@ def page_runs(page: str | None):
             yield stack, " ", None
 
 
-def style_nodes(page: str | None) -> dict[int, tuple[bool, int, int]]:
-    """Of each node with text: whether it is in an article, content hash, layout hash."""
+def style_nodes(page: str | None) -> tuple[int, dict[int, tuple[bool, int, int]]]:
+    """Hash of the text outside branches named as noise, and the nodes that have some of it.
+
+    Of each node: whether it is in an article, content hash, layout hash. Nodes that hold
+    a whole page or article are left out, as they are never removed.
+    """
     nodes: dict[int, list] = {}
+    parts = []
     for stack, text, tag in page_runs(page):
+        parts.append(text)
         text = " ".join(text.split())
         value = xxh3_64_intdigest(text or f"<{tag}>") if text or tag else 0
         above = None
         if value:
-            for _, node, in_article, _ in stack:
-                if node != above:
+            for name, node, in_article, _ in stack:
+                if node != above and name not in KEPT_TAGS:
                     entry = nodes.setdefault(node, [in_article, 0, 0])
                     entry[1 if text else 2] = (entry[1 if text else 2] * 31 + value) & (2 ** 63 - 1)
                 above = node
-    return {k: tuple(v) for k, v in nodes.items() if v[1]}
+    whole = xxh3_64_intdigest(" ".join("".join(parts).split())) >> 1
+    return whole, {k: tuple(v) for k, v in nodes.items() if v[1]}
 
 
 def main_text(page: str | None, unimportant: set[int]) -> str:
@@ -142,23 +149,24 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
 
     Importance is 1 less the mean entropy of the node's features over the pages that have
     it: 0 where all pages show the same, 1 where each differs. Content and layout count
-    alike, but layout can only save a branch, as equal layouts are common in articles. Equal
-    pages count once.
+    alike, but layout can only save a branch, as equal layouts are common in articles. Pages
+    with equal text outside branches named as noise count once, whatever else differs.
     """
     def describe(batches):
         for batch in batches:
-            rows = [(host, page, node, *features) for host, page, text in zip(
-                batch.column("host").to_pylist(), batch.column("page").to_pylist(), batch.column("html"))
-                for node, features in style_nodes(text.as_py()).items()]
+            rows = [(host, page, node, *features) for host, (page, nodes) in zip(
+                batch.column("host").to_pylist(), (style_nodes(t.as_py()) for t in batch.column("html")))
+                for node, features in nodes.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c) for c in zip(*rows)],
                     names=["host", "page", "node", "in_article", "content", "layout"])
 
-    rows = pages.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(
+    rows = pages.select("host", "html").mapInArrow(
         describe, "host string, page bigint, node bigint, in_article boolean, content bigint, layout bigint")
-    # A node has one of few layouts and as many contents as pages; both are counted in one pass.
-    kinds = rows.distinct().groupBy("host", "node", "in_article", "content").agg(F.count("*").alias("k"))
+    once = rows.groupBy("host", "page", "node", "in_article").agg(
+        F.min("content").alias("content"), F.min("layout").alias("layout"))
+    kinds = once.groupBy("host", "node", "in_article", "content").agg(F.count("*").alias("k"))
     shares = kinds.groupBy("host", "node", "in_article").agg(
         F.sum("k").alias("m"), F.sum(F.col("k") * F.log("k")).alias("common"))
     importance = 1 - F.col("common") / (F.col("m") * F.log("m"))

@@ -262,6 +262,22 @@ def test_repeated_branch_of_a_site_is_removed(spark):
     assert found == {**{i: " ".join(words(i, 9)) for i in range(8)}, 9: ""}
 
 
+def site_texts(spark, bodies):
+    pages = [(i, "http://a.org/x", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    return [r.text for r in html_text.extract_text(spark.createDataFrame(
+        pages, "page_id int, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_copies_with_other_menus_keep_the_text_of_a_site(spark):
+    texts = [" ".join(words(max(i, 20), 9)) for i in range(21)] + [" ".join(words(i, 9)) for i in range(30, 35)]
+    assert site_texts(spark, [f"<nav>menu {i}</nav><div class=y>{t}</div>" for i, t in enumerate(texts)]) == texts
+
+
+def test_articles_are_never_removed_as_a_whole(spark):
+    assert site_texts(spark, [f"<main>Same on all</main><p>{w}</p>" for w in words(1, 8)]) == [
+        f"Same on all {w}" for w in words(1, 8)]
+
+
 @pytest.mark.parametrize("run", [
     exact_dedup.group_copies, exact_dedup.drop_copies, near_dedup.group_near_copies,
     substring_dedup.remove_passages])
