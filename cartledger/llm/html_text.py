@@ -147,8 +147,8 @@ def main_text(page: str | None, unimportant: set[int]) -> str:
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """Per host the style-tree nodes to remove: host and nodes.
 
-    Importance is 1 less the mean entropy of the node's features over the pages that have
-    it: 0 where all pages show the same, 1 where each differs. Content and layout count
+    Importance is the mean entropy of the node's features over the pages that have it, as a
+    share of the highest possible: 0 where all pages show the same, 1 where each differs. Content and layout count
     alike, but layout can only save a branch, as equal layouts are common in articles. Pages
     with equal text outside branches named as noise count once, whatever else differs.
     """
@@ -166,10 +166,19 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
         describe, "host string, page bigint, node bigint, in_article boolean, content bigint, layout bigint")
     once = rows.groupBy("host", "page", "node", "in_article").agg(
         F.min("content").alias("content"), F.min("layout").alias("layout"))
-    kinds = once.groupBy("host", "node", "in_article", "content").agg(F.count("*").alias("k"))
+    # A node has one of few layouts and as many contents as pages; both are counted in one pass.
+    features = once.select("host", "node", "in_article",
+                           F.posexplode(F.array("content", "layout")).alias("kind", "value"))
+    kinds = features.groupBy("host", "node", "in_article", "kind", "value").agg(F.count("*").alias("k"))
+
+    def common(kind):
+        return F.sum(F.when(F.col("kind") == kind, F.col("k") * F.log("k")).otherwise(0.0))
+
     shares = kinds.groupBy("host", "node", "in_article").agg(
-        F.sum("k").alias("m"), F.sum(F.col("k") * F.log("k")).alias("common"))
-    importance = 1 - F.col("common") / (F.col("m") * F.log("m"))
+        F.sum(F.when(F.col("kind") == 0, F.col("k")).otherwise(0)).alias("m"),
+        common(0).alias("content"), common(1).alias("layout"))
+    both = F.least("content", (F.col("content") + F.col("layout")) / 2)
+    importance = 1 - both / (F.col("m") * F.log("m"))
     least = F.when(F.col("in_article"), LEAST_IN_ARTICLE).otherwise(LEAST_IMPORTANCE)
     return shares.where((F.col("m") >= LEAST_PAGES) & (importance < least)).groupBy("host").agg(
         F.collect_set("node").alias("nodes"))

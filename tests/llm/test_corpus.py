@@ -273,6 +273,12 @@ def test_copies_with_other_menus_keep_the_text_of_a_site(spark):
     assert site_texts(spark, [f"<nav>menu {i}</nav><div class=y>{t}</div>" for i, t in enumerate(texts)]) == texts
 
 
+def test_varied_layout_saves_a_branch(spark):
+    tags = "h1 h2 h3 h4 h5 h6 p section".split()
+    assert site_texts(spark, [f"<div class=x><{t}>Same on all</{t}></div><p>{w}</p>" for t, w in zip(
+        tags, words(1, 8))]) == [f"Same on all {w}" for w in words(1, 8)]
+
+
 def test_articles_are_never_removed_as_a_whole(spark):
     assert site_texts(spark, [f"<main>Same on all</main><p>{w}</p>" for w in words(1, 8)]) == [
         f"Same on all {w}" for w in words(1, 8)]
