@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartledger.llm.near_dedup import MinHasher, shingle_set
+from cartledger.llm.near_dedup import BAND_ROWS, MinHasher, shingle_set
 from cartledger.session import materialize
 
 EXAMPLES = 10_000  # labelled rows that the model learns from, chosen by hash
@@ -41,7 +42,8 @@ def _learn_terms(examples: DataFrame) -> list[str]:
     """Terms much more frequent in one class, by a likelihood-ratio test.
 
     Near copies of an example would make its rare words look telling, so of texts that
-    share a MinHash value only the first counts.
+    share most of their MinHash values only the first counts. Each key holds just enough
+    values to be most of them.
     """
     def describe(batches):
         hasher = MinHasher(1)
@@ -49,8 +51,8 @@ def _learn_terms(examples: DataFrame) -> list[str]:
             keys, terms = [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(text, 3)
-                keys.append([] if not len(shingles) else [
-                    f"{i}:{v}" for i, v in enumerate(hasher.minima(shingles).tolist())])
+                keys.append([] if not len(shingles) else [str(most) for most in combinations(
+                    enumerate(hasher.minima(shingles).tolist()), BAND_ROWS // 2 + 1)])
                 terms.append(list({t for w in set(_WORD.findall((text or "").lower()))
                                    for t in word_terms(w)}))
             yield pa.RecordBatch.from_arrays(

@@ -246,6 +246,14 @@ def test_toxic_texts_with_few_alike_are_found(spark):
     assert {r.doc_id for r in found if r.predicted} == {r.doc_id for r in found if r.doc_id % 8 == 0}
 
 
+def test_a_common_line_makes_no_near_copies(spark):
+    # Made-up texts; "nastyword" stands for abuse.
+    line = " ".join(words(999, 12))
+    rows = [(i, int(i % 10 == 0), " ".join([*words(i, 25), line, *["nastyword"] * (i % 10 == 0)])) for i in range(120)]
+    assert "nastyword" in toxicity._learn_terms(
+        spark.createDataFrame(rows, "example bigint, toxic int, text string"))
+
+
 def test_main_text():
     page = ("<title>T</title><nav>menu</nav><div class='has-sidebar'><article><header><h1>A &amp; B</h1></header>"
             "<p>one <b>two</b>three<br>four<p>five<div class='comments'>no</div></article></div><footer>f</footer>"
