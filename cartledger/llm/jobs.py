@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartledger.llm import (decontaminate, exact_dedup, html_text, near_dedup, packing,
-                            substring_dedup, token_store, toxicity, url_filter, warc)
+from cartledger.llm import (decontaminate, exact_dedup, fill_middle, html_text, near_dedup, packing, sharding,
+                            substring_dedup, token_store, toxicity, url_filter, warc, whitening)
 from cartledger.session import table_path
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"),
@@ -76,3 +77,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones."""
     return toxicity.score_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents out to 16 shards of nearly equal bytes; equal texts stay together."""
+    return sharding.assign_shards(read(spark, data_dir, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half of the documents for filling in the middle, and check the way back."""
+    return fill_middle.fill_in_middle(read(spark, data_dir, "documents")).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_middle.original_text("text", "form"), 256).alias("restored_sha256"))
