@@ -84,14 +84,20 @@ def _projected(blocks: DataFrame, mean: np.ndarray, directions: np.ndarray) -> D
     """block and the projected rows of each block, as one list of lists."""
     size, kept = directions.shape
 
-    def centred(row) -> tuple:
-        rows = np.zeros((BLOCK_ROWS, size))
-        values = np.array(row.entries).reshape(-1, size)
-        rows[:len(values)] = values - mean
-        return (row.block, 0), DenseMatrix(BLOCK_ROWS, size, rows.ravel(), isTransposed=True)
-
+    def centre(batches):
+        for batch in batches:
+            for number, entries in zip(batch.column("block"), batch.column("entries")):
+                # The product needs blocks of one height, so a short one ends in zeros.
+                rows = np.zeros((BLOCK_ROWS, size))
+                values = entries.values.to_numpy().reshape(-1, size)
+                rows[:len(values)] = values - mean
+                yield pa.RecordBatch.from_arrays([pa.array([number.as_py()], pa.int32()),
+                                                  pa.array([rows.tobytes()])], names=["block", "rows"])
+
+    centred = blocks.select("block", "entries").mapInArrow(centre, "block int, rows binary")
     context = blocks.sparkSession.sparkContext
-    matrix = BlockMatrix(blocks.select("block", "entries").rdd.map(centred), BLOCK_ROWS, size)
+    matrix = BlockMatrix(centred.rdd.map(lambda row: (
+        (row.block, 0), DenseMatrix(BLOCK_ROWS, size, np.frombuffer(row.rows), isTransposed=True))), BLOCK_ROWS, size)
     onto = BlockMatrix(context.parallelize([((0, 0), DenseMatrix(size, kept, directions.ravel(order="F")))], 1),
                        size, kept)
     return blocks.sparkSession.createDataFrame(
