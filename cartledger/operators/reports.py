@@ -128,27 +128,32 @@ DEMOGRAPHIC_REPORTS = {
 }
 
 
-def dashboard(users: DataFrame) -> DataFrame:
-    """The four dashboard panels from one scan and one exchange.
+def by_panel(users: DataFrame, *measures: Column) -> DataFrame:
+    """Measures of every group of the four dashboard panels, from one scan and one exchange.
 
-    Panels are grouping sets of a single aggregation, so they always agree
-    with each other and with the separate worksheet views.
+    Panels are grouping sets of a single aggregation, so they always agree. Columns that a
+    panel does not group by are NULL.
     """
     dims = ["age", "city_category", "marital_status", "gender"]
     grouped = users.groupingSets(
         [[F.col("age")], [F.col("city_category"), F.col("age")], [F.col("city_category")],
          [F.col("marital_status"), F.col("age"), F.col("gender")]],
-        *dims).agg(F.grouping_id(*dims).alias("_gid"),
-                   F.sum("money_spend").alias("_money"),
-                   F.sum("no_of_purchase").alias("_purchases"))
+        *dims).agg(F.grouping_id(*dims).alias("_gid"), *measures)
     panel = F.lit(None).cast("string")
     for gid, name in DASHBOARD_PANELS.items():
         panel = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(panel)
-    is_money = F.col("_gid") != 4
-    return grouped.select(
-        panel.alias("panel"), "age", "city_category", "marital_status", "gender",
-        F.when(is_money, F.col("_money")).alias("money_spend"),
-        F.when(~is_money, F.col("_purchases")).alias("no_of_purchase"))
+    return grouped.withColumn("panel", panel).select(
+        "panel", *dims, *[c for c in grouped.columns if c not in ("_gid", *dims)])
+
+
+def dashboard(users: DataFrame) -> DataFrame:
+    """The four dashboard panels; each equals its separate worksheet view."""
+    groups = by_panel(users, F.sum("money_spend").alias("_money"), F.sum("no_of_purchase").alias("_purchases"))
+    counts = F.col("panel") == "marital_age_gender_purchases"
+    return groups.select(
+        "panel", "age", "city_category", "marital_status", "gender",
+        F.when(~counts, F.col("_money")).alias("money_spend"),
+        F.when(counts, F.col("_purchases")).alias("no_of_purchase"))
 
 
 def demographic_reports(users: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartledger.operators import cells, parse
+from cartledger.operators import cells, parse, reports
 from cartledger.plans import message_jobs as message_sql
 from cartledger.operators.users import user_totals
 from cartledger.session import new_run_folder
 from cartledger.sources import lines, tables
 from cartledger.sources.topic import publish_messages as publish
 from cartledger.sources.topic import read_topic
-from cartledger.store.tables import user_sales_from_store, user_sales_table
+from cartledger.store.tables import user_sales_table
 
 # The six demographic reports, as SQL over the per-user table. The user count
 # column is named item_purchase because it counts non-NULL purchase counts,
@@ -46,31 +46,40 @@ HEADER = ("User_ID,Product_ID,Gender,Age,Occupation,City_Category,Stay_In_Curren
           "Marital_Status,Product_Category_1,Product_Category_2,Product_Category_3,Purchase")
 
 
-def _register_user_summary(spark: SparkSession, data_dir: str, job: str):
-    """A fresh user_sales table holding the store's per-user rows."""
-    return user_sales_from_store(spark, new_run_folder(spark, job) + "/user_sales",
-                                 tables.user_summary(spark, data_dir))
+def _session_over_users(spark: SparkSession, data_dir: str, table: str | None) -> SparkSession:
+    """A session in which ``user_sales`` means the given catalog table, or the landed users.
 
+    Only this session sees the name that way; the catalog's own ``user_sales``, which an
+    ingest may be writing to, stays registered as it is.
+    """
+    session = spark.newSession()
+    users = session.table(table) if table else reports.read_through_declared_lengths(
+        tables.user_summary(session, data_dir))
+    users.createOrReplaceTempView("user_sales")
+    return session
 
-def sql_over_user_sales(spark: SparkSession, data_dir: str,
-                        sql: str = REPORT_SQL["spend_by_age"], show: bool = False) -> DataFrame:
-    """Run a caller-given SQL text against the per-user table and show the result."""
-    _register_user_summary(spark, data_dir, "sql_over_user_sales")
-    result = spark.sql(sql)
+
+def sql_over_user_sales(spark: SparkSession, data_dir: str, sql: str = REPORT_SQL["spend_by_age"],
+                        table: str | None = None, show: bool = False) -> DataFrame:
+    """Run a caller-given SQL text against the per-user table and show the result.
+
+    ``table`` names an existing table, such as the one a running ingest keeps; without it
+    the landed per-user rows are queried.
+    """
+    result = _session_over_users(spark, data_dir, table).sql(sql)
     if show:
         result.show()
     return result
 
 
-def demographic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the six reports over the per-user table, store each, and return
-    them together: one row per report group with its key as JSON."""
-    table = _register_user_summary(spark, data_dir, "demographic_reports")
-    folder = table.location.rsplit("/", 1)[0] + "/reports"
+def demographic_reports(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Run the six reports over the per-user table (an existing one, if named), store each,
+    and return them together: one row per report group with its key as JSON."""
+    session = _session_over_users(spark, data_dir, table)
+    folder = new_run_folder(spark, "demographic_reports")
     combined = None
     for name, sql in REPORT_SQL.items():
-        result = spark.sql(sql)
-        result.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        session.sql(sql).write.parquet(f"{folder}/{name}")
         stored = spark.read.parquet(f"{folder}/{name}")
         measures = [c for c in stored.columns if c in ("money_spend",)]
         counts = [c for c in stored.columns if c in ("count", "age_count", "item_purchase")]

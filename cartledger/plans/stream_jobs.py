@@ -11,6 +11,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
@@ -25,6 +26,11 @@ from cartledger.sources.topic import land_messages, stream_messages, stream_path
 from cartledger.store.changelog import ChangeLogTable
 from cartledger.store.tables import sale_detail_table, user_sales_from_store, user_sales_table
 from cartledger.streaming import ingest, live, start_stream
+from cartledger.streaming.copies import once
+
+
+REPORT_COLUMNS = ["report", "gender", "age", "city_category", "marital_status",
+                  "stay_in_current_city_years", "users", "money_spend"]
 
 
 def _topic(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
@@ -40,11 +46,21 @@ def ingest_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.latest()
 
 
-def live_demographic_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six demographic reports over the user_sales table that the stream maintains."""
-    table = user_sales_table(spark, new_run_folder(spark, "live_reports") + "/user_sales")
-    ingest.start_ingest(_topic(spark, data_dir), table, bounded=True).await_termination()
-    return reports.demographic_reports(reports.read_through_declared_lengths(table.latest()))
+def live_demographic_reports(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The six demographic reports over the user_sales table that the stream maintains.
+
+    ``table`` names a table that a running ingest keeps; it is only read. Without it the
+    landed topic is ingested first. Each report is stored in a folder of its own.
+    """
+    folder = new_run_folder(spark, "live_reports")
+    if table:
+        users = spark.table(table)
+    else:
+        ingested = user_sales_table(spark, f"{folder}/user_sales")
+        ingest.start_ingest(_topic(spark, data_dir), ingested, bounded=True).await_termination()
+        users = reports.read_through_declared_lengths(ingested.latest())
+    reports.demographic_reports(users).write.partitionBy("report").parquet(f"{folder}/reports")
+    return spark.read.parquet(f"{folder}/reports").select(*REPORT_COLUMNS)
 
 
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +82,16 @@ def stream_micro_batches(spark: SparkSession, data_dir: str,
 
 def _segmented_topic(spark: SparkSession, data_dir: str, folder: str,
                      segment_messages: int) -> str:
-    """The landed topic re-landed unchanged into segments of bounded size."""
-    topic = f"{folder}/topic"
-    land_messages(tables.read_table(spark, data_dir, "sale_messages"), topic, segment_messages)
-    return topic
+    """The landed topic, in files of at most ``segment_messages`` messages.
+
+    A stream reads whole files. Where one holds more, the topic is landed again in ``folder``.
+    """
+    landed = tables.read_table(spark, data_dir, "sale_messages")
+    largest = landed.groupBy(F.col("_metadata.file_path")).count().agg(F.max("count")).first()[0]
+    if (largest or 0) <= segment_messages:
+        return table_path(data_dir, "sale_messages")
+    land_messages(landed, f"{folder}/topic", segment_messages)
+    return f"{folder}/topic"
 
 
 def stream_rate_limited(spark: SparkSession, data_dir: str,
@@ -90,17 +112,23 @@ def stream_rate_limited(spark: SparkSession, data_dir: str,
 
 def compact_user_sales(spark: SparkSession, data_dir: str,
                        max_messages_per_batch: int = 20_000) -> DataFrame:
-    """Ingest the topic in several micro-batches, then fold the user_sales
-    change log into one snapshot batch; the table reads the same."""
+    """Ingest the topic in several micro-batches, then fold the batches of user_sales
+    into one; the table reads the same."""
     folder = new_run_folder(spark, "compact")
     topic = _segmented_topic(spark, data_dir, folder, max_messages_per_batch)
     table = user_sales_table(spark, folder + "/user_sales")
     ingest.start_ingest(stream_messages(spark, topic, max_files_per_batch=1), table,
                         bounded=True).await_termination()
-    table.compact()
+    table.fold()
     return table.latest()
 
 
+def _drained(query: StreamingQuery) -> bool:
+    """Whether the query has looked for input and found no more."""
+    return bool(query.recentProgress) and not query.status["isDataAvailable"] \
+        and not query.status["isTriggerActive"]
+
+
 def stream_checkpoint_resume(spark: SparkSession, data_dir: str, restarts: int = 3,
                              segment_messages: int = 10_000) -> DataFrame:
     """Ingest that is stopped after a batch and resumed from its checkpoint,
@@ -109,16 +137,12 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str, restarts: int =
     topic = _segmented_topic(spark, data_dir, folder, segment_messages)
     table = user_sales_table(spark, folder + "/user_sales")
     for _ in range(restarts):
+        stored = table.log.last_batch
         run = ingest.start_ingest(stream_messages(spark, topic, max_files_per_batch=1), table,
                                   interval="0 seconds")
-        deadline = time.time() + 120
-        while time.time() < deadline:
-            progress = run.totals.recentProgress
-            if any(p.get("numInputRows", 0) > 0 for p in progress):
-                break
-            if progress and not run.totals.status["isDataAvailable"]:
-                break
-            time.sleep(0.2)
+        # Stop as soon as a further batch is stored, whether its end was recorded or not.
+        while run.totals.isActive and table.log.last_batch == stored and not _drained(run.totals):
+            time.sleep(0.1)
         run.stop()
     final = ingest.start_ingest(stream_messages(spark, topic, max_files_per_batch=1), table,
                                 bounded=True)
@@ -129,8 +153,7 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str, restarts: int =
 def stream_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the topic from its earliest offsets and keep every message once."""
     folder = new_run_folder(spark, "stream_messages")
-    q = (_topic(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
-         .writeStream.format("parquet").option("path", f"{folder}/messages")
+    q = (once(_topic(spark, data_dir)).writeStream.format("parquet").option("path", f"{folder}/messages")
          .option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True))
     q = start_stream(q, spark)
@@ -141,9 +164,8 @@ def stream_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail rows as a stream, one row per sale."""
-    return (spark.readStream.schema(SALE_DETAIL_SCHEMA)
-            .parquet(stream_path(spark, table_path(data_dir, "sale_details")))
-            .dropDuplicates(["seq"]))
+    return once(spark.readStream.schema(SALE_DETAIL_SCHEMA)
+                .parquet(stream_path(spark, table_path(data_dir, "sale_details"))), ["seq"])
 
 
 def _totals_from_details(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -171,15 +193,19 @@ def upsert_user_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-message cumulative totals of the purchase stream."""
+    """Every message's user totals at that point of the purchase stream."""
     folder = new_run_folder(spark, "running_totals")
-    q = (live.running_totals_per_message(_topic(spark, data_dir)).writeStream
-         .format("parquet").option("path", f"{folder}/running")
-         .option("checkpointLocation", f"{folder}/checkpoint")
-         .trigger(availableNow=True))
-    q = start_stream(q, spark)
-    q.awaitTermination()
-    return spark.read.schema(live.RUNNING_SCHEMA).parquet(f"{folder}/running")
+    writer = live.running_totals(_topic(spark, data_dir), folder)
+    start_stream(writer.trigger(availableNow=True), spark).awaitTermination()
+    return live.running_log(spark, folder).rows().drop("batch_id")
+
+
+def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products that gained most purchases in each hour over the hour before."""
+    folder = new_run_folder(spark, "trending_products")
+    writer = live.trending_products(_topic(spark, data_dir), folder)
+    start_stream(writer.trigger(availableNow=True), spark).awaitTermination()
+    return live.trends_table(spark, folder).latest().select("window_start", F.inline("products"))
 
 
 def spend_per_hour_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,27 +227,18 @@ def spend_per_hour_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_from_stream(spark: SparkSession, data_dir: str,
-                          max_messages_per_batch: int = 20_000) -> DataFrame:
+                          max_messages_per_batch: int = 50_000) -> DataFrame:
     """Keep the four dashboard panels current while the stream updates user_sales.
 
-    After every published batch the panels are recomputed from the table (one
-    grouping-sets aggregation over one row per user) and stored as that
-    batch's dashboard; readers take the newest one. Returns the final panels.
+    Each batch moves only the users it changed from their old groups to their new ones.
+    Returns the panels after the last batch.
     """
     folder = new_run_folder(spark, "dashboard_stream")
     topic = _segmented_topic(spark, data_dir, folder, max_messages_per_batch)
     table = user_sales_table(spark, folder + "/user_sales")
-    panels = f"{folder}/dashboard"
-
-    def refresh(batch_id: int) -> None:
-        (reports.dashboard(spark.table(table.name)).write.mode("overwrite")
-         .parquet(f"{panels}/batch_id={batch_id}"))
-
-    ingest.start_ingest(stream_messages(spark, topic, max_files_per_batch=1), table,
-                        bounded=True, after_batch=refresh).await_termination()
-    stored = spark.read.parquet(panels)
-    newest = stored.agg(F.max("batch_id")).scalar()
-    return stored.where(F.col("batch_id") == newest).drop("batch_id")
+    writer = live.dashboard(stream_messages(spark, topic, max_files_per_batch=1), table, folder)
+    start_stream(writer.trigger(availableNow=True), spark).awaitTermination()
+    return live.panels(spark, folder)
 
 
 def append_sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,6 +294,15 @@ SPEND_PER_HOUR_BY_CITY_SQL = f"""SELECT time_bucket(INTERVAL 1 HOUR, "timestamp"
   city_category, sum(purchase) AS money_spend, count(*) AS purchases
 FROM {message_sql.PARSED_MESSAGES_SQL} p GROUP BY 1, 2"""
 
+TRENDING_PRODUCTS_SQL = f"""WITH hourly AS (SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start,
+    product_id, count(*) AS purchases FROM {message_sql.PARSED_MESSAGES_SQL} p GROUP BY 1, 2),
+gains AS (SELECT h.*, coalesce(b.purchases, 0) AS previous_purchases FROM hourly h LEFT JOIN hourly b
+  ON b.product_id = h.product_id AND b.window_start + INTERVAL 1 HOUR = h.window_start)
+SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start
+    ORDER BY purchases - previous_purchases DESC, product_id) AS INTEGER) AS rank,
+  product_id, purchases, previous_purchases
+FROM gains WHERE purchases > previous_purchases QUALIFY rank <= 10"""
+
 APPENDED_SALE_DETAILS_SQL = f"""SELECT seq, r.* FROM (SELECT seq, arg_max(struct_pack(
   user_id := user_id, product_id := product_id, gender := gender, age := age,
   occupation := occupation, city_category := city_category,

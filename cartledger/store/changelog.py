@@ -1,40 +1,31 @@
-"""A keyed table kept as an append-only change log of Parquet batches.
-
-Plain Parquet tables cannot be updated in place, so each write adds a folder
-with the new rows of the keys it changes, and the table's current contents are
-the newest row per key. Every attempt at a batch writes a folder of its own,
-``batch-N-A`` (attempt A of batch N), and the batch points at an attempt only
-once all of its files are written. Readers never see part of a batch, and a
-replay that fails leaves the earlier attempt in place.
-
-Everything a table owns lives under one *generation* folder:
-``{location}/gen-{g}/log`` (the batches), ``checkpoint`` (its stream
-checkpoint) and ``quarantine`` (rejected input). Replacing or resetting the
-table prepares a new generation and then switches to it, so old rows and old
-stream progress can never leak into the new table; earlier generations are
-left for the storage retention policy.
-
-The catalog holds a permanent view ``name`` over a log table whose own name
-comes from the location. Two tables that share a view name keep separate rows;
-the view shows the one created last.
+"""Tables that streams keep up to date, as Parquet folders written batch by batch.
+
+A :class:`BatchLog` stores each batch once, in a folder of its own that counts from the
+moment all its files are there. A :class:`ChangeLogTable` adds a catalog name: each batch
+is a partition of a log table, and a view shows the newest row per key. After every
+``fold_every`` batches these are folded into one.
+
+Everything a table owns lies under ``{location}/gen-N``: its log, its stream checkpoint and
+its quarantine. Replacing or resetting the table goes on in a new generation; earlier ones
+are left for the storage retention policy.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
-ATTEMPT = re.compile(r"(batch|snapshot)-(\d+)-(\d+)")
+FOLDER = re.compile(r"batches-(\d+)-(\d+)-\w+")
 
 
 def _fs(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
@@ -50,212 +41,177 @@ def folders_with(spark: SparkSession, location: str, marker: str) -> list[str]:
     return [s.getPath().getParent().getName() for s in fs.globStatus(path) or []]
 
 
-class ChangeLogTable:
-    """A catalog table ``name`` over the newest row per key of a change log.
+class BatchLog:
+    """Rows kept by the batch that brought them.
 
-    ``version`` orders rows of the same key: the greatest wins. It defaults
-    to the batch id. ``view_columns`` maps output columns to SQL expressions
-    over the winning row ``r`` (for example, to cut text to declared lengths).
-    After every ``compact_every`` batches the log is folded into one snapshot.
+    Batch ids rise. Writing a batch again changes nothing, so a stream can replay its last
+    one. The folders are listed when the log is opened and remembered from then on.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType,
-                 key: list[str], version: list[str] | None = None,
-                 view_columns: dict[str, str] | None = None, compact_every: int = 500):
-        self.spark = spark
-        self.name = name
-        self.location = location.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.version = version or [BATCH]
-        self.values = [f.name for f in schema.fields if f.name not in key]
-        self.view_columns = view_columns or {}
-        self.compact_every = compact_every
-        self._generation: int | None = None
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path = spark, path
+        self.schema = StructType([*schema.fields, StructField(BATCH, LongType())])
+        self._folders: dict[int, str] | None = None
 
-    # ---- layout -------------------------------------------------------------
     @property
-    def log_table(self) -> str:
-        """Catalog name of the log table behind the view, unique to this generation."""
-        digest = hashlib.sha256(self.home.encode()).hexdigest()[:16]
-        return f"{self.name}_log_{digest}"
+    def folders(self) -> dict[int, str]:
+        """The folder of each batch, or of each run of folded batches by its last one."""
+        if self._folders is None:
+            spans = sorted((int(m[1]), -int(m[2]), m[0]) for m in map(
+                FOLDER.fullmatch, folders_with(self.spark, self.path, "_SUCCESS")) if m)
+            self._folders = {}
+            for _, last, name in spans:
+                if -last > self.last_batch:  # otherwise a longer run holds it
+                    self._folders[-last] = f"{self.path}/{name}"
+        return self._folders
 
     @property
-    def generation(self) -> int:
-        """The current generation number, found from the folders on first use."""
-        if self._generation is None:
-            started = folders_with(self.spark, self.location, "_started")
-            self._generation = max((int(n.removeprefix("gen-")) for n in started), default=0)
-        return self._generation
+    def last_batch(self) -> int:
+        """The newest stored batch, -1 if there is none."""
+        return max(self.folders, default=-1)
+
+    def write(self, rows: DataFrame, first: int, last: int) -> str:
+        """Store rows with their declared types as the batches from ``first`` to ``last``."""
+        folder = f"{self.path}/batches-{first}-{last}-{uuid.uuid4().hex[:12]}"
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields[:-1]]
+        rows.select(*columns, F.lit(last).cast("bigint").alias(BATCH)).write.parquet(folder)
+        return folder
+
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store a batch unless it is there already; whether it was new.
+
+        The rows of a replayed batch are computed all the same: that is how a stream
+        gets its state back to where it was.
+        """
+        if batch_id <= self.last_batch:
+            rows.write.format("noop").mode("overwrite").save()
+            return False
+        self.folders[batch_id] = self.write(rows, batch_id, batch_id)
+        return True
+
+    def rows(self, batch_ids: list[int] | None = None) -> DataFrame:
+        """The rows stored at this moment, of all batches or the given ones."""
+        folders = [self.folders[b] for b in (self.folders if batch_ids is None else batch_ids)]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    @property
-    def home(self) -> str:
-        """Folder of the current generation."""
-        return f"{self.location}/gen-{self.generation}"
 
-    @property
-    def log_path(self) -> str:
-        """Folder holding the batches."""
-        return f"{self.home}/log"
+class ChangeLogTable:
+    """A catalog table ``name`` over the newest row per key of a batch log.
 
-    @property
-    def checkpoint_dir(self) -> str:
-        """Stream checkpoint folder of the current generation."""
-        return f"{self.home}/checkpoint"
+    ``version`` names columns that order rows of the same key, the greatest winning; without
+    them the later batch wins. ``view_columns`` maps columns to SQL expressions over the
+    winning row ``r``. With ``fold_all`` a fold takes in earlier folds, which keeps one row
+    per key; without it each row is written twice at most, however old the table gets.
+    """
 
-    @property
-    def quarantine_dir(self) -> str:
-        """Folder for rejected input of the current generation."""
-        return f"{self.home}/quarantine"
+    def __init__(self, spark: SparkSession, name: str, location: str, schema: StructType,
+                 key: list[str], version: list[str] | None = None,
+                 view_columns: dict[str, str] | None = None, fold_every: int = 500,
+                 fold_all: bool = True):
+        self.spark, self.name, self.location = spark, name, location.rstrip("/")
+        self.schema, self.key, self.version = schema, key, version or [BATCH]
+        self.values = [f.name for f in schema.fields if f.name not in key]
+        self.view_columns = view_columns or {}
+        self.fold_every, self.fold_all = fold_every, fold_all
+        started = folders_with(spark, self.location, "_started")
+        self._open(max((int(n.removeprefix("gen-")) for n in started), default=0))
 
-    @property
-    def _stored_schema(self) -> StructType:
+    def _open(self, generation: int) -> None:
+        self.home = f"{self.location}/gen-{generation}"
+        self.checkpoint_dir, self.quarantine_dir = f"{self.home}/checkpoint", f"{self.home}/quarantine"
         versions = [StructField(v, LongType()) for v in self.version if v != BATCH]
-        return StructType([*self.schema.fields, *versions, StructField(BATCH, LongType())])
-
-    def _batch_folders(self) -> dict[int, str]:
-        """The newest complete attempt of every batch that no snapshot stands for."""
-        attempts = sorted((int(m[2]), m[1] == "snapshot", int(m[3]), m[0]) for m in map(
-            ATTEMPT.fullmatch, folders_with(self.spark, self.log_path, "_SUCCESS")) if m)
-        folded = max((batch for batch, snapshot, *_ in attempts if snapshot), default=-1)
-        return {batch: f"{self.log_path}/{name}" for batch, _, _, name in attempts
-                if batch >= folded}
-
-    def _new_attempt(self, kind: str, batch_id: int) -> str:
-        """A folder that no earlier attempt at this batch has used."""
-        fs, path = _fs(self.spark, f"{self.log_path}/{kind}-{batch_id}-*")
-        used = [int(s.getPath().getName().rsplit("-", 1)[1]) for s in fs.globStatus(path) or []]
-        return f"{self.log_path}/{kind}-{batch_id}-{max(used, default=0) + 1}"
+        self.log = BatchLog(self.spark, f"{self.home}/log", StructType([*self.schema.fields, *versions]))
+        # Tables that share a name keep separate logs.
+        self.log_table = f"{self.name}_log_{hashlib.sha256(self.home.encode()).hexdigest()[:16]}"
 
     # ---- catalog ------------------------------------------------------------
     def create(self) -> "ChangeLogTable":
-        """Create the log table and the current-rows view if missing, and
-        register every completed batch already stored (existing rows are kept)."""
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                            for f in self._stored_schema.fields)
+        """Register the table with the rows it has; creating it again changes nothing."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.log.schema.fields)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.log_table} ({columns}) "
-                       f"USING parquet PARTITIONED BY ({BATCH}) LOCATION '{self.log_path}'")
-        self._publish(self._batch_folders())
-        self._create_view()
-        return self
-
-    def _create_view(self) -> None:
-        key = ", ".join(f"`{k}`" for k in self.key)
-        row = ", ".join(f"`{c}`" for c in self.values)
-        order = ", ".join(f"`{v}`" for v in self.version)
-        outputs = ", ".join(
-            f"{self.view_columns[c]} AS `{c}`" if c in self.view_columns else f"r.`{c}`"
-            for c in self.values)
+                       f"USING parquet PARTITIONED BY ({BATCH}) LOCATION '{self.log.path}'")
+        self._register(self.log.folders)
+        key, row, order = (", ".join(f"`{c}`" for c in cs) for cs in (self.key, self.values, self.version))
+        outputs = ", ".join(f"{self.view_columns.get(c, f'r.`{c}`')} AS `{c}`" for c in self.values)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} AS "
-            f"SELECT {key}, {outputs} FROM ("
-            f"SELECT {key}, max_by(struct({row}), struct({order})) AS r "
-            f"FROM {self.log_table} GROUP BY {key})")
+            f"CREATE OR REPLACE VIEW {self.name} AS SELECT {key}, {outputs} FROM ("
+            f"SELECT {key}, max_by(struct({row}), struct({order})) AS r FROM {self.log_table} GROUP BY {key})")
+        return self
 
-    def _publish(self, folders: dict[int, str]) -> None:
-        """Register batches that the catalog does not have yet, in one statement."""
+    def _register(self, folders: dict[int, str]) -> None:
         if folders:
-            parts = " ".join(f"PARTITION ({BATCH}={batch}) LOCATION '{folder}'"
-                             for batch, folder in folders.items())
+            parts = " ".join(f"PARTITION ({BATCH}={b}) LOCATION '{f}'" for b, f in folders.items())
             self.spark.sql(f"ALTER TABLE {self.log_table} ADD IF NOT EXISTS {parts}")
 
-    def _point(self, batch_id: int, folder: str) -> None:
-        """Show a batch from this folder from now on."""
-        self._publish({batch_id: folder})
-        self.spark.sql(f"ALTER TABLE {self.log_table} PARTITION ({BATCH}={batch_id}) "
-                       f"SET LOCATION '{folder}'")
+    # ---- writes -------------------------------------------------------------
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the new rows of the keys a batch changed, then show them all at once."""
+        if self.log.append(rows, batch_id):
+            self._register({batch_id: self.log.folders[batch_id]})
+            if len(self._unfolded()) >= self.fold_every:
+                self.fold()
 
-    def published_batches(self) -> list[int]:
-        """Batch ids registered in the catalog, ascending."""
-        return sorted(int(r[0].split("=", 1)[1]) for r in
-                      self.spark.sql(f"SHOW PARTITIONS {self.log_table}").collect())
+    def _unfolded(self) -> list[int]:
+        single = [b for b, f in self.log.folders.items() if f"/batches-{b}-{b}-" in f]
+        return sorted(self.log.folders if self.fold_all and single else single)
 
-    def compact(self) -> int | None:
-        """Fold all published batches into one snapshot batch.
+    def fold(self) -> None:
+        """Fold batches into the newest of them, keeping the newest row per key.
 
-        The newest row of every key is written once as a snapshot of the
-        newest batch N, batch N is pointed at it, and older batches leave
-        the catalog; their files stay for the retention policy. Readers see
-        the same rows before, during and after. Returns N, or None when there
-        is nothing to fold.
+        Readers see the same rows before, during and after. Old files stay where they are.
         """
-        batches = self.published_batches()
+        batches = self._unfolded()
         if len(batches) < 2:
-            return None
-        last = batches[-1]
+            return
         versions = [v for v in self.version if v != BATCH]
-        newest = F.max_by(F.struct(*self.values, *versions), F.struct(*self.version)).alias("r")
-        rows = self._stored_rows().groupBy(*self.key).agg(newest).select(*self.key, "r.*")
-        folder = self._new_attempt("snapshot", last)
-        self._write(rows, last, folder)
-        self._point(last, folder)
+        first = int(FOLDER.search(self.log.folders[batches[0]])[1])
+        folder = self.log.write(self._newest(self.log.rows(batches), versions), first, batches[-1])
+        self.spark.sql(f"ALTER TABLE {self.log_table} PARTITION ({BATCH}={batches[-1]}) "
+                       f"SET LOCATION '{folder}'")
         older = ", ".join(f"PARTITION ({BATCH}={b})" for b in batches[:-1])
         self.spark.sql(f"ALTER TABLE {self.log_table} DROP IF EXISTS {older}")
-        return last
-
-    # ---- writes -------------------------------------------------------------
-    def _write(self, rows: DataFrame, batch_id: int, folder: str) -> None:
-        """Store rows with the table's declared types and their batch id."""
-        columns = [F.col(f.name).cast(f.dataType).alias(f.name)
-                   for f in self._stored_schema.fields if f.name != BATCH]
-        rows.select(*columns, F.lit(batch_id).cast("bigint").alias(BATCH)).write.parquet(folder)
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the new rows of the keys a batch changed, then publish the batch.
-
-        Idempotent: writing the same batch again leaves the table unchanged,
-        also when a snapshot already holds it.
-        """
-        folders = self._batch_folders()
-        if any("/snapshot-" in f and batch_id <= batch for batch, f in folders.items()):
-            return
-        folder = self._new_attempt("batch", batch_id)
-        self._write(rows, batch_id, folder)
-        self._point(batch_id, folder)
-        if len(folders) >= self.compact_every:
-            self.compact()
-
-    def replace(self, rows: DataFrame) -> "ChangeLogTable":
-        """Replace the whole contents: the rows become batch 0 of a new generation.
-
-        They are written first; readers keep the old rows until all are stored.
-        """
-        return self._next_generation(rows)
-
-    def reset(self) -> "ChangeLogTable":
-        """Leave the stored rows and the stream checkpoint behind together, and
-        recreate the table empty in a new generation."""
-        return self._next_generation(None)
+        for batch in batches:
+            del self.log.folders[batch]
+        self.log.folders[batches[-1]] = folder
 
-    def _next_generation(self, rows: DataFrame | None) -> "ChangeLogTable":
-        """Prepare a generation folder, mark it as started, then point the view at it.
+    def replace(self, rows: DataFrame | None) -> "ChangeLogTable":
+        """Replace the whole contents, stream checkpoint included, by rows (or nothing).
 
-        Running readers of the old log finish: its catalog entry stays.
+        Readers keep the old rows until all new ones are stored.
         """
         fs, path = _fs(self.spark, f"{self.location}/gen-*")
         used = [int(s.getPath().getName().removeprefix("gen-")) for s in fs.globStatus(path) or []]
-        following = max(used, default=-1) + 1
-        home = f"{self.location}/gen-{following}"
-        if rows is not None:
-            self._write(rows, 0, f"{home}/log/batch-0-1")
-        fs, marker = _fs(self.spark, f"{home}/_started")
-        fs.create(marker).close()
-        self._generation = following
+        before = self.home
+        self._open(max(used, default=-1) + 1)
+        try:
+            if rows is not None:
+                self.log.append(rows, 0)
+            fs, marker = _fs(self.spark, f"{self.home}/_started")
+            fs.create(marker).close()
+        except Exception:
+            self._open(int(before.rsplit("-", 1)[1]))
+            raise
         return self.create()
 
+    def reset(self) -> "ChangeLogTable":
+        """Leave rows and stream checkpoint behind together and start anew, empty."""
+        return self.replace(None)
+
     # ---- reads --------------------------------------------------------------
     def current(self) -> DataFrame:
         """The table by its catalog name: the newest row per key, as readers see it."""
         return self.spark.table(self.name)
 
-    def _stored_rows(self) -> DataFrame:
-        """All rows of the batches complete at this moment; later writes don't show."""
-        folders = list(self._batch_folders().values())
-        if not folders:
-            return self.spark.createDataFrame([], self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+    def _newest(self, rows: DataFrame, versions: list[str]) -> DataFrame:
+        row = F.max_by(F.struct(*self.values, *versions), F.struct(*self.version)).alias("r")
+        return rows.groupBy(*self.key).agg(row).select(*self.key, "r.*")
 
-    def latest(self) -> DataFrame:
-        """The newest row per key as stored at this moment, text whole."""
-        row = F.max_by(F.struct(*self.values), F.struct(*self.version)).alias("r")
-        return self._stored_rows().groupBy(*self.key).agg(row).select(*self.key, "r.*")
+    def latest(self, only: DataFrame | None = None) -> DataFrame:
+        """The newest row per key as stored at this moment, text whole.
+
+        ``only`` has some of the key columns and restricts the keys to its rows.
+        """
+        rows = self.log.rows()
+        return self._newest(rows if only is None else rows.join(only, only.columns, "left_semi"), [])

@@ -30,7 +30,7 @@ def sale_detail_table(spark: SparkSession, location: str,
     """The sale detail table: one row per record order ``seq``; among writes of
     the same seq the one from the greatest (partition, offset) wins."""
     return ChangeLogTable(spark, name, location, SALE_DETAIL_TABLE_SCHEMA, ["seq"],
-                          version=["partition", "offset"])
+                          version=["partition", "offset"], fold_all=False)
 
 
 def user_sales_from_store(spark: SparkSession, location: str, users: DataFrame) -> ChangeLogTable:

@@ -79,6 +79,9 @@ CASES = [
     (stream_jobs.spend_per_hour_by_city, stream_jobs.SPEND_PER_HOUR_BY_CITY_SQL),
     (stream_jobs.append_sale_details, stream_jobs.APPENDED_SALE_DETAILS_SQL),
     (stream_jobs.dashboard_from_stream, stream_jobs.STREAM_DASHBOARD_SQL),
+    (stream_jobs.trending_products, stream_jobs.TRENDING_PRODUCTS_SQL),
+    (stream_jobs.stream_micro_batches, stream_jobs.INGESTED_USER_SALES_SQL),
+    (stream_jobs.stream_checkpoint_resume, stream_jobs.INGESTED_USER_SALES_SQL),
 ]
 
 

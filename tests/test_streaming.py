@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 import tempfile
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cartledger.operators import reports
+from cartledger.plans import store_jobs, stream_jobs
 from cartledger.session import shared_root
 from cartledger.sources.topic import land_messages, stream_messages
 from cartledger.store.tables import user_sales_table
-from cartledger.streaming import ingest, live
+from cartledger.streaming import copies, ingest, live, start_stream
+from cartledger.schema import MESSAGE_SCHEMA
 from tests.fixtures import GOLDEN_LINES, GOLDEN_RUNNING, GOLDEN_USERS, golden_messages
 
 
@@ -20,6 +26,10 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def run_to_end(spark, writer):
+    start_stream(writer.trigger(availableNow=True), spark).awaitTermination()
+
+
 def land_in_parts(spark, topic, parts):
     """Land the golden feed as one segment file per part, keeping the line numbers."""
     first = 1
@@ -81,13 +91,11 @@ def test_running_totals_emit_one_row_per_message(spark):
     folder = tempfile.mkdtemp(prefix="running-", dir=shared_root(spark))
     land_in_parts(spark, f"{folder}/topic", [GOLDEN_LINES[:3], GOLDEN_LINES[3:]])
     source = stream_messages(spark, f"{folder}/topic", max_files_per_batch=1)
-    q = (live.running_totals_per_message(source).writeStream.format("parquet")
-         .option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/cp")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = sorted((r.seq, r.user_id, r.money_spend, r.no_of_purchase)
-                 for r in spark.read.parquet(f"{folder}/out").collect())
+    run_to_end(spark, live.running_totals(source, folder))
+    log = live.running_log(spark, folder)
+    got = sorted((r.seq, r.user_id, r.money_spend, r.no_of_purchase) for r in log.rows().collect())
     assert got == GOLDEN_RUNNING
+    assert log.last_batch == 1
 
 
 def test_replayed_batch_changes_nothing(spark):
@@ -131,9 +139,9 @@ def test_compaction_keeps_the_rows_and_survives_a_restart(spark):
     table = user_sales_table(spark, f"{folder}/users", name="compacted_users")
     ingest.start_ingest(stream_messages(spark, topic, max_files_per_batch=1), table,
                         bounded=True).await_termination()
-    assert len(table.published_batches()) == 3
-    assert table.compact() == 2
-    assert table.published_batches() == [2]
+    assert sorted(table.log.folders) == [0, 1, 2]
+    table.fold()
+    assert sorted(table.log.folders) == [2]
     assert rows(table.latest()) == GOLDEN_USERS
     # More input after the compaction, picked up by a restarted ingest.
     land_messages(golden_messages(spark, ["105,P7,F,18-25,1,A,0,0,1,,,10"],
@@ -142,7 +150,8 @@ def test_compaction_keeps_the_rows_and_survives_a_restart(spark):
     ingest.start_ingest(stream_messages(spark, topic, max_files_per_batch=1), table,
                         bounded=True).await_termination()
     assert rows(table.latest()) == GOLDEN_USERS + [(105, "F", "18-25", 1, "A", "0", 0, 10.0, 1)]
-    assert table.published_batches() == [2, 3]
+    assert sorted(table.log.folders) == [2, 3]
+    assert rows(table.current()) == rows(table.latest())
 
 
 def test_published_offsets_stay_unique_across_appends(spark):
@@ -190,7 +199,7 @@ def test_detail_table_keeps_the_greatest_write_through_compaction(spark):
     table.write_batch(newer, 0)
     table.write_batch(older, 1)
     assert [r.purchase for r in table.current().collect()] == [100.0]
-    table.compact()
+    table.fold()
     assert [r.purchase for r in table.current().collect()] == [100.0]
 
 
@@ -220,7 +229,7 @@ def test_failed_writes_leave_the_table_as_it_was(spark):
     good = spark.createDataFrame([user(1, 5.0), user(2, 6.0)], table.schema)
     table.write_batch(good, 0)
     failing = good.withColumn("money_spend", F.raise_error(F.lit("lost")).cast("double"))
-    for write in (lambda: table.write_batch(failing, 0), lambda: table.replace(failing)):
+    for write in (lambda: table.write_batch(failing, 1), lambda: table.replace(failing)):
         with pytest.raises(Exception, match="lost"):
             write()
         assert rows(table.current()) == rows(table.latest()) == rows(good)
@@ -231,11 +240,156 @@ def test_failed_writes_leave_the_table_as_it_was(spark):
 def test_the_log_is_folded_as_it_grows(spark):
     folder = tempfile.mkdtemp(prefix="folds-", dir=shared_root(spark))
     table = user_sales_table(spark, f"{folder}/users", name="folded_users").create()
-    table.compact_every = 3
+    table.fold_every = 3
     for batch in range(6):
         table.write_batch(spark.createDataFrame([user(batch % 2, float(batch))], table.schema),
                           batch)
     # Replaying a folded batch changes nothing.
     table.write_batch(spark.createDataFrame([user(1, 3.0)], table.schema), 3)
-    assert len(table.published_batches()) <= 3
+    assert len(table.log.folders) <= 3
     assert rows(table.current()) == rows(table.latest()) == [user(0, 4.0), user(1, 5.0)]
+
+
+def test_a_table_is_listed_only_when_opened(spark, monkeypatch):
+    from cartledger.store import changelog
+    folder = tempfile.mkdtemp(prefix="listed-", dir=shared_root(spark))
+    table = user_sales_table(spark, f"{folder}/users", name="listed_users").create()
+    listed = []
+    monkeypatch.setattr(changelog, "folders_with", lambda *args: listed.append(args) or [])
+    for batch in range(5):
+        table.write_batch(spark.createDataFrame([user(batch, 1.0)], table.schema), batch)
+    assert listed == [] and table.current().count() == 5
+
+
+def test_old_folds_of_the_detail_table_are_not_written_again(spark):
+    from cartledger.store.tables import sale_detail_table
+    folder = tempfile.mkdtemp(prefix="detail-folds-", dir=shared_root(spark))
+    table = sale_detail_table(spark, f"{folder}/details", name="folded_details").create()
+    table.fold_every = 2
+    columns = [f.name for f in table.schema.fields] + ["partition", "offset"]
+    for batch in range(5):
+        line = (batch % 4, 101, "P001", "F", "0-17", 10, "A", "2", 0, 3, 0, 0, float(batch), 0, batch)
+        table.write_batch(spark.createDataFrame([line], columns), batch)
+    assert sorted(table.log.folders) == [1, 3, 4]
+    again = sale_detail_table(spark, f"{folder}/details", name="folded_details").create()
+    assert sorted(again.log.folders) == [1, 3, 4]
+    for found in (table.current(), again.latest()):
+        assert sorted((r.seq, r.purchase) for r in found.collect()) == [(0, 4.0), (1, 1.0), (2, 2.0), (3, 3.0)]
+
+
+@given(st.sets(st.integers(0, copies.BLOCK_OFFSETS - 1), max_size=40))
+def test_seen_ranges_come_back(places):
+    seen = np.zeros(copies.BLOCK_OFFSETS, dtype=bool)
+    seen[list(places)] = True
+    assert np.array_equal(copies.seen_places(copies.seen_ranges(seen)), seen)
+
+
+def test_seen_messages_take_little_state(spark):
+    folder = tempfile.mkdtemp(prefix="ranges-", dir=shared_root(spark))
+    feed = golden_messages(spark, GOLDEN_LINES * 1500)
+    land_messages(feed.coalesce(1), f"{folder}/topic")
+    land_messages(feed.where("offset % 3 = 0").coalesce(1), f"{folder}/topic")
+    source = stream_messages(spark, f"{folder}/topic", max_files_per_batch=1)
+    found = []
+    query = start_stream(copies.once(source).writeStream.option("checkpointLocation", f"{folder}/cp")
+                         .foreachBatch(lambda batch, _: found.extend(batch.collect()))
+                         .trigger(availableNow=True), spark)
+    query.awaitTermination()
+    assert sorted(found) == sorted(feed.collect())
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+
+
+def sale_message(offset, user_id, purchase, hour=10, product="P1", city="A", age="26-35"):
+    line = f"{user_id},{product},F,{age},1,{city},1,0,1,,,{purchase}"
+    return (str(offset), line, "purchases", offset % 2, offset, dt.datetime(2026, 11, 27, hour, offset % 60))
+
+
+def land_batches(spark, topic, batches):
+    for batch in batches:
+        land_messages(spark.createDataFrame(batch, MESSAGE_SCHEMA).coalesce(1), topic)
+
+
+def test_running_totals_of_a_heavy_buyer_go_on_over_batches(spark):
+    folder = tempfile.mkdtemp(prefix="heavy-", dir=shared_root(spark))
+    random.seed(2)
+    messages = [sale_message(i, 900017 if i % 3 else i % 7, random.choice(["5", "NaN", "-1.5"] if i > 150 else ["2"]))
+                for i in range(200)]
+    cuts = [messages[:90], messages[90:91], messages[91:]]
+    land_batches(spark, f"{folder}/topic", cuts)
+    source = stream_messages(spark, f"{folder}/topic", max_files_per_batch=1)
+    run_to_end(spark, live.running_totals(source, folder))
+    totals, want = {}, []
+    for key, line, _, partition, offset, _ in messages:
+        buyer = int(line.split(",")[0])
+        spent, bought = totals.get(buyer, (0.0, 0))
+        totals[buyer] = (spent + float(line.rsplit(",", 1)[1]), bought + 1)
+        want.append((partition, offset, int(key), buyer, *totals[buyer]))
+    log = live.running_log(spark, folder)
+    assert sorted(log.folders) == [0, 1, 2]
+    assert sorted(map(repr, (tuple(r)[:-1] for r in log.rows().collect()))) == sorted(map(repr, want))
+
+
+def test_a_running_total_batch_that_is_replayed_changes_nothing(spark):
+    folder = tempfile.mkdtemp(prefix="replayed-", dir=shared_root(spark))
+    land_batches(spark, f"{folder}/topic", [[sale_message(i, i % 3, "2") for i in range(9)]])
+    source = stream_messages(spark, f"{folder}/topic")
+    for attempt in ("first", "second"):
+        # A lost checkpoint makes the stream deliver its first batch again.
+        writer = live.running_totals(source, folder).option("checkpointLocation", f"{folder}/{attempt}")
+        run_to_end(spark, writer)
+    found = live.running_log(spark, folder).rows().collect()
+    assert sorted((r.user_id, r.no_of_purchase) for r in found) == [(u, n) for u in range(3) for n in (1, 2, 3)]
+    assert sorted(map(tuple, spark.table("user_running_totals").collect())) == [(u, 6.0, 3) for u in range(3)]
+
+
+def test_dashboard_follows_every_batch(spark):
+    folder = tempfile.mkdtemp(prefix="panels-", dir=shared_root(spark))
+    batches = [
+        [sale_message(0, 1, "10"), sale_message(1, 2, "5", city="B"), sale_message(2, 3, "inf", city="C")],
+        [sale_message(3, 1, "1", city="B"), sale_message(4, 3, "2", city="A")],  # both move; A's sum was 10
+        [sale_message(5, 3, "-inf", city="A"), sale_message(6, 2, "7", age="55+", city="B")],
+    ]
+    table = user_sales_table(spark, f"{folder}/users", name="panel_users")
+    for batch in batches:
+        land_batches(spark, f"{folder}/topic", [batch])
+        run_to_end(spark, live.dashboard(stream_messages(spark, f"{folder}/topic"), table, folder))
+        recount = reports.dashboard(spark.table("panel_users"))
+        assert sorted(map(repr, map(tuple, live.panels(spark, folder).collect()))) == \
+            sorted(map(repr, map(tuple, recount.collect())))
+
+
+def test_late_messages_rank_their_hour_and_the_next_again(spark):
+    folder = tempfile.mkdtemp(prefix="trends-", dir=shared_root(spark))
+
+    def ranked():
+        run_to_end(spark, live.trending_products(stream_messages(spark, f"{folder}/topic"), folder))
+        return {(r.window_start.hour, r.rank): (r.product_id, r.purchases, r.previous_purchases) for r in
+                live.trends_table(spark, folder).latest().select("window_start", F.inline("products")).collect()}
+
+    land_batches(spark, f"{folder}/topic", [[sale_message(i, i, "1", 11, f"P{i % 2}") for i in range(5)]])
+    assert ranked() == {(11, 1): ("P0", 3, 0), (11, 2): ("P1", 2, 0)}
+    land_batches(spark, f"{folder}/topic", [[sale_message(10 + i, i, "1", 10, "P0") for i in range(3)]])
+    assert ranked() == {(10, 1): ("P0", 3, 0), (11, 1): ("P1", 2, 0)}
+    land_batches(spark, f"{folder}/topic", [[sale_message(20 + i, i, "1", 10, "P1") for i in range(2)]])
+    assert ranked() == {(10, 1): ("P0", 3, 0), (10, 2): ("P1", 2, 0)}
+
+
+def test_queries_leave_a_live_table_alone(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="live-table-", dir=shared_root(spark))
+    table = user_sales_table(spark, f"{folder}/users").create()
+    table.write_batch(spark.createDataFrame([user(1, 5.0), user(2, 6.0)], table.schema), 0)
+    landed = store_jobs.sql_over_user_sales(spark, sf001, "SELECT count(*) AS n FROM user_sales")
+    live_rows = store_jobs.sql_over_user_sales(spark, sf001, "SELECT sum(money_spend) AS s FROM user_sales",
+                                               table="user_sales")
+    assert landed.first().n > 2 and live_rows.first().s == 11.0
+    found = stream_jobs.live_demographic_reports(spark, sf001, table="user_sales")
+    assert {(r.report, r.users) for r in found.collect()} == {(name, 2) for name in reports.DEMOGRAPHIC_REPORTS}
+    assert store_jobs.demographic_reports(spark, sf001, table="user_sales").count() == 6
+    assert rows(spark.table("user_sales")) == [user(1, 5.0), user(2, 6.0)]
+
+
+@pytest.mark.parametrize("interval", ["0 seconds", "1 second"])
+def test_the_interval_changes_no_total(spark, sf001, interval):
+    found = stream_jobs.stream_micro_batches(spark, sf001, interval)
+    assert found.agg(F.sum("no_of_purchase"), F.count("*")).first() == \
+        stream_jobs.ingest_purchase_stream(spark, sf001).agg(F.sum("no_of_purchase"), F.count("*")).first()
