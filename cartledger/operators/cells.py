@@ -41,3 +41,21 @@ def cells_to_rows(cells: DataFrame) -> DataFrame:
     return newest.select(codec.decode_int("row_key").alias("user_id"),
                          *[_DECODE[kind](F.col(qualifier)).alias(column)
                            for column, qualifier, kind in CELL_COLUMNS])
+
+
+def cell_corrections(users: DataFrame, cells: DataFrame) -> DataFrame:
+    """What to write to the store so that it holds exactly the cells of ``users``.
+
+    Compares the newest version of each stored cell, byte by byte, with the wanted one.
+    Returns a ``put`` with its value or a ``delete`` for each cell that is not right; cells
+    that belong to no column of the table are left alone.
+    """
+    key = ["row_key", "qualifier"]
+    stored = (cells.where((F.col("family") == CELL_FAMILY) & F.col("qualifier").isin([q for _, q, _ in CELL_COLUMNS]))
+              .groupBy(*key).agg(F.max_by("value", "version").alias("stored"), F.lit(True).alias("there")))
+    wanted = rows_to_cells(users).select(*key, F.col("value").alias("wanted"))
+    both = stored.join(wanted, key, "full_outer")
+    action = (F.when(F.col("wanted").isNull(), "delete")
+              .when(F.col("there").isNull() | ~F.col("wanted").eqNullSafe(F.col("stored")), "put"))
+    return both.withColumn("action", action).where("action IS NOT NULL").select(
+        "row_key", F.lit(CELL_FAMILY).alias("family"), "qualifier", "action", F.col("wanted").alias("value"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -61,3 +62,41 @@ def purchase_amount_model(sales: DataFrame, is_test) -> DataFrame:
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("rmse"),
         F.sqrt(F.avg((mean - F.col("label")) ** 2)).alias("baseline_rmse"))
+
+
+def spend_drivers(users: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """What each profile attribute does to a user's spend when the others are held equal.
+
+    A user's spend is explained by a base and one effect per attribute value, fitted by
+    least squares with ``penalty`` times the sum of squared effects. ``average_spend`` is the
+    plain mean of the users with the value; ``adjusted_spend`` is what all users would spend
+    on average if each had it and kept their other attributes.
+
+    Users are added up by profile, then by pairs of values, so that only a table with a row
+    per pair of values, however many users there are, is solved on the driver.
+    """
+    usable = users.where(F.abs("money_spend") < float("inf"))
+    profiles = usable.groupBy(*PROFILE).agg(F.count(F.lit(1)).alias("users"), F.sum("money_spend").alias("spend"))
+    values = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value")) for c in PROFILE])
+    one = profiles.select("users", "spend", values.alias("values"), F.explode(values).alias("one"))
+    singles = one.groupBy("one").agg(F.sum("users").alias("users"), F.sum("spend").alias("spend")).orderBy("one").collect()
+    schema = "attribute string, value string, users bigint, average_spend double, adjusted_spend double"
+    if not singles:
+        return users.sparkSession.createDataFrame([], schema)
+    place = {row["one"]: i for i, row in enumerate(singles)}
+    together = np.zeros((len(place), len(place)))
+    pairs = one.select("users", "one", F.explode("values").alias("other")).groupBy("one", "other")
+    for one_value, other, count in pairs.agg(F.sum("users")).collect():
+        together[place[one_value], place[other]] = count
+    counts = np.array([row["users"] for row in singles], dtype=float)
+    spends = np.array([row["spend"] for row in singles])
+    total = counts.sum() / len(PROFILE)
+    mean = spends.sum() / len(PROFILE) / total
+    # Taking means out of both sides removes the base, which has no penalty.
+    shares = counts / total
+    effects = np.linalg.solve(together - total * np.outer(shares, shares) + penalty * np.eye(len(place)),
+                              spends - counts * mean)
+    own_mean = {c: sum(shares[i] * effects[i] for v, i in place.items() if v["attribute"] == c) for c in PROFILE}
+    return users.sparkSession.createDataFrame(
+        [(v["attribute"], v["value"], int(counts[i]), float(spends[i] / counts[i]),
+          float(mean + effects[i] - own_mean[v["attribute"]])) for v, i in place.items()], schema)

@@ -11,7 +11,9 @@ carried table has at most one row per chunk and is safe to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.session import materialize
@@ -119,3 +121,35 @@ def previous_in_group(df: DataFrame, key_cols: list[str], order_cols: list[str],
     return (joined.withColumn(name, F.when(F.col("_first"), F.col("_handed"))
                               .otherwise(F.col(name)))
             .drop(CHUNK, "_first", "_handed"))
+
+
+def number_runs(df: DataFrame, key_cols: list[str], order_cols: list[str], value: Column,
+                starts: Callable[[Column, Column], Column], name: str,
+                partitions: int | None = None) -> DataFrame:
+    """Number each key's runs of rows in order, from 1.
+
+    ``starts`` takes the values of a row and of the row before it and tells whether a new
+    run starts there. Runs are numbered inside each chunk first; one row per key and chunk,
+    with its first and last value, then tells how the runs go on over chunk boundaries.
+    """
+    chunked = chunk_by_range(df.withColumn("_value", value), key_cols, order_cols, partitions)
+    local = Window.partitionBy(*key_cols, CHUNK).orderBy(*order_cols)
+    new = F.coalesce(starts(F.lag("_value").over(local), F.col("_value")).cast("int"), F.lit(0))
+    placed = chunked.withColumn("_new", F.when(F.row_number().over(local) == 1, 0).otherwise(new))
+    placed = placed.withColumn(name, F.sum("_new").over(local.rowsBetween(Window.unboundedPreceding, 0)))
+
+    order = F.struct(*order_cols)
+    ends = placed.groupBy(*key_cols, CHUNK).agg(
+        F.min_by(F.struct("_value"), order).alias("_first"), F.max_by(F.struct("_value"), order).alias("_last"),
+        F.sum("_new").alias("_news"))
+    chunks = Window.partitionBy(*key_cols).orderBy(CHUNK)
+    # The first row of a chunk starts a run unless it goes on with the last one of the chunk before.
+    begins = F.when(F.lag("_last").over(chunks).isNull(), 1).otherwise(F.coalesce(
+        starts(F.lag("_last").over(chunks)["_value"], F.col("_first")["_value"]).cast("int"), F.lit(0)))
+    carried = ends.select(*key_cols, CHUNK, "_news", begins.alias("_begins"),
+                          (F.row_number().over(chunks) > 1).alias("_continued")).select(
+        *key_cols, CHUNK, "_continued",
+        (F.sum(F.col("_begins") + F.col("_news")).over(chunks.rowsBetween(Window.unboundedPreceding, 0))
+         - F.col("_news")).alias("_before")).where("_continued").drop("_continued")
+    return _with_carry(placed, carried, [*key_cols, CHUNK]).withColumn(
+        name, (F.col(name) + F.coalesce("_before", F.lit(1))).cast("bigint")).drop("_value", "_new", "_before", CHUNK)

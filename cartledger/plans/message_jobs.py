@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartledger.operators import messages as checks
 from cartledger.operators import parse, reports, users
@@ -46,6 +47,28 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.late_messages(messages(spark, data_dir, ["key", "timestamp"]))
 
 
+def shopping_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Each user's shopping sessions by message time, ended by a pause of at least ``gap``."""
+    parsed = parse.parse_messages(messages(spark, data_dir, ["key", "value", "timestamp"]), keep=["timestamp"])
+    return users.shopping_sessions(parsed.where("user_id <> 0"), gap)
+
+
+def purchase_limit_breaches(spark: SparkSession, data_dir: str, limit: int = 2) -> DataFrame:
+    """Buyers of more than ``limit`` pieces of one product within 24 hours.
+
+    Returns don't count, and a line that was sent again is the purchase it was first.
+    """
+    sent = messages(spark, data_dir, ["key", "value", "timestamp"]).groupBy("key", "value").agg(
+        F.min("timestamp").alias("timestamp"))
+    bought = parse.parse_messages(sent, keep=["timestamp"]).where("user_id <> 0 AND NOT purchase < 0")
+    return users.purchase_limit_breaches(bought, limit)
+
+
+def uniform_user_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user totals with one spelling for each profile value."""
+    return users.uniform_user_totals(messages(spark, data_dir, ["key", "value"]))
+
+
 def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line numbers sent more than once, with how many messages and distinct values carry them."""
     return checks.resent_lines(messages(spark, data_dir, ["key", "value", "timestamp"]))
@@ -127,7 +150,7 @@ WHOLE_NUMBER_KEY_SQL = ("CASE WHEN regexp_full_match(key, '[+-]?[0-9]+') "
 
 # Every parsable message (twelve fields or more) as a typed sale row, with its
 # topic coordinates and producer time.
-PARSED_MESSAGES_SQL = f"""(SELECT "partition", "offset", "timestamp", key,
+PARSED_MESSAGES_SQL = f"""(SELECT "partition", "offset", "timestamp", key, value,
   {WHOLE_NUMBER_KEY_SQL} AS seq,
   {int_or_zero_sql('f[1]')} AS user_id, f[2] AS product_id, f[3] AS gender, f[4] AS age,
   {int_or_zero_sql('f[5]')} AS occupation, f[6] AS city_category,
@@ -237,3 +260,38 @@ UNION ALL SELECT 'extra_fields', (SELECT count(*) FROM bad WHERE x)"""
 
 DEDUPE_LANDED_MESSAGES_SQL = f"""SELECT key, value, topic, "partition", "offset", "timestamp"
 FROM {UNIQUE_MESSAGES_SQL} m"""
+
+SHOPPING_SESSIONS_SQL = f"""WITH p AS (SELECT * FROM {PARSED_MESSAGES_SQL} m WHERE user_id <> 0),
+n AS (SELECT *, CASE WHEN "timestamp" < lag("timestamp") OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+  FROM p WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp")),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY "timestamp"
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM n)
+SELECT user_id, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS purchases,
+  count(DISTINCT product_id) AS products, sum(purchase) AS money_spend FROM s GROUP BY user_id, session"""
+
+PURCHASE_LIMIT_BREACHES_SQL = f"""WITH b AS (SELECT user_id, product_id, min("timestamp") AS t
+  FROM {PARSED_MESSAGES_SQL} m WHERE user_id <> 0 AND NOT purchase < 0 GROUP BY key, value, user_id, product_id),
+n AS (SELECT user_id, product_id, t, count(*) OVER (PARTITION BY user_id, product_id ORDER BY t
+  RANGE BETWEEN CURRENT ROW AND INTERVAL '23:59:59.999999' FOLLOWING) AS n FROM b)
+SELECT user_id, product_id, max(n) AS purchases, arg_max(t, struct_pack(n := n, e := -epoch_us(t))) AS window_start
+FROM n GROUP BY user_id, product_id HAVING max(n) > 2"""
+
+_TIDY = "upper(translate(trim(f[{}], ' \t'), '\u2010\u2011\u2012\u2013\u2014\u2015', '------'))"
+
+UNIFORM_USER_SALES_SQL = f"""WITH s AS (SELECT *, {SPLIT_VALUE_SQL} AS f FROM {UNIQUE_MESSAGES_SQL} m),
+t AS (SELECT *, CASE {_TIDY.format(3)} WHEN 'FEMALE' THEN 'F' WHEN 'MALE' THEN 'M' ELSE {_TIDY.format(3)} END AS g,
+  {_TIDY.format(4)} AS a, {_TIDY.format(6)} AS c, {_TIDY.format(7)} AS y,
+  CASE WHEN {valid_int_sql('f[5]')} THEN TRY_CAST(f[5] AS INTEGER) END AS o,
+  CASE WHEN {valid_int_sql('f[8]')} THEN TRY_CAST(f[8] AS INTEGER) END AS ms
+  FROM s WHERE value IS NOT NULL AND len(f) >= 12),
+p AS (SELECT CASE WHEN {valid_int_sql('f[1]')} THEN TRY_CAST(f[1] AS INTEGER) END AS user_id,
+  TRY_CAST(key AS BIGINT) AS seq, "partition", "offset",
+  struct_pack(gender := g, age := a, occupation := o, city_category := c, stay_in_current_city_years := y,
+    marital_status := ms) AS profile
+  FROM t WHERE g IN ('F', 'M') AND a IN ('0-17', '18-25', '26-35', '36-45', '46-50', '51-55', '55+')
+    AND c IN ('A', 'B', 'C') AND y IN ('0', '1', '2', '3', '4+') AND o BETWEEN 0 AND 20 AND ms IN (0, 1)),
+r AS (SELECT user_id, arg_max(profile, struct_pack(s := seq, pa := "partition", o := "offset")) AS p
+  FROM p GROUP BY user_id)
+SELECT u.user_id, p.gender, p.age, p.occupation, p.city_category, p.stay_in_current_city_years, p.marital_status,
+  u.money_spend, u.no_of_purchase
+FROM ({USER_TOTALS_FROM_MESSAGES_SQL}) u LEFT JOIN r USING (user_id) WHERE u.user_id <> 0"""

@@ -31,6 +31,22 @@ def user_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_profile_changes(sale_details(spark, data_dir, ["user_id", *PROFILE]))
 
 
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's periods of one unchanged profile, with the spend made under it."""
+    return users.user_profile_history(sale_details(spark, data_dir, ["user_id", *PROFILE, "purchase"]))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Pairs of products that at least ``min_share`` of the users bought both of."""
+    return products.products_bought_together(
+        sale_details(spark, data_dir, ["user_id", "product_id"]), min_share)
+
+
+def product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each user that others of the same group buy most."""
+    return products.product_offers(sale_details(spark, data_dir, ["user_id", "product_id", *PROFILE]))
+
+
 def nest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale as a user part and a product part."""
     return parse.nest_sales(sale_details(spark, data_dir))
@@ -138,3 +154,36 @@ FROM sale_details GROUP BY city_category"""
 
 EXACT_PRODUCT_SALES_SQL = f"""SELECT product_id, count(*) AS approx_purchases
 FROM {UNIQUE_SALES_SQL} s GROUP BY product_id"""
+
+USER_PROFILE_HISTORY_SQL = f"""WITH p AS (SELECT *, struct_pack(g := gender, a := age, o := occupation,
+    c := city_category, y := stay_in_current_city_years, m := marital_status) AS profile
+  FROM (SELECT DISTINCT * EXCLUDE batch_time FROM sale_details) s),
+n AS (SELECT *, CASE WHEN profile = lag(profile) OVER w THEN 0 ELSE 1 END AS new FROM p
+  WINDOW w AS (PARTITION BY user_id ORDER BY seq)),
+r AS (SELECT *, CAST(sum(new) OVER (PARTITION BY user_id ORDER BY seq) AS BIGINT) AS period FROM n)
+SELECT user_id, period, min(seq) AS first_seq, max(seq) AS last_seq, any_value(gender) AS gender,
+  any_value(age) AS age, any_value(occupation) AS occupation, any_value(city_category) AS city_category,
+  any_value(stay_in_current_city_years) AS stay_in_current_city_years,
+  any_value(marital_status) AS marital_status, sum(purchase) AS money_spend, count(*) AS no_of_purchase
+FROM r GROUP BY user_id, period"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH b AS (SELECT DISTINCT user_id, product_id FROM sale_details WHERE user_id <> 0),
+n AS (SELECT count(DISTINCT user_id) AS users FROM b),
+p AS (SELECT product_id, count(*) AS buyers FROM b GROUP BY product_id)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS buyers,
+  any_value(pa.buyers) AS buyers_a, any_value(pb.buyers) AS buyers_b,
+  count(*) * CAST(any_value(n.users) AS DOUBLE) / (any_value(pa.buyers) * any_value(pb.buyers)) AS lift
+FROM n, b x JOIN b y ON x.user_id = y.user_id AND x.product_id < y.product_id
+JOIN p pa ON pa.product_id = x.product_id JOIN p pb ON pb.product_id = y.product_id
+WHERE pa.buyers * 100 >= n.users AND pb.buyers * 100 >= n.users
+GROUP BY ALL HAVING count(*) * 100 >= any_value(n.users)"""
+
+PRODUCT_OFFERS_SQL = f"""WITH u AS (SELECT user_id, gender, age, city_category FROM ({LATEST_USER_PROFILE_SQL}) l
+  WHERE user_id <> 0),
+b AS (SELECT DISTINCT user_id, product_id FROM sale_details WHERE user_id <> 0),
+g AS (SELECT gender, age, city_category, product_id, count(*) AS group_buyers
+  FROM u JOIN b USING (user_id) GROUP BY ALL)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY group_buyers DESC, product_id)
+  AS INTEGER) AS rank, product_id, group_buyers
+FROM u JOIN g USING (gender, age, city_category) ANTI JOIN b USING (user_id, product_id)
+QUALIFY rank <= 10"""

@@ -11,7 +11,7 @@ from cartledger.operators.users import user_totals
 from cartledger.session import new_run_folder
 from cartledger.sources import lines, tables
 from cartledger.sources.topic import publish_messages as publish
-from cartledger.sources.topic import read_topic
+from cartledger.sources.topic import publish_in_batches, read_topic
 from cartledger.store.tables import user_sales_table
 
 # The six demographic reports, as SQL over the per-user table. The user count
@@ -104,6 +104,11 @@ def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.cells_to_rows(tables.user_sales_cells(spark, data_dir))
 
 
+def store_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells to put or delete so that the store holds exactly the per-user table."""
+    return cells.cell_corrections(tables.user_summary(spark, data_dir), tables.user_sales_cells(spark, data_dir))
+
+
 def reload_user_sales_from_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the user_sales table with rows rebuilt from the cell export."""
     table = user_sales_table(spark, new_run_folder(spark, "reload_from_cells") + "/user_sales")
@@ -123,12 +128,12 @@ def number_lines(spark: SparkSession, data_dir: str, start: int = 1) -> DataFram
 
 
 def replay_exports_to_topic(spark: SparkSession, data_dir: str, start: int = 1,
-                            max_messages_per_batch: int = 2000) -> DataFrame:
+                            max_messages_per_batch: int = 100_000) -> DataFrame:
     """Publish every export line, numbered in file order, to the purchases
-    topic in segments of at most ``max_messages_per_batch`` messages."""
+    topic, at most ``max_messages_per_batch`` messages at a time."""
     topic = new_run_folder(spark, "replay_exports") + "/purchases"
     numbered = lines.number_lines(tables.export_lines(spark, data_dir), start)
-    publish(numbered, topic, topic="purchases", segment_messages=max_messages_per_batch)
+    publish_in_batches(numbered, topic, batch_messages=max_messages_per_batch)
     return read_topic(spark, topic).select("key", "value")
 
 
@@ -157,14 +162,17 @@ def backfill_user_sales_from_exports(spark: SparkSession, data_dir: str,
     if drop_headers:
         exported = without_headers(exported)
     numbered = lines.number_lines(exported)
-    split = parse.with_fields(numbered).withColumn("reason", parse.reject_reason())
-    totals = user_totals(parse.parse_messages(numbered))
-    table.replace(totals)
-    split.where(F.col("reason").isNotNull()).select("key", "value", "reason").write.mode(
-        "errorifexists").parquet(table.quarantine_dir)
+    table.replace(user_totals(parse.parse_messages(numbered)))
+    quarantine_lines(numbered, table.quarantine_dir)
     return table.latest()
 
 
+def quarantine_lines(numbered: DataFrame, path: str) -> None:
+    """Store the numbered lines that cannot be parsed, with the reason."""
+    split = parse.with_fields(numbered).withColumn("reason", parse.reject_reason())
+    split.where(F.col("reason").isNotNull()).select("key", "value", "reason").write.parquet(path)
+
+
 def header_free_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the per-user table from the export files without their header lines."""
     return backfill_user_sales_from_exports(spark, data_dir, drop_headers=True)
@@ -222,3 +230,11 @@ BACKFILL_USER_SALES_FROM_EXPORTS_SQL = (
              f"(SELECT key, value, 'exports' AS topic, 0 AS \"partition\", "
              f"CAST(key AS BIGINT) AS \"offset\", NULL::TIMESTAMP AS \"timestamp\" "
              f"FROM ({NUMBER_LINES_SQL}) n)"))
+
+STORE_CORRECTIONS_SQL = f"""WITH wanted AS ({ROWS_TO_CELLS_SQL}),
+stored AS (SELECT row_key, qualifier, arg_max(value, version) AS stored FROM user_sales_cells
+  WHERE family = 'fields' AND qualifier IN ('Gender', 'Age', 'Occupation', 'City_Category',
+    'Stay_In_Current_City_Years', 'Marital_Status', 'Money_Spend', 'No_of_Purchase')
+  GROUP BY row_key, qualifier)
+SELECT row_key, 'fields' AS family, qualifier, CASE WHEN value IS NULL THEN 'delete' ELSE 'put' END AS action, value
+FROM wanted FULL JOIN stored USING (row_key, qualifier) WHERE value IS DISTINCT FROM stored"""

@@ -15,24 +15,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from cartledger.operators import reports
+from cartledger.operators import parse, reports
 from cartledger.plans import message_jobs as message_sql
+from cartledger.plans import store_jobs as store_sql
 from cartledger.plans import user_reports as user_sql
 from cartledger.operators.users import user_totals
 from cartledger.schema import MESSAGE_SCHEMA, SALE_DETAIL_SCHEMA
 from cartledger.session import new_run_folder, table_path
-from cartledger.sources import tables
-from cartledger.sources.topic import land_messages, stream_messages, stream_path
+from cartledger.plans.store_jobs import quarantine_lines
+from cartledger.sources import lines, tables
+from cartledger.sources.topic import (land_messages, publish_in_batches, publish_messages, stream_messages,
+                                      stream_path)
 from cartledger.store.changelog import ChangeLogTable
 from cartledger.store.tables import sale_detail_table, user_sales_from_store, user_sales_table
 from cartledger.streaming import ingest, live, start_stream
 from cartledger.streaming.copies import once
 
 
-REPORT_COLUMNS = ["report", "gender", "age", "city_category", "marital_status",
-                  "stay_in_current_city_years", "users", "money_spend"]
-
-
 def _topic(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
     """The landed purchase topic of a data folder as a stream."""
     return stream_messages(spark, table_path(data_dir, "sale_messages"), **limits)
@@ -59,8 +58,49 @@ def live_demographic_reports(spark: SparkSession, data_dir: str, table: str | No
         ingested = user_sales_table(spark, f"{folder}/user_sales")
         ingest.start_ingest(_topic(spark, data_dir), ingested, bounded=True).await_termination()
         users = reports.read_through_declared_lengths(ingested.latest())
-    reports.demographic_reports(users).write.partitionBy("report").parquet(f"{folder}/reports")
-    return spark.read.parquet(f"{folder}/reports").select(*REPORT_COLUMNS)
+    return store_reports(users, folder)
+
+
+def store_reports(users: DataFrame, folder: str) -> DataFrame:
+    """Store each of the six demographic reports in a folder of its own and read them back."""
+    found = reports.demographic_reports(users)
+    found.write.partitionBy("report").parquet(f"{folder}/reports")
+    return users.sparkSession.read.schema(found.schema).parquet(f"{folder}/reports").select(*found.columns)
+
+
+def files_to_live_reports(spark: SparkSession, data_dir: str, max_messages_per_batch: int = 100_000,
+                          sql: str | None = None) -> DataFrame:
+    """Publish the lines of text files, ingest them meanwhile, and report on the live table.
+
+    Lines are published in file order, at most ``max_messages_per_batch`` at a time. ``sql``
+    is run on ``user_sales`` and shown after that, while the ingest goes on.
+    """
+    folder = new_run_folder(spark, "files_to_reports")
+    numbered = lines.number_lines(tables.export_lines(spark, data_dir))
+    # An empty batch makes the topic, so that the stream has something to follow.
+    publish_messages(numbered.limit(0), f"{folder}/purchases")
+    table = user_sales_table(spark, f"{folder}/user_sales")
+    run = ingest.start_ingest(stream_messages(spark, f"{folder}/purchases"), table)
+    try:
+        publish_in_batches(numbered, f"{folder}/purchases", batch_messages=max_messages_per_batch)
+        if sql:
+            spark.sql(sql).show()
+    finally:
+        run.drain()
+    return store_reports(reports.read_through_declared_lengths(table.latest()), folder)
+
+
+def ingest_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the per-user table from the export files, then keep it from the topic.
+
+    The history is stored once and counts once, however often the ingest is restarted.
+    """
+    table = user_sales_table(spark, new_run_folder(spark, "ingest_with_history") + "/user_sales")
+    numbered = lines.number_lines(tables.export_lines(spark, data_dir))
+    quarantine_lines(numbered, f"{table.home}/rejected_history")
+    history = ingest.stored_history(table, user_totals(parse.parse_messages(numbered)))
+    ingest.start_ingest(_topic(spark, data_dir), table, history=history, bounded=True).await_termination()
+    return table.latest()
 
 
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,3 +355,34 @@ APPENDED_SALE_DETAILS_SQL = f"""SELECT seq, r.* FROM (SELECT seq, arg_max(struct
 # The dashboard over the per-user table that the ingest leaves behind.
 STREAM_DASHBOARD_SQL = user_sql.DASHBOARD_SQL.replace(
     "FROM user_summary)", f"FROM ({INGESTED_USER_SALES_SQL}) t)")
+
+
+
+def reports_sql(users_sql: str) -> str:
+    """The six demographic reports over a per-user query."""
+    dims = ["gender", "age", "city_category", "marital_status", "stay_in_current_city_years"]
+    bounded = f"""(SELECT * REPLACE (substring(stay_in_current_city_years, 1, 5) AS stay_in_current_city_years)
+      FROM ({users_sql}) t)"""
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS report, {', '.join(c if c in by else f'NULL AS {c}' for c in dims)}, count(*) AS users, "
+        + ("NULL" if name.startswith("users_") else user_sql.ROUNDED_SPEND_SQL)
+        + f" AS money_spend FROM {bounded} u GROUP BY {', '.join(by)}"
+        for name, by in reports.DEMOGRAPHIC_REPORTS.items())
+
+
+LIVE_REPORTS_SQL = reports_sql(INGESTED_USER_SALES_SQL)
+
+FILE_REPORTS_SQL = reports_sql(store_sql.BACKFILL_USER_SALES_FROM_EXPORTS_SQL)
+
+INGEST_WITH_HISTORY_SQL = f"""WITH h AS ({store_sql.BACKFILL_USER_SALES_FROM_EXPORTS_SQL}),
+m AS ({INGESTED_USER_SALES_SQL})
+SELECT user_id, CASE WHEN m.user_id IS NULL THEN h.gender ELSE m.gender END AS gender,
+  CASE WHEN m.user_id IS NULL THEN h.age ELSE m.age END AS age,
+  CASE WHEN m.user_id IS NULL THEN h.occupation ELSE m.occupation END AS occupation,
+  CASE WHEN m.user_id IS NULL THEN h.city_category ELSE m.city_category END AS city_category,
+  CASE WHEN m.user_id IS NULL THEN h.stay_in_current_city_years ELSE m.stay_in_current_city_years END
+    AS stay_in_current_city_years,
+  CASE WHEN m.user_id IS NULL THEN h.marital_status ELSE m.marital_status END AS marital_status,
+  coalesce(h.money_spend, 0) + coalesce(m.money_spend, 0) AS money_spend,
+  coalesce(h.no_of_purchase, 0) + coalesce(m.no_of_purchase, 0) AS no_of_purchase
+FROM h FULL JOIN m USING (user_id)"""

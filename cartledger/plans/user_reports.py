@@ -150,6 +150,11 @@ def approx_spend_quantiles_by_age(spark: SparkSession, data_dir: str) -> DataFra
                                      {"p50": 0.5, "p90": 0.9})
 
 
+def spend_drivers(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+    """What each profile attribute does to a user's spend when the other five are held equal."""
+    return learning.spend_drivers(tables.user_summary(spark, data_dir), penalty)
+
+
 def user_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending segments of users by total spend and purchase count."""
     return learning.spend_segments(user_summary(spark, data_dir))

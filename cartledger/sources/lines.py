@@ -27,7 +27,7 @@ def scan_sale_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.select(strip_carriage_return(F.col(line_col)).alias("value"))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Text files as (file_path, split_start, split_row, line) rows.
 
     Within one file split, rows come out in file order, so (file_path,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.schema import MESSAGE_SCHEMA
+from cartledger.session import materialize
 from cartledger.store.changelog import _fs, path_exists
 
 
@@ -76,6 +77,25 @@ def publish_messages(messages: DataFrame, path: str | None = None, *,
      .parquet(path))
 
 
+def publish_in_batches(numbered: DataFrame, path: str | None = None, *, brokers: str | None = None,
+                       topic: str = "purchases", batch_messages: int = 100_000) -> int:
+    """Publish keyed messages in key order, at most ``batch_messages`` at a time.
+
+    Keys are whole numbers without gaps, as :func:`cartledger.sources.lines.number_lines`
+    gives them. The messages are stored once, so that all batches see the same ones. Returns
+    the number of batches.
+    """
+    rows = materialize(numbered.withColumn("position", F.col("key").cast("bigint")), "to_publish")
+    first, last = rows.agg(F.min("position"), F.max("position")).first()
+    if first is None:
+        return 0
+    starts = range(first, last + 1, batch_messages)
+    for start in starts:
+        publish_messages(rows.where(F.col("position").between(start, start + batch_messages - 1)), path,
+                         brokers=brokers, topic=topic, segment_messages=batch_messages)
+    return len(starts)
+
+
 def land_messages(messages: DataFrame, path: str, segment_messages: int = 100_000) -> None:
     """Append landed messages, all six columns unchanged, to a file topic in
     segments of at most ``segment_messages`` messages."""

@@ -7,6 +7,8 @@ import sys
 from cartledger.__main__ import available_jobs, main
 from cartledger.operators import reports
 from cartledger.plans import message_jobs, user_reports
+from cartledger.sources.__main__ import main as publish_main
+from cartledger.sources.topic import read_topic
 from cartledger.streaming.__main__ import main as ingest_main
 
 
@@ -49,3 +51,17 @@ def test_long_texts_that_differ_late_stay_apart(spark, tmp_path):
                           "stay_in_current_city_years string, marital_status int, money_spend double, "
                           "no_of_purchase bigint").write.parquet(str(tmp_path / "user_summary.parquet"))
     assert user_reports.spend_by_age(spark, str(tmp_path)).count() == 2
+
+
+def test_text_files_are_published_in_batches(spark, tmp_path, monkeypatch):
+    for name, lines in (("b.csv", "b1\r\nb2"), ("a.csv", "a1\n\na3\n")):
+        (tmp_path / name).write_text(lines, newline="")
+    topic = str(tmp_path / "topic")
+    monkeypatch.setattr(sys, "argv", ["publish", str(tmp_path / "a.csv"), str(tmp_path / "b.csv"), "--start", "5",
+                                      "--topic-folder", topic, "--batch-messages", "2"])
+    publish_main()
+    found = read_topic(spark, topic)
+    assert sorted((r.key, r.value) for r in found.collect()) == [
+        ("5", "a1"), ("6", ""), ("7", "a3"), ("8", "b1"), ("9", "b2")]
+    assert found.select("partition", "offset").distinct().count() == 5
+    assert found.select("timestamp").distinct().count() == 3

@@ -26,6 +26,16 @@ CASES = [
     (sale_jobs.latest_user_profile, sale_jobs.LATEST_USER_PROFILE_SQL),
     (sale_jobs.running_user_totals, sale_jobs.RUNNING_USER_TOTALS_SQL),
     (sale_jobs.user_profile_changes, sale_jobs.USER_PROFILE_CHANGES_SQL),
+    (sale_jobs.user_profile_history, sale_jobs.USER_PROFILE_HISTORY_SQL),
+    (sale_jobs.products_bought_together, sale_jobs.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (sale_jobs.product_offers, sale_jobs.PRODUCT_OFFERS_SQL),
+    (message_jobs.shopping_sessions, message_jobs.SHOPPING_SESSIONS_SQL),
+    (message_jobs.purchase_limit_breaches, message_jobs.PURCHASE_LIMIT_BREACHES_SQL),
+    (message_jobs.uniform_user_sales, message_jobs.UNIFORM_USER_SALES_SQL),
+    (store_jobs.store_corrections, store_jobs.STORE_CORRECTIONS_SQL),
+    (stream_jobs.files_to_live_reports, stream_jobs.FILE_REPORTS_SQL),
+    (stream_jobs.live_demographic_reports, stream_jobs.LIVE_REPORTS_SQL),
+    (stream_jobs.ingest_with_history, stream_jobs.INGEST_WITH_HISTORY_SQL),
     (sale_jobs.nest_sales, sale_jobs.NEST_SALES_SQL),
     (sale_jobs.purchase_measures, sale_jobs.PURCHASE_MEASURES_SQL),
     (sale_jobs.product_popularity, sale_jobs.PRODUCT_POPULARITY_SQL),

@@ -393,3 +393,16 @@ def test_the_interval_changes_no_total(spark, sf001, interval):
     found = stream_jobs.stream_micro_batches(spark, sf001, interval)
     assert found.agg(F.sum("no_of_purchase"), F.count("*")).first() == \
         stream_jobs.ingest_purchase_stream(spark, sf001).agg(F.sum("no_of_purchase"), F.count("*")).first()
+
+
+def test_history_counts_once_over_restarts(spark):
+    folder = tempfile.mkdtemp(prefix="history-", dir=shared_root(spark))
+    table = user_sales_table(spark, f"{folder}/users", name="history_users")
+    past = spark.createDataFrame([(1, "M", "18-25", 2, "C", "1", 0, 100.0, 4), (2, "M", "55+", 2, "C", "1", 0, 7.0, 1)],
+                                 table.schema)
+    for offset in range(3):
+        land_batches(spark, f"{folder}/topic", [[sale_message(offset, 1, "1")]])
+        table = user_sales_table(spark, f"{folder}/users", name="history_users")
+        ingest.start_ingest(stream_messages(spark, f"{folder}/topic"), table, bounded=True,
+                            history=ingest.stored_history(table, past)).await_termination()
+    assert rows(table.latest()) == [(1, "F", "26-35", 1, "A", "1", 0, 103.0, 7), (2, "M", "55+", 2, "C", "1", 0, 7.0, 1)]
