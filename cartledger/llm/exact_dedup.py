@@ -63,18 +63,14 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Rows of frequent texts that lose are dropped before anything is shuffled.
     """
-    digest = text_digest()
-    ids = docs.select(digest.alias("digest"), F.struct("doc_id").alias("order")).withColumn(
-        "key", _key(F.col("digest")))
+    # The rows travel as one column, so that no column of theirs can clash with another.
+    marked = docs.select(F.struct("*").alias("row"), "doc_id", text_digest().alias("digest"))
+    ids = marked.select("digest", F.struct("doc_id").alias("order")).withColumn("key", _key(F.col("digest")))
     winners = F.broadcast(frequent_winners(materialize(ids, "text-digests")).drop("size"))
-    marked = docs.withColumn("_digest", digest).join(
-        winners, F.col("_digest") == F.col("digest"), "left").drop("digest")
+    marked = marked.join(winners, "digest", "left")
     # Repeated rows of a winner are equal; each task passes on one at most.
-    frequent = (marked.where(F.col("winner").isNotNull() &
-                             F.col("doc_id").eqNullSafe(F.col("winner.doc_id")))
-                .dropDuplicates(["_digest"]))
-    rest = (marked.where("winner IS NULL")
-            .withColumn("_place", F.row_number().over(
-                Window.partitionBy("_digest").orderBy(F.desc_nulls_last("doc_id"))))
-            .where("_place = 1"))
-    return frequent.unionByName(rest.drop("_place")).select(docs.columns)
+    frequent = marked.where(F.col("winner").isNotNull() & F.col("doc_id").eqNullSafe(F.col("winner.doc_id"))
+                            ).dropDuplicates(["digest"])
+    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id")))
+    rest = marked.where("winner IS NULL").withColumn("place", place).where("place = 1").drop("place")
+    return frequent.unionByName(rest).select("row.*")

@@ -9,6 +9,7 @@ which also serves hosts with few pages.
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 
@@ -33,11 +34,16 @@ NOISE_TAGS = set("nav footer aside form button select option svg menu dialog obj
 ARTICLE_TAGS = {"article", "main"}
 KEPT_TAGS = {"html", "body", *ARTICLE_TAGS}
 NOISE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "menu"}
-NOISE_NAMES = re.compile(
-    r"(?:^|\s)(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|sidebar|menu|"
-    r"nav(?:bar|igation)?|breadcrumbs?|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|"
-    r"sharing|social|comments?|disqus|replies|related|recommended|widget|copyright|pagination|pager|toolbar|"
-    r"login|signup)(?:[-_\d]|\s|$)", re.I)
+NOISE_WORDS = set("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar "
+                  "menu nav navbar navigation breadcrumb breadcrumbs footer cookie cookies consent notice popup modal "
+                  "newsletter subscribe share sharing social comment comments disqus replies related recommended widget "
+                  "copyright pagination pager toolbar login signup".split())
+# Words that may stand beside them in a name, as in cookie-bar; other words make it a subject.
+PLACE_WORDS = set("area bar block bottom box button buttons center column container content form group header inner item "
+                  "items left link links list main outer panel primary right secondary section site slot top unit wrap "
+                  "wrapper".split())
+# The id of these is a target for links and often made from their own text.
+TEXT_TAGS = set("a h1 h2 h3 h4 h5 h6 p".split())
 # A start tag closes these open elements first.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -47,12 +53,20 @@ P_ENDS = set("address article aside blockquote div dl fieldset figure footer for
 _TAG = re.compile(
     r"<!--(?:>|->|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>", re.S)
-_NAMED = re.compile(r"""\b(class|id|role|hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_PARTS = re.compile(r"[-_\d]+")
 _DIGITS = re.compile(r"\d+")
 
 
 def _attributes(text: str) -> dict[str, str]:
-    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMED.finditer(text)} if text.strip() else {}
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(text)} if text.strip() else {}
+
+
+@functools.lru_cache(maxsize=10_000)
+def names_noise(names: str) -> bool:
+    """Whether one of the names, split at hyphens, says noise and nothing but its place."""
+    parts = ([part for part in _PARTS.split(name) if part] for name in names.lower().split())
+    return any(not NOISE_WORDS.isdisjoint(p) and NOISE_WORDS.union(PLACE_WORDS).issuperset(p) for p in parts)
 
 
 def _named_noise(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
@@ -61,8 +75,8 @@ def _named_noise(tag: str, attributes: dict[str, str], in_article: bool) -> bool
     if tag in KEPT_TAGS or not attributes:
         return False
     return ("hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-            or attributes.get("role", "").lower() in NOISE_ROLES
-            or bool(NOISE_NAMES.search(f"{attributes.get('class', '')} {attributes.get('id', '')}")))
+            or attributes.get("role", "").lower() in NOISE_ROLES or names_noise(attributes.get("class", ""))
+            or tag not in TEXT_TAGS and names_noise(attributes.get("id", "")))
 
 
 def page_runs(page: str | None):

@@ -25,9 +25,9 @@ from cartledger.llm.near_dedup import BAND_ROWS, MinHasher, shingle_set
 from cartledger.session import materialize
 
 EXAMPLES = 10_000  # labelled rows that the model learns from, chosen by hash
-TERMS = 4096
 PREFIXES = (4, 5, 6)
 NEIGHBOURS = 15
+EVIDENCE = 3  # nearest examples named with a score
 BLOCK = 64
 DOUBT = 0.5  # weight of the overall rate among the votes
 LENGTH_WEIGHT = 2 * math.log(2)  # of the number of words, twice that of a term in every text
@@ -79,8 +79,8 @@ def _learn_terms(examples: DataFrame) -> list[str]:
     counts = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
         F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).where("a + b >= 3")
     apart = (a / p > 4 * b / (n - p)) | (b / (n - p) > 4 * a / p)
-    found = counts.where(apart & (ratio > 16)).orderBy(ratio.desc(), "term").limit(TERMS)
-    return [r["term"] for r in found.select("term").collect()]
+    # All terms come from at most EXAMPLES texts, so there is no need to choose among them.
+    return [r["term"] for r in counts.where(apart & (ratio > 16)).select("term").orderBy("term").collect()]
 
 
 class _TermCounter(dict):
@@ -138,23 +138,24 @@ def fit_curve(votes: np.ndarray, shares: np.ndarray) -> tuple[float, float]:
 class NearestExamples:
     """Labelled vectors in an inverted index with a highest weight per term and block."""
 
-    def __init__(self, examples: list[tuple[dict[int, int], int, int]], idf: np.ndarray,
-                 curve: tuple[float, float] = (0.0, 0.0)):
-        """``examples``: term counts, toxic and clean texts with them; ``curve``: see fit_curve."""
+    def __init__(self, examples: list[tuple], idf: np.ndarray, curve: tuple[float, float] = (0.0, 0.0)):
+        """``examples``: term counts, toxic and clean texts with them, and optionally the id
+        of such a text; ``curve``: see fit_curve."""
         self.idf, self.curve, self._seen = idf, curve, {}
         toxic = sum(e[1] for e in examples)
         self.rate = (toxic + 1) / (toxic + sum(e[2] for e in examples) + 2)
         bare = [sum(e[k] for e in examples if not e[0]) for k in (1, 2)]
         self.bare = (bare[0] + self.rate) / (sum(bare) + 1)
-        vectors = [(*self._vector(e[0]), e[1] / (e[1] + e[2]), e[0]) for e in examples if e[0]]
+        vectors = [(*self._vector(e[0]), e[1] / (e[1] + e[2]), e[0], e[3:]) for e in examples if e[0]]
         # Neighbours in the list share their heaviest terms, so blocks are alike.
         vectors.sort(key=lambda v: [int(t) for t in v[0][np.argsort(-v[1], kind="stable")]])
         self.share = np.array([v[2] for v in vectors])
         self.counts = [v[3] for v in vectors]
+        self.ids = [v[4][0] if v[4] else None for v in vectors]
         blocks = -(-len(vectors) // BLOCK)
         self.highest = np.zeros((len(idf), blocks))
         postings: dict[tuple[int, int], list] = {}
-        for i, (terms, weights, _, _) in enumerate(vectors):
+        for i, (terms, weights, *_) in enumerate(vectors):
             for t, w in zip(terms.tolist(), weights.tolist()):
                 self.highest[t, i // BLOCK] = max(self.highest[t, i // BLOCK], w)
                 postings.setdefault((t, i // BLOCK), []).append((i % BLOCK, w))
@@ -187,21 +188,25 @@ class NearestExamples:
             best, at = best[order], at[order]
         return best, at
 
-    def vote(self, counts: dict[int, int], but: int = -1) -> float:
+    def _votes(self, best: np.ndarray, at: np.ndarray) -> float:
         """Votes of the nearest examples by similarity, with some doubt about their sum."""
-        best, at = self.nearest(counts, but)
         return float((best @ self.share[at] + DOUBT * self.rate) / (best.sum() + DOUBT))
 
-    def score(self, counts: dict[int, int]) -> float:
-        """Chance that a text is toxic."""
+    def vote(self, counts: dict[int, int], but: int = -1) -> float:
+        return self._votes(*self.nearest(counts, but))
+
+    def judge(self, counts: dict[int, int]) -> tuple[float, list]:
+        """Chance that a text is toxic, and the ids of the examples most like it."""
         if not counts:
-            return self.bare
+            return self.bare, []
         key = tuple(sorted(counts.items()))
         if key not in self._seen:
             if len(self._seen) > 100_000:
                 self._seen.clear()
             slope, offset = self.curve
-            self._seen[key] = 1 / (1 + math.exp(-slope * self.vote(counts) - offset))
+            best, at = self.nearest(counts)
+            self._seen[key] = (1 / (1 + math.exp(-slope * self._votes(best, at) - offset)),
+                               [self.ids[i] for i in at[:EVIDENCE].tolist()])
         return self._seen[key]
 
 
@@ -226,12 +231,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has doc_id and toxic (0 or 1). A fifth of all ids is held out: their
     labels are never learned from. Of the others the model learns from at most
     ``EXAMPLES`` rows; term frequencies come from all documents. Returns doc_id, held_out,
-    score and predicted (1 from 0.5 on). The score depends on the text alone; a text
+    score, predicted (1 from 0.5 on) and evidence, the ids of the most similar examples. The score depends on the text alone; a text
     without any telling term, a NULL or empty one included, gets the rate of such
     examples. Without both labels that is the only score. Rows with NULL ids or labels
     teach nothing.
     """
     spark = docs.sparkSession
+    docs = docs.select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
               .agg(F.max("toxic").cast("int").alias("toxic")).where(~held_out)
@@ -259,21 +265,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         idf[row["t"]] = math.log(1 + total / row["count"])
     idf[-1] = LENGTH_WEIGHT
     examples = vectors.join(chosen, "doc_id").groupBy("terms", "counts").agg(
-        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).orderBy("terms", "counts").collect()
-    model = spark.sparkContext.broadcast(([(dict(zip(e["terms"], e["counts"])), e["toxic"], e["clean"])
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"),
+        F.min("doc_id").alias("doc_id")).orderBy("terms", "counts").collect()
+    model = spark.sparkContext.broadcast(([(dict(zip(e["terms"], e["counts"])), e["toxic"], e["clean"], e["doc_id"])
                                            for e in examples], idf))
     curve = _learn_curve(spark, model)
 
     def score(batches):
         nearest = NearestExamples(*model.value, curve)
         for batch in batches:
-            scores = [nearest.score(dict(zip(t, c))) for t, c in zip(
+            judged = [nearest.judge(dict(zip(t, c))) for t, c in zip(
                 batch.column("terms").to_pylist(), batch.column("counts").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())],
-                                             names=["doc_id", "score"])
+            ids = batch.column("doc_id")
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array([s for s, _ in judged], pa.float64()),
+                 pa.array([e for _, e in judged], pa.list_(ids.type))], names=["doc_id", "score", "evidence"])
 
-    return vectors.mapInArrow(score, f"doc_id {id_type}, score double").select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return vectors.mapInArrow(score, f"doc_id {id_type}, score double, evidence array<{id_type}>").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

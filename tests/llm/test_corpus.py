@@ -297,3 +297,53 @@ def test_articles_are_never_removed_as_a_whole(spark):
     substring_dedup.remove_passages])
 def test_empty_documents(spark, run):
     assert run(frame(spark, [])).count() == 0
+
+
+def test_quotes_are_found_wherever_they_start():
+    item = " ".join(words(21, 150))
+    index = decontaminate.PassageIndex([(1, item), (2, "question"), (3, "is it so")])
+    for start in range(0, len(item) - 150, 7):
+        assert index.search("before " + item[start:start + 150] + " after") == {1: 0}
+    assert index.search("many questions, is it sold") == {}
+    assert index.search("a Question:  IS it\nso") == {3: 0}
+    assert index.search(item[:100]) == {}
+
+
+@pytest.mark.parametrize("page", [
+    '<h2 id="comments-on-the-draft">kept</h2>', '<div id="social-history">kept</div>',
+    '<a href="/the-hidden-valley">kept</a>', '<a href="/p?id=comments-5">kept</a>',
+    '<p title="a hidden gem">kept</p>', '<p aria-hidden="false">kept</p>', '<h3 id=comments>kept</h3>'])
+def test_words_in_links_and_titles_drop_no_text(page):
+    assert html_text.main_text(page, set()) == "kept"
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="ad">x</div>', '<div class="top cookie-bar">x</div>', '<div id=comments>x</div>',
+    '<div class="comment_list2">x</div>', '<p class="advert">x</p>', '<div hidden>x</div>',
+    "<div title='a>b' style='display: none'>x</div>"])
+def test_named_noise_goes(page):
+    assert html_text.main_text(page, set()) == ""
+
+
+# Names that operators use on the way, with types of their own.
+CLASHING = {"digest": "string", "winner": "int", "size": "string", "order": "int", "key": "string", "_place": "int",
+            "toxic": "string", "example": "string", "terms": "string", "score": "string", "row": "int", "edits": "string",
+            "passages": "int", "node": "string", "kept": "string", "group": "int", "host": "int"}
+
+
+def test_stages_keep_columns_with_any_name(spark, tmp_path):
+    import corpus_pipeline
+    rows = ODD + [(100 + i, " ".join(words(i % 12, 40)) + (" vile" if i % 2 else "")) for i in range(24)]
+    rows.append((500, "long " * 100_000))
+    schema = "doc_id bigint, text string, " + ", ".join(f"{n} {t}" for n, t in CLASHING.items())
+    docs = spark.createDataFrame(
+        [(i, t, *["x" if kind == "string" else 1 for kind in CLASHING.values()]) for i, t in rows], schema)
+    spark.createDataFrame([(100 + i, i % 2, 1) for i in range(24)], "doc_id bigint, toxic int, quality int"
+                          ).write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, " ".join(words(3, 40)))], "item_id int, text string"
+                          ).write.parquet(str(tmp_path / "benchmark.parquet"))
+    for table in (docs, docs.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, table, str(tmp_path))
+            assert kept.schema == docs.schema, name
+            assert kept.exceptAll(table).count() == 0 and (kept.count() > 0) == (table is docs), name
