@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.functions import double_or_zero, field, int_or_zero, whole_number
-from cartledger.operators.ordered import number_runs, previous_in_group, running_aggregates, running_totals
+from cartledger.operators.ordered import number_runs, running_aggregates, running_totals
 from cartledger.operators.parse import FIELDS, reject_reason, with_fields
 from cartledger.schema import PROFILE, SALE_FIELDS, USER_SALES_COLUMNS
 
@@ -59,17 +59,13 @@ def user_profile_changes(sales: DataFrame, partitions: int | None = None) -> Dat
     ``changes`` counts sales whose profile differs from the user's previous
     sale (in ``seq`` order); ``profiles`` is the number of distinct profiles.
     """
-    profiled = sales.select("user_id", "seq", F.struct(*PROFILE).alias("profile"))
-    with_prev = previous_in_group(profiled, ["user_id"], ["seq"], "profile", "previous",
-                                  partitions)
-    changed = F.col("previous").isNotNull() & ~F.col("profile").eqNullSafe(F.col("previous"))
-    per_user = with_prev.groupBy("user_id").agg(F.count_if(changed).alias("changes"))
-    # Distinct profiles: deduplicate (user, profile) first, which collapses a
-    # hot user's repeated profiles map-side, then count per user.
-    profiles = (sales.select("user_id", *PROFILE).distinct()
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("profiles")))
-    return (per_user.where(F.col("changes") >= 1).select("user_id", "changes")
-            .join(profiles, "user_id").select("user_id", "profiles", "changes"))
+    runs = number_runs(sales.select("user_id", "seq", F.struct(*PROFILE).alias("profile")), ["user_id"], ["seq"],
+                       F.col("profile"), lambda before, now: ~before.eqNullSafe(now), "period", partitions)
+    # Each step adds up in every task first, so a heavy buyer's sales are never in one place.
+    periods = runs.groupBy("user_id", "profile", "period").agg(F.count(F.lit(1)).alias("sales"))
+    return (periods.groupBy("user_id", "profile").agg(F.count(F.lit(1)).alias("periods"))
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("profiles"), (F.sum("periods") - 1).alias("changes"))
+            .where("changes >= 1"))
 
 
 def user_profile_history(sales: DataFrame, partitions: int | None = None) -> DataFrame:
