@@ -134,9 +134,11 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = spark.sparkContext.broadcast(_slots(plan_sequences(counts, capacity)))
     before = sizes.select("length", "part", (F.sum("n").over(
         Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("_before"))
+    # Only equal pieces tie, so work that is done again gives each piece the same place.
+    order = [c for c in pieces.columns if c not in ("length", "part")]
     ranked = (pieces
               .withColumn("_rank", F.row_number().over(
-                  Window.partitionBy("length", "part").orderBy("piece")) - 1)
+                  Window.partitionBy("length", "part").orderBy(*order)) - 1)
               .join(before, ["length", "part"])
               .withColumn("_rank", F.col("_rank") + F.col("_before"))
               .drop("_before", "part"))
