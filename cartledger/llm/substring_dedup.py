@@ -3,9 +3,13 @@
 A passage counts from ``window`` words on. Hashing every window of the corpus would
 multiply its size, so shorter anchors are hashed, and only at the positions of a
 difference cover: of any two places, some shift below the period puts both on the
-cover. Two equal windows therefore share an anchor. Anchors found in several documents
-mark where whole windows have to be compared; those are hashed and matched exactly.
-Whole copies of an earlier text repeat it everywhere, so their windows are not hashed.
+cover. Two equal windows therefore share an anchor.
+
+Each anchor found in several documents is held against the smallest of them. Anchors that
+overlap, at the same distance from their places there, extend to one match, and the windows
+inside it are repeated. Only windows near a shared anchor that no such match holds are
+hashed and matched one by one. Whole copies of an earlier text repeat it everywhere, so
+they take no part in this.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from cartledger.llm.words import split_words, window_hashes, word_hashes
 from cartledger.session import materialize
 
 # Every difference modulo the period occurs between two of the cover's positions.
-PERIOD, COVER = 31, np.array([0, 1, 3, 8, 12, 18])
+PERIOD, COVER = 21, np.array([0, 1, 4, 14, 16])
 TO_THE_END = 2 ** 31 - 1
 
 
@@ -52,17 +56,64 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
         hashes, f"anchor bigint, doc_id {id_type}, text_hash int, position int")
 
 
-def _near_anchors(positions: np.ndarray, n_words: int, window: int) -> np.ndarray:
-    """Starts of the windows that hold an anchor less than a period after their start."""
-    marks = np.zeros(n_words + 1, dtype=np.int32)
-    positions = positions[positions < n_words]
-    np.add.at(marks, np.maximum(positions - PERIOD + 1, 0), 1)
-    np.add.at(marks, positions + 1, -1)
-    return np.flatnonzero(np.cumsum(marks)[:max(n_words - window + 1, 0)])
+def runs_of(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last position of each run of True."""
+    edges = np.diff(np.concatenate([[False], marked, [False]]).astype(np.int8))
+    return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
+
+
+def spread(firsts: np.ndarray, lasts: np.ndarray, size: int) -> np.ndarray:
+    """True at every position below ``size`` that lies in one of the runs."""
+    marks = np.zeros(size + 1, dtype=np.int32)
+    np.add.at(marks, np.minimum(firsts, size), 1)
+    np.add.at(marks, np.minimum(lasts + 1, size), -1)
+    return np.cumsum(marks[:-1]) > 0
+
+
+def extended(positions: np.ndarray, tracks: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last starts of the windows inside each match.
+
+    Anchors of one track lie in the same earlier text at the same distance; if they also
+    overlap or touch, all words from the first to the last are equal there.
+    """
+    length = window - PERIOD + 1
+    order = np.lexsort((positions, tracks))
+    positions, tracks = positions[order], tracks[order]
+    cuts = np.flatnonzero((np.diff(tracks) != 0) | (np.diff(positions) > length)) + 1
+    firsts = positions[np.concatenate([[0], cuts])] if len(positions) else positions
+    lasts = positions[np.concatenate([cuts, [len(positions)]]) - 1] + length - window if len(positions) else positions
+    return firsts[firsts <= lasts], lasts[firsts <= lasts]
+
+
+def _matches(links: DataFrame, window: int) -> DataFrame:
+    """Per document the runs of windows known to be repeated, and of those still open."""
+    id_type = links.schema["doc_id"].dataType.simpleString()
+
+    def extend(batches):
+        for batch in batches:
+            runs = [[], [], [], []]
+            for links in batch.column("links"):
+                positions = links.values.field("position").to_numpy().astype(np.int64)
+                tracks = links.values.field("track")
+                known = tracks.is_valid().to_numpy(zero_copy_only=False)
+                size = int(positions.max()) + 1
+                repeated = spread(*extended(positions[known], tracks.drop_null().to_numpy(), window), size)
+                near = spread(np.maximum(positions - PERIOD + 1, 0), positions, size)
+                for column, values in zip(runs, (*runs_of(repeated), *runs_of(near & ~repeated))):
+                    column.append(values.astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"),
+                 *(pa.array(column, pa.list_(pa.int32())) for column in runs)],
+                names=["doc_id", "text_hash", "firsts", "lasts", "open_firsts", "open_lasts"])
+
+    return links.groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("position", "track")).alias("links")).mapInArrow(
+        extend, f"doc_id {id_type}, text_hash int, firsts array<int>, lasts array<int>, "
+                "open_firsts array<int>, open_lasts array<int>")
 
 
 def _windows(candidates: DataFrame, window: int) -> DataFrame:
-    """Two hashes of each candidate window, with its document and start."""
+    """Two hashes of each open window, with its document and start."""
     id_type = candidates.schema["doc_id"].dataType.simpleString()
 
     def hashes(batches):
@@ -70,9 +121,10 @@ def _windows(candidates: DataFrame, window: int) -> DataFrame:
             for some in range(0, len(batch), 500):
                 part = batch.slice(some, 500)
                 first, second, starts, sizes = [], [], [], []
-                for text, positions in zip(part.column("text"), part.column("positions")):
+                for text, *runs in zip(*(part.column(n) for n in ("text", "open_firsts", "open_lasts"))):
                     words = split_words(text.as_py())
-                    at = _near_anchors(positions.values.to_numpy(), len(words), window)
+                    at = np.flatnonzero(spread(*(run.values.to_numpy() for run in runs),
+                                               max(len(words) - window + 1, 0)))
                     if len(at):
                         first.append(window_hashes(word_hashes(words), window)[at])
                         second.append(window_hashes(word_hashes(words, second=True), window)[at])
@@ -83,13 +135,13 @@ def _windows(candidates: DataFrame, window: int) -> DataFrame:
                 rows = pa.array(np.repeat(np.arange(len(part)), sizes))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(first).view(np.int64)),
-                     pa.array(np.concatenate(second).view(np.int64)),
+                     pa.array(np.concatenate(second).astype(np.uint32).view(np.int32)),
                      part.column("doc_id").take(rows), part.column("text_hash").take(rows),
                      pa.array(np.concatenate(starts))],
                     names=["first", "second", "doc_id", "text_hash", "position"])
 
-    return candidates.select("doc_id", F.hash("text").alias("text_hash"), "text", "positions").mapInArrow(
-        hashes, f"first bigint, second bigint, doc_id {id_type}, text_hash int, position int")
+    return candidates.select("doc_id", "text_hash", "text", "open_firsts", "open_lasts").mapInArrow(
+        hashes, f"first bigint, second int, doc_id {id_type}, text_hash int, position int")
 
 
 def _later_copies(docs: DataFrame) -> DataFrame:
@@ -106,32 +158,41 @@ def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
     """Where windows start that a document with a smaller doc_id also has.
 
     One row per document with such windows: doc_id, text_hash and the first and last
-    starts of each run of them. The only run of a whole copy ends at ``TO_THE_END``.
+    starts of runs of them. The only run of a whole copy ends at ``TO_THE_END``.
     """
     docs = docs.where("doc_id IS NOT NULL")
     copies = _later_copies(docs)
-    anchors = materialize(_anchors(docs, window).join(
-        copies, ["doc_id", "text_hash"], "left_anti").drop("text_hash"), "passages")
+    anchors = materialize(_anchors(docs, window).join(copies, ["doc_id", "text_hash"], "left_anti"), "passages")
     # Joins with a stored table can split the rows of a hot passage, and leave the texts
     # where they are as long as the table is small.
+    place = F.shiftleft(F.col("text_hash").cast("bigint"), 32) + F.col("position")
     shared = materialize(anchors.groupBy("anchor").agg(
-        F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y").select("anchor"), "passages")
-    positions = materialize(anchors.join(shared, "anchor").groupBy("doc_id").agg(
-        F.collect_list("position").alias("positions")), "passages")
-    windows = materialize(_windows(docs.join(positions, "doc_id"), window), "passages")
+        F.min("doc_id").alias("owner"), F.max("doc_id").alias("y"), F.min_by(place, "doc_id").alias("place"))
+        .where("owner < y").drop("y"), "passages")
+    track = F.when(F.col("owner") < F.col("doc_id"), F.xxhash64("owner", F.col("place") - F.col("position")))
+    matches = materialize(_matches(anchors.join(shared, "anchor").select(
+        "doc_id", "text_hash", "position", track.alias("track")), window), "passages")
+    texts = docs.select("doc_id", F.hash("text").alias("text_hash"), "text")
+    windows = materialize(_windows(texts.join(
+        matches.where(F.size("open_firsts") > 0), ["doc_id", "text_hash"]), window), "passages")
     owners = materialize(windows.groupBy("first", "second").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("y")).where("owner < y").drop("y"), "passages")
     starts = F.col("starts")
-    return materialize(
+    single = (
         windows.join(owners, ["first", "second"]).where("owner < doc_id")
         .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("position")).alias("starts"))
-        .join(copies, ["doc_id", "text_hash"], "left_anti")
         .select("doc_id", "text_hash",
                 F.filter(starts, lambda x, i: (i == 0) | (F.get(starts, i - 1) < x - 1)).alias("firsts"),
                 F.filter(starts, lambda x, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > x + 1))
-                .alias("lasts"))
-        .unionByName(copies.select("doc_id", "text_hash", F.array(F.lit(0)).alias("firsts"),
-                                   F.array(F.lit(TO_THE_END)).alias("lasts"))), "passages")
+                .alias("lasts")))
+    runs = single.unionByName(
+        matches.where(F.size("firsts") > 0).select("doc_id", "text_hash", "firsts", "lasts")).unionByName(
+        copies.select("doc_id", "text_hash", F.array(F.lit(0)).alias("firsts"),
+                      F.array(F.lit(TO_THE_END)).alias("lasts")))
+    return materialize(runs.groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("firsts", "lasts")).alias("runs")).select(
+        "doc_id", "text_hash", F.flatten("runs.firsts").alias("firsts"),
+        F.flatten("runs.lasts").alias("lasts")), "passages")
 
 
 def remove_passages(docs: DataFrame, window: int = 50, with_text: bool = False) -> DataFrame:
@@ -157,11 +218,9 @@ def remove_passages(docs: DataFrame, window: int = 50, with_text: bool = False)
                 words = split_words(text.as_py())
                 totals.append(len(words))
                 if firsts.is_valid and len(words) >= window:
-                    marks = np.zeros(len(words) + 1, dtype=np.int32)
-                    marks[firsts.values.to_numpy()] += 1
-                    ends = np.minimum(lasts.values.to_numpy(), len(words) - window) + window
-                    np.subtract.at(marks, ends, 1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(marks[:-1]) == 0)]
+                    ends = np.minimum(lasts.values.to_numpy(), len(words) - window) + window - 1
+                    gone = spread(firsts.values.to_numpy(), ends, len(words))
+                    words = [words[i] for i in np.flatnonzero(~gone)]
                 removed.append(totals[-1] - len(words))
                 kept = b" ".join(words)
                 digests.append(hashlib.sha256(kept).hexdigest())
