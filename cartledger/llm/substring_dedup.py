@@ -9,7 +9,8 @@ Each anchor found in several documents is held against the smallest of them. Anc
 overlap, at the same distance from their places there, extend to one match, and the windows
 inside it are repeated. Only windows near a shared anchor that no such match holds are
 hashed and matched one by one. Whole copies of an earlier text repeat it everywhere, so
-they take no part in this.
+they take no part in this. Texts leave their place once, to meet their matches; what has
+none is never moved again.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from cartledger.session import materialize
 
 # Every difference modulo the period occurs between two of the cover's positions.
 PERIOD, COVER = 21, np.array([0, 1, 4, 14, 16])
-TO_THE_END = 2 ** 31 - 1
+KEYS = ["doc_id", "text_hash"]
 
 
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
@@ -52,7 +53,7 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
                      part.column("text_hash").take(rows), pa.array(np.concatenate(positions))],
                     names=["anchor", "doc_id", "text_hash", "position"])
 
-    return docs.select("doc_id", F.hash("text").alias("text_hash"), "text").mapInArrow(
+    return docs.mapInArrow(
         hashes, f"anchor bigint, doc_id {id_type}, text_hash int, position int")
 
 
@@ -106,7 +107,7 @@ def _matches(links: DataFrame, window: int) -> DataFrame:
                  *(pa.array(column, pa.list_(pa.int32())) for column in runs)],
                 names=["doc_id", "text_hash", "firsts", "lasts", "open_firsts", "open_lasts"])
 
-    return links.groupBy("doc_id", "text_hash").agg(
+    return links.groupBy(KEYS).agg(
         F.collect_list(F.struct("position", "track")).alias("links")).mapInArrow(
         extend, f"doc_id {id_type}, text_hash int, firsts array<int>, lasts array<int>, "
                 "open_firsts array<int>, open_lasts array<int>")
@@ -146,70 +147,36 @@ def _windows(candidates: DataFrame, window: int) -> DataFrame:
 
 def _later_copies(docs: DataFrame) -> DataFrame:
     """doc_id and text_hash of each document whose whole text an earlier one has."""
-    rows = materialize(docs.select("doc_id", F.hash("text").alias("text_hash"),
-                                   F.unhex(F.sha2("text", 256)).alias("digest")), "passages")
+    rows = materialize(docs.select(*KEYS, F.unhex(F.sha2("text", 256)).alias("digest")), "passages")
     first = materialize(rows.groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("y")).where("first < y").drop("y"), "passages")
-    return materialize(rows.join(first, "digest").where("first < doc_id").select(
-        "doc_id", "text_hash").distinct(), "passages")
+    return materialize(rows.join(first, "digest").where("first < doc_id").select(KEYS).distinct(), "passages")
 
 
-def repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Where windows start that a document with a smaller doc_id also has.
-
-    One row per document with such windows: doc_id, text_hash and the first and last
-    starts of runs of them. The only run of a whole copy ends at ``TO_THE_END``.
-    """
-    docs = docs.where("doc_id IS NOT NULL")
-    copies = _later_copies(docs)
-    anchors = materialize(_anchors(docs, window).join(copies, ["doc_id", "text_hash"], "left_anti"), "passages")
-    # Joins with a stored table can split the rows of a hot passage, and leave the texts
-    # where they are as long as the table is small.
+def _shared_anchors(docs: DataFrame, copies: DataFrame, window: int) -> DataFrame:
+    """Position and track of every anchor that several documents have."""
+    anchors = materialize(_anchors(docs, window).join(copies, KEYS, "left_anti"), "passages")
+    # A join with a stored table can split the rows of a hot passage.
     place = F.shiftleft(F.col("text_hash").cast("bigint"), 32) + F.col("position")
     shared = materialize(anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("y"), F.min_by(place, "doc_id").alias("place"))
         .where("owner < y").drop("y"), "passages")
     track = F.when(F.col("owner") < F.col("doc_id"), F.xxhash64("owner", F.col("place") - F.col("position")))
-    matches = materialize(_matches(anchors.join(shared, "anchor").select(
-        "doc_id", "text_hash", "position", track.alias("track")), window), "passages")
-    texts = docs.select("doc_id", F.hash("text").alias("text_hash"), "text")
-    windows = materialize(_windows(texts.join(
-        matches.where(F.size("open_firsts") > 0), ["doc_id", "text_hash"]), window), "passages")
+    return anchors.join(shared, "anchor").select(*KEYS, "position", track.alias("track"))
+
+
+def _repeated_starts(texts: DataFrame, window: int) -> DataFrame:
+    """Per document the starts of its open windows that an earlier document has."""
+    windows = materialize(_windows(texts.where(F.size("open_firsts") > 0), window), "passages")
     owners = materialize(windows.groupBy("first", "second").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("y")).where("owner < y").drop("y"), "passages")
-    starts = F.col("starts")
-    single = (
-        windows.join(owners, ["first", "second"]).where("owner < doc_id")
-        .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("position")).alias("starts"))
-        .select("doc_id", "text_hash",
-                F.filter(starts, lambda x, i: (i == 0) | (F.get(starts, i - 1) < x - 1)).alias("firsts"),
-                F.filter(starts, lambda x, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) > x + 1))
-                .alias("lasts")))
-    runs = single.unionByName(
-        matches.where(F.size("firsts") > 0).select("doc_id", "text_hash", "firsts", "lasts")).unionByName(
-        copies.select("doc_id", "text_hash", F.array(F.lit(0)).alias("firsts"),
-                      F.array(F.lit(TO_THE_END)).alias("lasts")))
-    return materialize(runs.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("firsts", "lasts")).alias("runs")).select(
-        "doc_id", "text_hash", F.flatten("runs.firsts").alias("firsts"),
-        F.flatten("runs.lasts").alias("lasts")), "passages")
+    return windows.join(owners, ["first", "second"]).where("owner < doc_id").groupBy(KEYS).agg(
+        F.collect_set("position").alias("starts"))
 
 
-def remove_passages(docs: DataFrame, window: int = 50, with_text: bool = False) -> DataFrame:
-    """Remove every word that a repeated window of ``window`` words covers.
-
-    Windows are judged on the input. Returns per document (doc_id, text): doc_id,
-    n_words, n_removed, kept_sha256 (the kept words joined by a space, in UTF-8) and, if
-    asked for, those words as text. A NULL text has no words; rows with the same doc_id
-    don't count as earlier than each other; a document without an id stays whole.
-    """
-    if window <= PERIOD:
-        raise ValueError(f"a passage has more than {PERIOD} words")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    marks = repeated_windows(docs, window).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "firsts", "lasts")
-    rows = docs.select("doc_id", "text", F.hash("text").alias("_text")).join(
-        marks, (F.col("doc_id") == F.col("_id")) & (F.col("_text") == F.col("_hash")), "left")
+def _without(rows: DataFrame, window: int, with_text: bool) -> DataFrame:
+    """Counts and digest of the words outside all windows from ``firsts`` to ``lasts``."""
+    id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def remove(batches):
         for batch in batches:
@@ -217,22 +184,54 @@ def remove_passages(docs: DataFrame, window: int = 50, with_text: bool = False)
             for text, firsts, lasts in zip(*(batch.column(n) for n in ("text", "firsts", "lasts"))):
                 words = split_words(text.as_py())
                 totals.append(len(words))
-                if firsts.is_valid and len(words) >= window:
-                    ends = np.minimum(lasts.values.to_numpy(), len(words) - window) + window - 1
-                    gone = spread(firsts.values.to_numpy(), ends, len(words))
+                if firsts.is_valid:
+                    gone = spread(firsts.values.to_numpy(), lasts.values.to_numpy() + window - 1, len(words))
                     words = [words[i] for i in np.flatnonzero(~gone)]
                 removed.append(totals[-1] - len(words))
                 kept = b" ".join(words)
                 digests.append(hashlib.sha256(kept).hexdigest())
                 texts.append(kept.decode() if with_text else None)
-            arrays = [batch.column("doc_id"), pa.array(totals, pa.int64()),
+            arrays = [batch.column("doc_id"), batch.column("text_hash"), pa.array(totals, pa.int64()),
                       pa.array(removed, pa.int64()), pa.array(digests, pa.string())]
-            names = ["doc_id", "n_words", "n_removed", "kept_sha256"]
+            names = [*KEYS, "n_words", "n_removed", "kept_sha256"]
             if with_text:
                 arrays.append(pa.array(texts, pa.string()))
                 names.append("text")
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    return rows.select("doc_id", "text", "firsts", "lasts").mapInArrow(
-        remove, f"doc_id {id_type}, n_words bigint, n_removed bigint, kept_sha256 string"
+    return rows.select(*KEYS, "text", "firsts", "lasts").mapInArrow(
+        remove, f"doc_id {id_type}, text_hash int, n_words bigint, n_removed bigint, kept_sha256 string"
                 + ", text string" * with_text)
+
+
+def remove_passages(docs: DataFrame, window: int = 50, with_text: bool = False) -> DataFrame:
+    """Remove every word that a repeated window of ``window`` words covers.
+
+    Windows are judged on the input. Returns per document (doc_id, text): doc_id,
+    n_words, n_removed, kept_sha256 (the kept words joined by a space, in UTF-8) and, if
+    asked for, those words as text. A NULL text has no words; rows with the same doc_id
+    don't count as earlier than each other; a document without an id stays whole.
+    """
+    if window <= PERIOD:
+        raise ValueError(f"a passage has more than {PERIOD} words")
+    docs = docs.select("doc_id", F.hash("text").alias("text_hash"), "text")
+    known = docs.where("doc_id IS NOT NULL")
+    copies = _later_copies(known)
+    matches = materialize(_matches(_shared_anchors(known, copies, window), window), "passages")
+    matched = materialize(known.join(matches, KEYS), "passages")
+    starts = F.coalesce("starts", F.array().cast("array<int>"))
+    cut = _without(matched.join(_repeated_starts(matched, window), KEYS, "left").select(
+        *KEYS, "text", F.concat("firsts", starts).alias("firsts"), F.concat("lasts", starts).alias("lasts")),
+        window, with_text)
+
+    none = F.lit(None).cast("array<int>")
+    kinds = matches.select(*KEYS, F.lit("matched").alias("kind")).unionByName(
+        copies.select(*KEYS, F.lit("copy").alias("kind")))
+    whole = _without(docs.withColumns({"firsts": none, "lasts": none}), window, with_text).join(
+        kinds, KEYS, "left").where("kind IS NULL OR kind = 'copy'")
+    gone = (F.col("kind") == "copy") & (F.col("n_words") >= window)
+    whole = whole.withColumns({
+        "n_removed": F.when(gone, F.col("n_words")).otherwise(F.col("n_removed")),
+        "kept_sha256": F.when(gone, F.sha2(F.lit(""), 256)).otherwise(F.col("kept_sha256")),
+        **({"text": F.when(gone, "").otherwise(F.col("text"))} if with_text else {})}).drop("kind")
+    return cut.unionByName(whole).drop("text_hash")
