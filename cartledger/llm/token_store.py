@@ -7,8 +7,8 @@ as the largest id has, and finds a token by position, counts an id in a range an
 lists its occurrences by following one bit per plane.
 
 File layout, integers little-endian: the magic word, the length of a JSON header
-(4 bytes), the header (tokens, docs, planes, zeros per plane), the end position of
-each document (8 bytes each), then the planes as packed bits.
+(4 bytes), the header (tokens, planes, zeros per plane, bytes of the next part), an Arrow
+stream of the documents (doc_id, end position), then the planes as packed bits.
 """
 
 from __future__ import annotations
@@ -122,38 +122,41 @@ class WaveletMatrix:
         return found
 
 
-def write_shard(stream, ids: np.ndarray, ends: np.ndarray) -> None:
+def write_shard(stream, ids: np.ndarray, docs: pa.RecordBatch) -> None:
+    """Write the ids of all documents, which ``docs`` lists by doc_id and end position."""
     matrix = WaveletMatrix.build(ids)
-    header = json.dumps({"tokens": len(ids), "docs": len(ends), "planes": len(matrix.planes),
-                         "zeros": matrix.zeros}).encode()
+    listed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(listed, docs.schema) as writer:
+        writer.write_batch(docs)
+    listed = listed.getvalue()
+    header = json.dumps({"tokens": len(ids), "planes": len(matrix.planes),
+                         "zeros": matrix.zeros, "docs_bytes": listed.size}).encode()
     stream.write(MAGIC + len(header).to_bytes(4, "little") + header)
-    stream.write(ends.astype("<u8").tobytes())
+    stream.write(listed)
     for plane in matrix.planes:
         stream.write(plane.tobytes())
 
 
-def read_shard(stream) -> tuple[WaveletMatrix, np.ndarray]:
-    """The matrix of a shard and the end position of each of its documents."""
+def read_shard(stream) -> tuple[WaveletMatrix, pa.Table]:
+    """The matrix of a shard and its documents: doc_id and end position."""
     if stream.read(len(MAGIC)) != MAGIC:
         raise ValueError("not a token shard")
     header = json.loads(stream.read(int.from_bytes(stream.read(4), "little")))
-    ends = np.frombuffer(stream.read(8 * header["docs"]), dtype="<u8").astype(np.int64)
+    docs = pa.ipc.open_stream(stream.read(header["docs_bytes"])).read_all().combine_chunks()
     width = (header["tokens"] + 7) // 8
     planes = [np.frombuffer(stream.read(width), dtype=np.uint8) for _ in range(header["planes"])]
-    return WaveletMatrix(planes, header["zeros"], header["tokens"]), ends
+    return WaveletMatrix(planes, header["zeros"], header["tokens"]), docs
 
 
 def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str,
                        shard_tokens: int = 1 << 24) -> DataFrame:
     """Write the ids of all documents to shard files, in ascending doc_id order.
 
-    Returns the stored list of files: path, part and shard (their order), doc_ids,
-    and tokens. A shard closes once it holds ``shard_tokens`` tokens, so a task holds
+    Returns the stored list of files: path, part and shard (their order), and tokens. A shard closes once it holds ``shard_tokens`` tokens, so a task holds
     one shard and one batch at a time. A NULL doc_id comes first; a NULL or empty
     text is the end id alone; repeated rows are written each.
     """
     source = docs.sparkSession.sparkContext.broadcast(tokenizer_source(tokenizer_path))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     end = np.array([END_ID], dtype=ID_BYTES).tobytes()
 
     def store(batches):
@@ -164,11 +167,11 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str,
             stream, path = open_new(folder, ".tokens")
             with stream:
                 write_shard(stream, np.frombuffer(b"".join(parts), dtype=ID_BYTES),
-                            np.array(ends, dtype=np.int64))
+                            pa.RecordBatch.from_arrays([pa.array(doc_ids, kind), pa.array(ends, pa.int64())],
+                                                       names=["doc_id", "end"]))
             return pa.RecordBatch.from_arrays(
-                [pa.array([path]), pa.array([shard], pa.int32()),
-                 pa.array([doc_ids], pa.list_(kind)), pa.array([size], pa.int64())],
-                names=["path", "shard", "doc_ids", "tokens"])
+                [pa.array([path]), pa.array([shard], pa.int32()), pa.array([size], pa.int64())],
+                names=["path", "shard", "tokens"])
 
         for batch in batches:
             kind = batch.schema.field("doc_id").type
@@ -188,40 +191,42 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str,
     ordered = (docs.select("doc_id", "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id"))
     return materialize(ordered.mapInArrow(
-        store, f"path string, shard int, doc_ids array<{id_type}>, tokens bigint")
+        store, "path string, shard int, tokens bigint")
         .withColumn("part", F.spark_partition_id()), "token-shards")
 
 
-def read_token_shards(shards: DataFrame) -> DataFrame:
-    """Read shard files back: doc_id, start (ids of all documents before), n_tokens, ids_crc32."""
+def read_token_shards(shards: DataFrame, id_type: str = "bigint") -> DataFrame:
+    """Read shard files back: doc_id, start (ids of all documents before), n_tokens, ids_crc32.
+
+    ``id_type`` is the SQL type of the doc_ids that were written.
+    """
     # One row per file: the running total needs them in one order.
     starts = shards.select("path", (F.sum("tokens").over(
         Window.orderBy("part", "shard")) - F.col("tokens")).alias("first"))
-    files = shards.select("path", "doc_ids").join(starts, "path")
-    kind = shards.schema["doc_ids"].dataType.elementType.simpleString()
+    files = shards.select("path").join(starts, "path")
 
     def load(batches):
         for batch in batches:
-            for path, doc_ids, first in zip(batch.column("path").to_pylist(),
-                                            batch.column("doc_ids"),
-                                            batch.column("first").to_pylist()):
+            for path, first in zip(batch.column("path").to_pylist(), batch.column("first").to_pylist()):
                 with open_stored(path) as stream:
-                    matrix, ends = read_shard(stream)
+                    matrix, docs = read_shard(stream)
+                ends = docs.column("end").to_numpy()
                 ids = memoryview(matrix.decode().astype(ID_BYTES)).cast("B")
                 starts = np.concatenate([[0], ends[:-1]])
                 width = np.dtype(ID_BYTES).itemsize
                 crc = [zlib.crc32(ids[a * width:b * width])
                        for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids.values, pa.array(starts + first), pa.array(ends - starts),
+                    [docs.column("doc_id").chunk(0), pa.array(starts + first), pa.array(ends - starts),
                      pa.array(crc, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return one_file_a_task(files).mapInArrow(
-        load, f"doc_id {kind}, start bigint, n_tokens bigint, ids_crc32 bigint")
+        load, f"doc_id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def token_index(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Store all documents as token shards and return what the files say about each."""
     folder = new_run_folder(docs.sparkSession, "token-files")
-    return read_token_shards(write_token_shards(docs, tokenizer_path, folder))
+    return read_token_shards(write_token_shards(docs, tokenizer_path, folder),
+                             docs.schema["doc_id"].dataType.simpleString())

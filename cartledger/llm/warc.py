@@ -8,6 +8,7 @@ record's Content-Length says and checks the payload against its digest.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import uuid
 import zlib
@@ -20,6 +21,7 @@ from cartledger.llm.files import one_file_a_task, open_new, open_stored
 from cartledger.session import materialize, new_run_folder
 
 CHUNK = 1 << 16
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -81,11 +83,27 @@ class _Members:
             raise ValueError("a record is longer than its Content-Length")
 
 
+def stored_digest(fields: dict[str, str]) -> tuple[str, bytes] | None:
+    """Algorithm and value of a record's payload digest, which may be in hex or base 32.
+
+    None without a digest or for an algorithm that is not known here.
+    """
+    name, _, value = fields.get("warc-payload-digest", "").partition(":")
+    name = name.lower().replace("-", "")
+    if name not in DIGESTS:
+        return None
+    if len(value) == 2 * hashlib.new(name).digest_size:
+        return name, bytes.fromhex(value)
+    value = value.upper().rstrip("=")
+    return name, base64.b32decode(value + "=" * (-len(value) % 8))
+
+
 def read_records(stream, with_payload: bool = True):
     """Yield (fields, payload, payload bytes, payload SHA-256) of each record of a file.
 
     ``payload`` is None if not asked for; then a record of any size takes one chunk of
-    memory. Raises ValueError where framing or a stored digest does not hold.
+    memory. Raises ValueError where framing or a stored digest does not hold; a record
+    without a digest is taken as it is.
     """
     members = _Members(stream)
     while members.next_member():
@@ -96,6 +114,8 @@ def read_records(stream, with_payload: bool = True):
             name, _, value = line.decode().partition(":")
             fields[name.lower()] = value.strip()
         digest, size, kept = hashlib.sha256(), 0, []
+        stored = stored_digest(fields) if fields["warc-type"] == "response" else None
+        check = digest if stored is None or stored[0] == "sha256" else hashlib.new(stored[0])
         head = bytearray() if fields.get("content-type", "").startswith("application/http") else None
         for chunk in members.take(int(fields["content-length"])):
             if head is not None:
@@ -104,14 +124,15 @@ def read_records(stream, with_payload: bool = True):
                     continue
                 chunk, head = bytes(head[end + 4:]), None
             digest.update(chunk)
+            if check is not digest:
+                check.update(chunk)
             size += len(chunk)
             if with_payload:
                 kept.append(chunk)
         members.finish()
-        found = digest.hexdigest()
-        if fields["warc-type"] == "response" and fields["warc-payload-digest"] != f"sha256:{found}":
-            raise ValueError(f"digest of {fields['warc-record-id']} does not hold")
-        yield fields, b"".join(kept) if with_payload else None, size, found
+        if stored and check.digest() != stored[1]:
+            raise ValueError(f"digest of {fields.get('warc-record-id')} does not hold")
+        yield fields, b"".join(kept) if with_payload else None, size, digest.hexdigest()
 
 
 def plan_records(pages: DataFrame, shared_bytes: int = 100) -> DataFrame:
@@ -172,10 +193,12 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 1 << 30) ->
 
 
 def read_archives(files: DataFrame) -> DataFrame:
-    """Read archive files (column path) back, a row per record.
+    """Read archive files (column path), a row per response and revisit record.
 
     Columns: page_id, payload_bytes, payload_digest (lower-case hex SHA-256), record_type
-    (response or revisit), refers_to (the response's page_id, else NULL), url.
+    (response or revisit), refers_to (the response's page_id, else NULL), url. Archives
+    from elsewhere have no page ids; their revisits have no size, and a digest only if it
+    is a SHA-256. What a record does not state is NULL.
     """
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()),
                         ("payload_digest", pa.string()), ("record_type", pa.string()),
@@ -187,14 +210,14 @@ def read_archives(files: DataFrame) -> DataFrame:
                 rows = []
                 with open_stored(path) as stream:
                     for fields, _, size, digest in read_records(stream, with_payload=False):
-                        revisit = fields["warc-type"] == "revisit"
-                        rows.append((
-                            int(fields["page-id"]) if fields["page-id"] else None,
-                            int(fields["payload-bytes"]) if revisit else size,
-                            fields["warc-payload-digest"].removeprefix("sha256:") if revisit else digest,
-                            fields["warc-type"],
-                            int(fields["refers-to-page-id"]) if revisit else None,
-                            fields["warc-target-uri"]))
+                        if fields["warc-type"] == "revisit":
+                            name, value = stored_digest(fields) or ("", b"")
+                            size = _number(fields, "payload-bytes")
+                            digest = value.hex() if name == "sha256" else None
+                        elif fields["warc-type"] != "response":
+                            continue
+                        rows.append((_number(fields, "page-id"), size, digest, fields["warc-type"],
+                                     _number(fields, "refers-to-page-id"), fields.get("warc-target-uri")))
                         if len(rows) == 10_000:
                             yield _batch(rows, schema)
                             rows = []
@@ -206,6 +229,10 @@ def read_archives(files: DataFrame) -> DataFrame:
               "refers_to bigint, url string")
 
 
+def _number(fields: dict[str, str], name: str) -> int | None:
+    return int(fields[name]) if fields.get(name) else None
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)

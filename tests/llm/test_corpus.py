@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
 import os
@@ -9,6 +10,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartledger.llm import (components, decontaminate, exact_dedup, html_text, near_dedup, packing,
@@ -140,10 +142,11 @@ def test_plan_uses_every_piece_once():
 def test_wavelet_matrix_answers_like_the_list():
     ids = np.random.default_rng(1).integers(0, 40, 3000).astype(np.uint32)
     stream = io.BytesIO()
-    token_store.write_shard(stream, ids, np.array([1000, 3000]))
+    docs = pa.RecordBatch.from_pydict({"doc_id": ["a", None], "end": [1000, 3000]})
+    token_store.write_shard(stream, ids, docs)
     stream.seek(0)
-    matrix, ends = token_store.read_shard(stream)
-    assert ends.tolist() == [1000, 3000] and (matrix.decode() == ids).all()
+    matrix, stored = token_store.read_shard(stream)
+    assert stored.to_pydict() == docs.to_pydict() and (matrix.decode() == ids).all()
     assert [matrix[i] for i in range(0, 3000, 97)] == ids[::97].tolist()
     assert matrix.count(7, 100, 2100) == (ids[100:2100] == 7).sum() and matrix.count(99) == 0
     assert matrix.positions(7) == np.flatnonzero(ids == 7).tolist()
@@ -153,6 +156,7 @@ def test_token_shards_round_trip(spark, tokenizer):
     rows = [(7, "b c"), (3, "a"), (5, None)]
     found = token_store.token_index(frame(spark, rows), tokenizer).orderBy("doc_id").collect()
     encoder = MemoEncoder(tokenizer_source(tokenizer))
+    assert [r.doc_id for r in found] == [3, 5, 7]
     start = 0
     for row, text in zip(found, ["a", "", "b c"]):
         ids = encoder.encode([text])[0] + bytes(4)
@@ -173,6 +177,31 @@ def test_archives_store_equal_payloads_once(spark):
     assert {i: r.refers_to for i, r in found.items() if r.record_type == "revisit"} == {3: 1}
 
 
+def test_archives_from_elsewhere_are_read(spark, tmp_path):
+    """SHA-1 in base 32, no digest at all, no page ids, and records that hold no page."""
+    head = b"HTTP/1.1 200 OK\r\n\r\n"
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(b"page").digest()).decode()
+    http = ("Content-Type", "application/http; msgtype=response")
+    records = [
+        warc.record_bytes([("WARC-Type", "warcinfo")], b"software: made up for this test"),
+        warc.record_bytes([("WARC-Type", "response"), ("WARC-Target-URI", "a"), http,
+                           ("WARC-Payload-Digest", sha1)], head + b"page"),
+        warc.record_bytes([("WARC-Type", "response"), ("WARC-Target-URI", "b"), http], head + b"other"),
+        warc.record_bytes([("WARC-Type", "revisit"), ("WARC-Target-URI", "c"),
+                           ("WARC-Payload-Digest", sha1)], b"")]
+    (tmp_path / "x.warc.gz").write_bytes(b"".join(records))
+    found = warc.read_archives(spark.createDataFrame([(f"file://{tmp_path}/x.warc.gz",)], "path string"))
+    assert sorted((r.url, r.page_id, r.payload_bytes, r.payload_digest, r.record_type)
+                  for r in found.collect()) == [
+        ("a", None, 4, hashlib.sha256(b"page").hexdigest(), "response"),
+        ("b", None, 5, hashlib.sha256(b"other").hexdigest(), "response"),
+        ("c", None, None, None, "revisit")]
+    damaged = warc.record_bytes([("WARC-Type", "response"), http,
+                                 ("WARC-Payload-Digest", sha1)], head + b"pages")
+    with pytest.raises(ValueError):
+        list(warc.read_records(io.BytesIO(damaged)))
+
+
 def test_damaged_archive_is_refused():
     # The digest is made up and does not belong to the payload.
     record = warc.record_bytes([("WARC-Type", "response"), ("WARC-Record-ID", "x"),
