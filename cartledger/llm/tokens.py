@@ -12,20 +12,21 @@ import os
 import re
 import string
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 
 ID_BYTES = "<u4"  # ids travel as little-endian unsigned 32-bit integers
 END_ID = 0  # closes every document
 
-# A space with white space on both sides (or at the end) belongs to a longer run
-# of white space that the tokenizer keeps together.
-_INNER_SPACE = re.compile(r"\s (?!\S)")
+# A space before other white space or the end can belong to a longer run of white space
+# that the tokenizer keeps together. Most texts have none and split at every space.
+_OTHER_SPACE = re.compile(r" (?!\S)")
 _BEFORE_WORD = re.compile(r" (?=\S)")
 
 # The tokenizer also splits between a letter and the punctuation after it, so "word"
 # and "word," share their encoding. Apostrophes can belong to a contraction.
-_LETTER = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]")
+_LETTERS = frozenset(re.findall(r"[A-Za-zÀ-ÖØ-öø-ÿ]", "".join(map(chr, range(256)))))
 _PUNCTUATION = string.punctuation.replace("'", "")
 _JOINED_WORDS = 4096  # new words that are encoded as one text
 
@@ -77,7 +78,7 @@ class MemoEncoder:
             endings.clear()
             endings[""] = b""
         stems = [w.rstrip(_PUNCTUATION) for w in words]
-        stems = [s if _LETTER.match(s[-1:]) else w for s, w in zip(stems, words)]
+        stems = [s if s[-1:] in _LETTERS else w for s, w in zip(stems, words)]
         new = [s for s in dict.fromkeys(stems) if s not in memo]
         memo.update(zip(new, self._encode_joined(new)))
         rest = [w[len(s):] for s, w in zip(stems, words)]
@@ -90,48 +91,16 @@ class MemoEncoder:
         memo = self._memo
         if len(memo) > self._memo_entries:
             memo.clear()
-        known = memo.get
-        heads, words, found, missing = [], [], [], {}
+        heads, words, new = [], [], {}
         for text in texts:
-            parts = (_BEFORE_WORD if _INNER_SPACE.search(text) else _PLAIN).split(text)
-            heads.append(parts[0])
-            parts[0] = None
-            ids = list(map(known, parts))
-            ids[0] = b""
-            at = -1
-            try:
-                while True:
-                    at = ids.index(None, at + 1)
-                    missing[parts[at]] = None
-            except ValueError:
-                pass
-            words.append(parts)
-            found.append(ids)
-        if missing:
-            self._learn(list(missing))
-        out = []
-        for head, parts, ids in zip(self._encode_plain(heads), words, found):
-            ids[0] = head
-            at = 0
-            try:
-                while True:
-                    at = ids.index(None, at + 1)
-                    ids[at] = memo[parts[at]]
-            except ValueError:
-                pass
-            out.append(b"".join(ids))
-        return out
-
-
-class _PlainSplit:
-    """Splits at every single space, the common case."""
-
-    @staticmethod
-    def split(text: str) -> list[str]:
-        return text.split(" ")
-
-
-_PLAIN = _PlainSplit()
+            head, *rest = _BEFORE_WORD.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+            heads.append(head)
+            words.append(rest)
+            new.update(dict.fromkeys(filterfalse(memo.__contains__, rest)))
+        if new:
+            self._learn(list(new))
+        ids = memo.__getitem__
+        return [head + b"".join(map(ids, rest)) for head, rest in zip(self._encode_plain(heads), words)]
 
 
 @lru_cache(maxsize=1)
