@@ -1,10 +1,10 @@
 """Packs tokenized documents into sequences of a fixed length.
 
 Only the number of pieces of each length matters for a good packing, so the plan
-is made from a histogram with one count per length, whatever the corpus size. For
-each length, longest first, the planner looks up single lengths, pairs and triples
-whose sum is exactly the gap that is left and takes as many copies as all parts
-allow. What remains is packed by best fit. The pieces then take their places by
+is made from a histogram with one count per length, whatever the corpus size. An
+index holds the sums of single lengths, pairs and triples. For each length, longest
+first, the planner looks up what fills exactly the gap that is left and takes as many
+copies as all parts allow. What remains is packed by best fit. The pieces then take their places by
 their rank among pieces of equal length.
 """
 
@@ -24,46 +24,65 @@ from cartledger.session import materialize
 Plan = list[tuple[tuple[int, ...], int]]  # lengths of one sequence, number of such sequences
 
 
-def _pair(counts: np.ndarray, total: int, used: int) -> tuple[int, int] | None:
-    """Two available lengths that sum to ``total``; ``used`` is already taken once."""
-    if total < 2:
-        return None
-    low = np.arange(1, total // 2 + 1)
-    high = total - low
-    fits = np.flatnonzero((counts[low] > (low == used)) & (counts[high] > (high == used))
-                          & ((low != high) | (counts[low] > 1 + (low == used))))
-    return (int(high[fits[0]]), int(low[fits[0]])) if len(fits) else None
+class SumIndex:
+    """Available lengths by what one, two or three of them add up to.
+
+    For each number of parts and each sum, the index lists the lengths that can be the
+    largest part. Counts only fall, so a listed length that is used up leaves for good.
+    """
 
+    def __init__(self, counts: np.ndarray):
+        self.counts = counts
+        sums = range(len(counts))
+        self._reached = {1: counts > 0}  # by parts: whether a sum can still be made
+        self._largest: dict[int, list[np.ndarray]] = {}
+        for parts in (2, 3):
+            self._largest[parts] = [np.arange(total - parts + 1, -(-total // parts) - 1, -1)
+                                    if total >= parts else np.arange(0) for total in sums]
+            self._reached[parts] = np.ones(len(counts), dtype=bool)
+            for total in sums:
+                self._refresh(total, parts)
+
+    def _refresh(self, total: int, parts: int) -> np.ndarray:
+        largest = self._largest[parts][total]
+        largest = largest[(self.counts[largest] > 0) & self._reached[parts - 1][total - largest]]
+        self._largest[parts][total] = largest
+        self._reached[parts][total] = len(largest) > 0
+        return largest
+
+    def find(self, total: int, parts: int, taken: tuple[int, ...]) -> tuple[int, ...] | None:
+        """``parts`` lengths that sum to ``total`` while those in ``taken`` are in use."""
+        if parts == 1:
+            return (total,) if self.counts[total] > taken.count(total) else None
+        if self._reached[parts][total]:
+            for length in self._refresh(total, parts).tolist():
+                if self.counts[length] > taken.count(length) and (
+                        rest := self.find(total - length, parts - 1, (*taken, length))):
+                    return length, *rest
+        return None
 
-def _copies(counts: np.ndarray, lengths: tuple[int, ...]) -> int:
-    return min(int(counts[n]) // lengths.count(n) for n in lengths)
+    def take(self, plan: Plan, lengths: tuple[int, ...]) -> None:
+        _take(self.counts, plan, lengths)
+        self._reached[1][list(lengths)] = self.counts[list(lengths)] > 0
 
 
 def _take(counts: np.ndarray, plan: Plan, lengths: tuple[int, ...]) -> None:
-    copies = _copies(counts, lengths)
+    """Plan as many sequences of these lengths as the counts allow."""
+    copies = min(int(counts[n]) // lengths.count(n) for n in lengths)
     for n in lengths:
         counts[n] -= copies
     plan.append((lengths, copies))
 
 
 def _fill_exactly(counts: np.ndarray, capacity: int, plan: Plan) -> None:
+    index = SumIndex(counts)
     for first in range(capacity, 0, -1):
         while counts[first]:
-            gap = capacity - first
-            if gap == 0:
-                rest = ()
-            elif counts[gap] > (gap == first):
-                rest = (gap,)
-            elif not (rest := _pair(counts, gap, first)):
-                for second in np.flatnonzero(counts[:gap])[::-1].tolist():
-                    if counts[second] > (second == first) and (
-                            two := _pair(counts, gap - second, second)):
-                        if _copies(counts, (first, second, *two)):
-                            rest = (second, *two)
-                            break
-            if rest is None or not _copies(counts, (first, *rest)):
+            found = (index.find(capacity - first, parts, (first,)) for parts in (1, 2, 3))
+            rest = () if first == capacity else next(filter(None, found), None)
+            if rest is None:
                 break
-            _take(counts, plan, (first, *rest))
+            index.take(plan, (first, *rest))
 
 
 def _fill_best(counts: np.ndarray, capacity: int, plan: Plan) -> None:

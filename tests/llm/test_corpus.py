@@ -5,13 +5,16 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import itertools
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from cartledger.llm import (components, decontaminate, exact_dedup, html_text, near_dedup, packing,
                             substring_dedup, token_store, toxicity, url_filter, warc)
@@ -139,6 +142,37 @@ def test_plan_uses_every_piece_once():
     assert used == counts
 
 
+def test_sum_index_finds_whatever_fits_exactly():
+    random.seed(12)
+    for _ in range(60):
+        counts = np.array([0] + [random.choice([0, 0, 1, 2]) for _ in range(16)])
+        index, plan = packing.SumIndex(counts), []
+        while counts.any():
+            have = [n for n, times in enumerate(counts) for _ in range(times)]
+            taken = random.choice(have)
+            have.remove(taken)
+            for parts in (1, 2, 3):
+                sums = {sum(c) for c in itertools.combinations(have, parts)}
+                for total in range(17):
+                    found = index.find(total, parts, (taken,))
+                    assert (found is not None) == (total in sums)
+                    assert found is None or (sum(found) == total and not Counter(found) - Counter(have))
+            index.take(plan, (taken,))
+
+
+def test_pieces_are_the_tokenizers_own_ids(spark, tokenizer):
+    rows = [(i, " ".join(words(i, 90 * i))) for i in range(6)] + ODD
+    own = Tokenizer.from_file(tokenizer)
+    expected = Counter()
+    for doc_id, text in rows:
+        ids = own.encode(text or "", add_special_tokens=False).ids + [0]
+        cuts = [0, *range(len(ids) % 128 or 128, len(ids) + 1, 128)]
+        expected.update((doc_id, piece, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes()))
+                        for piece, (a, b) in enumerate(zip(cuts, cuts[1:])))
+    found = packing.pack_documents(frame(spark, rows), tokenizer, capacity=128)
+    assert Counter(tuple(r)[:5] for r in found.collect()) == expected
+
+
 def test_wavelet_matrix_answers_like_the_list():
     ids = np.random.default_rng(1).integers(0, 40, 3000).astype(np.uint32)
     stream = io.BytesIO()
