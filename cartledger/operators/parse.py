@@ -9,7 +9,7 @@ rejects (or, in strict mode, fail the job).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartledger.functions import (double_or_zero, field, int_or_zero, split_fields,
@@ -134,15 +134,17 @@ def flatten_user_summary(nested: DataFrame) -> DataFrame:
     return nested.select("user_id", "profile.*", "totals.*").select(*USER_SALES_COLUMNS)
 
 
-def quality_counts(messages: DataFrame) -> DataFrame:
+def quality_counts(messages: DataFrame, quarantine: str) -> DataFrame:
     """Count messages per validation check, all nine checks always present.
 
+    The messages are read once: they are counted while the rejected ones are written to
+    the new folder ``quarantine``, with key, partition, offset, value and reason.
     ``null_value``, ``short_line`` and ``parsed`` partition the messages;
     among parsed ones, ``bad_*`` count fields that fell back to zero and
     ``extra_fields`` lines with more than twelve fields.
     """
-    split = with_fields(messages).withColumn("_reject", reject_reason())
-    parsed = F.col("_reject").isNull()
+    split = with_fields(messages).withColumn("reason", reject_reason())
+    parsed = F.col("reason").isNull()
 
     def invalid_int(position: int) -> Column:
         text = field(FIELDS, position)
@@ -155,21 +157,21 @@ def quality_counts(messages: DataFrame) -> DataFrame:
         text = field(FIELDS, position)
         bad_category = bad_category | ((F.length(text) > 0) & invalid_int(position))
 
-    def count_if(cond: Column, name: str) -> Column:
-        return F.count_if(cond).alias(name)
-
-    totals = split.agg(
-        count_if(F.col("_reject") == "null_value", "null_value"),
-        count_if(F.col("_reject") == "short_line", "short_line"),
-        count_if(parsed, "parsed"),
-        count_if(parsed & invalid_int(0), "bad_user_id"),
-        count_if(parsed & invalid_int(4), "bad_occupation"),
-        count_if(parsed & invalid_int(7), "bad_marital_status"),
-        count_if(parsed & bad_amount, "bad_purchase"),
-        count_if(parsed & bad_category, "bad_category"),
-        count_if(parsed & (F.size(FIELDS) > MIN_FIELDS), "extra_fields"),
-    )
-    checks = ["null_value", "short_line", "parsed", "bad_user_id", "bad_occupation",
-              "bad_marital_status", "bad_purchase", "bad_category", "extra_fields"]
-    stacked = ", ".join(f"'{c}', {c}" for c in checks)
-    return totals.selectExpr(f"stack({len(checks)}, {stacked}) as (check, messages)")
+    checks = {
+        "null_value": F.col("reason") == "null_value",
+        "short_line": F.col("reason") == "short_line",
+        "parsed": parsed,
+        "bad_user_id": parsed & invalid_int(0),
+        "bad_occupation": parsed & invalid_int(4),
+        "bad_marital_status": parsed & invalid_int(7),
+        "bad_purchase": parsed & bad_amount,
+        "bad_category": parsed & bad_category,
+        "extra_fields": parsed & (F.size(FIELDS) > MIN_FIELDS),
+    }
+    counts = Observation()
+    (split.observe(counts, *[F.count_if(check).alias(name) for name, check in checks.items()])
+     .where(~parsed).select("key", "partition", "offset", "value", "reason")
+     .write.parquet(quarantine))
+    found = counts.get  # empty if there were no messages
+    return messages.sparkSession.createDataFrame(
+        [(name, found.get(name, 0)) for name in checks], "check string, messages bigint")

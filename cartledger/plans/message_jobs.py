@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,14 +95,8 @@ def entry_spend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per validation check; rejected messages are quarantined."""
-    # The unique messages feed both outputs, so they are kept for the second use
-    # (recomputed from the source if an executor holding them is lost).
-    landed = messages(spark, data_dir, ["key", "value"]).persist(StorageLevel.MEMORY_AND_DISK)
-    quarantine = new_run_folder(spark, "sale_line_quality_report") + "/rejected"
-    parse.reject_short_lines(landed).write.mode("errorifexists").parquet(quarantine)
-    counts = parse.quality_counts(landed).checkpoint(eager=True)
-    landed.unpersist()
-    return counts
+    return parse.quality_counts(messages(spark, data_dir, ["key", "value"]),
+                                new_run_folder(spark, "sale_line_quality_report") + "/rejected")
 
 
 def dedupe_landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartledger.operators import learning, parse, products, sketches, users
 from cartledger.schema import PROFILE
+from cartledger.session import materialize
 from cartledger.sources import tables
 from cartledger.sources.tables import sale_details
 
@@ -92,7 +93,8 @@ def purchase_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sales whose seq is divisible by 10 are held out for testing.
     """
-    sales = sale_details(spark, data_dir, [*learning.MODEL_FEATURES, "purchase"])
+    # Training passes over the sales several times; copies are removed once.
+    sales = materialize(sale_details(spark, data_dir, [*learning.MODEL_FEATURES, "purchase"]), "purchase-amounts")
     return learning.purchase_amount_model(sales, F.col("seq") % 10 == 0)
 
 

@@ -43,3 +43,16 @@ def test_quality_checks_partition_every_message(spark, data_root):
         assert len(counts) == 9
         assert counts["null_value"] + counts["short_line"] + counts["parsed"] == \
             tables.messages(spark, data_dir).count()
+
+
+def test_rejected_messages_are_stored_while_all_are_counted(spark, data_root, tmp_path):
+    from cartledger.operators import parse
+    from cartledger.sources import tables
+    landed = tables.messages(spark, f"{data_root}/odd", ["key", "value"])
+    counts = {r.check: r.messages for r in parse.quality_counts(landed, str(tmp_path / "some")).collect()}
+    stored, rejected = spark.read.parquet(str(tmp_path / "some")), parse.reject_short_lines(landed)
+    assert stored.exceptAll(rejected).isEmpty() and rejected.exceptAll(stored).isEmpty()
+    assert stored.count() == counts["null_value"] + counts["short_line"]
+    for name, none in (("limit", landed.limit(0)), ("filter", landed.where("key = 'no such key'"))):
+        empty = parse.quality_counts(none, str(tmp_path / name)).collect()
+        assert [r.messages for r in empty] == [0] * 9
