@@ -152,7 +152,7 @@ def approx_spend_quantiles_by_age(spark: SparkSession, data_dir: str) -> DataFra
 
 def spend_drivers(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
     """What each profile attribute does to a user's spend when the other five are held equal."""
-    return learning.spend_drivers(tables.user_summary(spark, data_dir), penalty)
+    return learning.spend_drivers(user_summary(spark, data_dir), penalty)
 
 
 def user_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

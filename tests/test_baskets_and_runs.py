@@ -14,6 +14,8 @@ from hypothesis import strategies as st
 
 from cartledger.operators import products, users
 from cartledger.operators.learning import spend_drivers
+from cartledger.plans import user_reports
+from cartledger.session import new_run_folder, table_path
 
 SALES = ("seq bigint, user_id int, product_id string, gender string, age string, occupation int, "
          "city_category string, stay_in_current_city_years string, marital_status int, purchase double")
@@ -155,3 +157,18 @@ def test_spend_drivers_solve_the_penalised_fit(spark):
         assert row.users == len(own) and np.isclose(row.average_spend, own.mean())
         assert np.isclose(row.adjusted_spend, (changed @ fit).mean())
     assert spend_drivers(table.where("false")).collect() == []
+
+
+def test_spend_drivers_read_the_stored_users(spark):
+    folder = new_run_folder(spark, "stored_users")
+    users = spark.createDataFrame(
+        [(i, "FM"[i % 2], "26-35", i % 3, "A", "1", 0, 10.0 * i, 1) for i in range(12)],
+        "user_id int, gender string, age string, occupation int, city_category string, "
+        "stay_in_current_city_years string, marital_status int, money_spend double, no_of_purchase bigint")
+    users.write.parquet(table_path(folder, "user_summary"))
+    found = user_reports.spend_drivers(spark, folder).collect()
+    assert {(r.attribute, r.value) for r in found if r.users < 12} == {
+        ("gender", "F"), ("gender", "M"), ("occupation", "0"), ("occupation", "1"), ("occupation", "2")}
+    for attribute in {r.attribute for r in found}:
+        # Weighted by users, the values of an attribute average to the mean spend of all.
+        assert np.isclose(sum(r.users * r.adjusted_spend for r in found if r.attribute == attribute) / 12, 55.0)
