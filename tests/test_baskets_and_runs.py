@@ -172,3 +172,18 @@ def test_spend_drivers_read_the_stored_users(spark):
     for attribute in {r.attribute for r in found}:
         # Weighted by users, the values of an attribute average to the mean spend of all.
         assert np.isclose(sum(r.users * r.adjusted_spend for r in found if r.attribute == attribute) / 12, 55.0)
+
+
+def test_spend_drivers_leave_out_stored_users_without_a_finite_spend(spark):
+    folder = new_run_folder(spark, "stored_users")
+    spark.createDataFrame(
+        [(1, None, 10.0), (2, "F", 30.0), (3, "F", None), (4, "M", float("inf")), (5, "M", float("nan"))],
+        "user_id int, gender string, money_spend double").selectExpr(
+        "user_id", "gender", "'55+' AS age", "1 AS occupation", "'A' AS city_category",
+        "'4+' AS stay_in_current_city_years", "0 AS marital_status", "money_spend", "1L AS no_of_purchase"
+    ).write.parquet(table_path(folder, "user_summary"))
+    found = {(r.attribute, r.value): (r.users, r.average_spend) for r in
+             user_reports.spend_drivers(spark, folder).collect()}
+    assert found == {("gender", None): (1, 10.0), ("gender", "F"): (1, 30.0)} | {
+        pair: (2, 20.0) for pair in [("age", "55+"), ("occupation", "1"), ("city_category", "A"),
+                                     ("stay_in_current_city_years", "4+"), ("marital_status", "0")]}
