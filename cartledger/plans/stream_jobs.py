@@ -24,8 +24,8 @@ from cartledger.schema import MESSAGE_SCHEMA, SALE_DETAIL_SCHEMA
 from cartledger.session import new_run_folder, table_path
 from cartledger.plans.store_jobs import quarantine_lines
 from cartledger.sources import lines, tables
-from cartledger.sources.topic import (land_messages, publish_in_batches, publish_messages, stream_messages,
-                                      stream_path)
+from cartledger.sources.topic import (BATCH_BYTES, land_messages, publish_in_batches, publish_messages,
+                                      stream_messages, stream_path)
 from cartledger.store.changelog import ChangeLogTable
 from cartledger.store.tables import sale_detail_table, user_sales_from_store, user_sales_table
 from cartledger.streaming import ingest, live, start_stream
@@ -204,7 +204,7 @@ def stream_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail rows as a stream, one row per sale."""
-    return once(spark.readStream.schema(SALE_DETAIL_SCHEMA)
+    return once(spark.readStream.schema(SALE_DETAIL_SCHEMA).option("maxBytesPerTrigger", str(BATCH_BYTES))
                 .parquet(stream_path(spark, table_path(data_dir, "sale_details"))), ["seq"])
 
 

@@ -16,6 +16,10 @@ from cartledger.schema import MESSAGE_SCHEMA
 from cartledger.session import materialize
 from cartledger.store.changelog import _fs, path_exists
 
+# What a batch reads of a file topic at most, in whole files, so that the memory of its
+# tasks does not grow with the topic.
+BATCH_BYTES = 64 << 20
+
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can read: a folder as is, a single file as an
@@ -30,7 +34,11 @@ def stream_messages(spark: SparkSession, path: str | None = None, *,
                     brokers: str | None = None, topic: str = "purchases",
                     max_messages_per_batch: int | None = None,
                     max_files_per_batch: int | None = None) -> DataFrame:
-    """Subscribe to a topic from its earliest messages, key and value as strings."""
+    """Subscribe to a topic from its earliest messages, key and value as strings.
+
+    A batch of a file topic has at most ``max_files_per_batch`` files if given, else files of
+    about ``BATCH_BYTES``.
+    """
     if brokers:
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", brokers)
@@ -44,6 +52,8 @@ def stream_messages(spark: SparkSession, path: str | None = None, *,
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(stream_path(spark, path))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartledger.operators import reports
 from cartledger.plans import store_jobs, stream_jobs
-from cartledger.session import shared_root
+from cartledger.session import shared_root, table_path
 from cartledger.sources.topic import land_messages, stream_messages
 from cartledger.store.tables import user_sales_table
 from cartledger.streaming import copies, ingest, live, start_stream
@@ -406,3 +406,14 @@ def test_history_counts_once_over_restarts(spark):
         ingest.start_ingest(stream_messages(spark, f"{folder}/topic"), table, bounded=True,
                             history=ingest.stored_history(table, past)).await_termination()
     assert rows(table.latest()) == [(1, "F", "26-35", 1, "A", "1", 0, 103.0, 7), (2, "M", "55+", 2, "C", "1", 0, 7.0, 1)]
+
+
+def test_a_batch_reads_a_bounded_part_of_the_topic(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="bounded-", dir=shared_root(spark))
+    land_in_parts(spark, f"{folder}/topic", [GOLDEN_LINES[:3], GOLDEN_LINES[3:6], GOLDEN_LINES[6:]])
+    monkeypatch.setattr("cartledger.sources.topic.BATCH_BYTES", 1)
+    table = user_sales_table(spark, f"{folder}/users", name="bounded_users")
+    run = ingest.start_ingest(stream_messages(spark, f"{folder}/topic"), table, bounded=True)
+    run.await_termination()
+    assert [p["numInputRows"] for p in run.totals.recentProgress if p["numInputRows"]] == [3, 3, 2]
+    assert rows(table.latest()) == GOLDEN_USERS
