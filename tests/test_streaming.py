@@ -417,3 +417,16 @@ def test_a_batch_reads_a_bounded_part_of_the_topic(spark, monkeypatch):
     run.await_termination()
     assert [p["numInputRows"] for p in run.totals.recentProgress if p["numInputRows"]] == [3, 3, 2]
     assert rows(table.latest()) == GOLDEN_USERS
+
+
+def test_packed_rows_come_back_once_and_unchanged(spark):
+    folder = tempfile.mkdtemp(prefix="packed-", dir=shared_root(spark))
+    feed = [(None, None, "a", 0, 4095, dt.datetime(1969, 12, 31, 23, 59, 59, 999999)), ("1", "", "a", 0, 4096, None),
+            ("2", "\u00e9,\n", "a", 1, 4096, dt.datetime(2026, 7, 1)), ("3", "x", "b", 1, 4096, None),
+            ("4", "y", None, None, 7, None)]
+    land_batches(spark, f"{folder}/topic", [feed + feed[:2], feed[1:]])
+    source = stream_messages(spark, f"{folder}/topic", max_files_per_batch=1)
+    found = []
+    run_to_end(spark, copies.once(source).writeStream.option("checkpointLocation", f"{folder}/cp")
+               .foreachBatch(lambda batch, _: found.extend(map(tuple, batch.collect()))))
+    assert sorted(found, key=repr) == sorted(feed, key=repr)
