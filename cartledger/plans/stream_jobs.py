@@ -184,8 +184,8 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str, restarts: int =
         while run.totals.isActive and table.log.last_batch == stored and not _drained(run.totals):
             time.sleep(0.1)
         run.stop()
-    final = ingest.start_ingest(stream_messages(spark, topic, max_files_per_batch=1), table,
-                                bounded=True)
+    # Nothing stops the rest, so it needs no small batches.
+    final = ingest.start_ingest(stream_messages(spark, topic), table, bounded=True)
     final.await_termination()
     return table.latest()
 

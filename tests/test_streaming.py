@@ -419,6 +419,17 @@ def test_a_batch_reads_a_bounded_part_of_the_topic(spark, monkeypatch):
     assert rows(table.latest()) == GOLDEN_USERS
 
 
+def test_after_the_last_restart_the_rest_is_read_at_once(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="rest-", dir=shared_root(spark))
+    land_batches(spark, table_path(folder, "sale_messages"), [[sale_message(i, i % 3, "2") for i in range(60)]])
+    runs, start = [], ingest.start_ingest
+    monkeypatch.setattr(ingest, "start_ingest", lambda *args, **kw: runs.append(start(*args, **kw)) or runs[-1])
+    found = stream_jobs.stream_checkpoint_resume(spark, folder, restarts=1, segment_messages=5)
+    assert sorted((r.user_id, r.money_spend, r.no_of_purchase) for r in found.collect()) == [
+        (user_id, 40.0, 20) for user_id in range(3)]
+    assert len([p for p in runs[-1].totals.recentProgress if p["numInputRows"]]) <= 2
+
+
 def test_packed_rows_come_back_once_and_unchanged(spark):
     folder = tempfile.mkdtemp(prefix="packed-", dir=shared_root(spark))
     feed = [(None, None, "a", 0, 4095, dt.datetime(1969, 12, 31, 23, 59, 59, 999999)), ("1", "", "a", 0, 4096, None),
