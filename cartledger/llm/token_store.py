@@ -27,6 +27,21 @@ from cartledger.session import materialize, new_run_folder
 
 MAGIC = b"WMTOKEN1"
 BLOCK = 512  # bits between stored counts
+DEALT = 1 << 15  # places that are dealt out at a time, so that their lists stay in the cache
+
+
+def _dealt(bit: np.ndarray, zeros: int):
+    """Where each place goes when those with a zero come first, both kinds in order.
+
+    Yields a block of places, those of one kind in it, and the stretch they move to.
+    """
+    low, high = 0, zeros
+    for at in range(0, len(bit), DEALT):
+        block = slice(at, at + DEALT)
+        places = np.flatnonzero(~bit[block])
+        yield block, places, slice(low, low := low + len(places))
+        places = np.flatnonzero(bit[block])
+        yield block, places, slice(high, high := high + len(places))
 
 
 class WaveletMatrix:
@@ -43,10 +58,12 @@ class WaveletMatrix:
         ids = ids.astype(np.min_scalar_type(largest))
         for digit in range(largest.bit_length() - 1, -1, -1):
             bit = ids & ids.dtype.type(1 << digit) != 0
-            low = ids[~bit]
             planes.append(np.packbits(bit, bitorder="little"))
-            zeros.append(len(low))
-            ids = np.concatenate([low, ids[bit]])
+            zeros.append(len(ids) - int(np.count_nonzero(bit)))
+            lower = np.empty_like(ids)
+            for block, places, moved in _dealt(bit, zeros[-1]):
+                lower[moved] = ids[block][places]
+            ids = lower
         return cls(planes, zeros, len(ids))
 
     def decode(self) -> np.ndarray:
@@ -55,8 +72,9 @@ class WaveletMatrix:
         for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             bit = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
             upper = np.empty_like(ids)
-            upper[~bit] = ids[:zeros]
-            upper[bit] = ids[zeros:] | ids.dtype.type(1 << digit)
+            ids[zeros:] |= ids.dtype.type(1 << digit)
+            for block, places, moved in _dealt(bit, zeros):
+                upper[block][places] = ids[moved]
             ids = upper
         return ids
 

@@ -12,7 +12,6 @@ import os
 import re
 import string
 from functools import lru_cache
-from itertools import filterfalse
 
 import numpy as np
 
@@ -91,16 +90,22 @@ class MemoEncoder:
         memo = self._memo
         if len(memo) > self._memo_entries:
             memo.clear()
-        heads, words, new = [], [], {}
+        known = memo.get
+        heads, words, ids, gaps = [], [], [], []
         for text in texts:
             head, *rest = _BEFORE_WORD.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+            found = list(map(known, rest))
             heads.append(head)
             words.append(rest)
-            new.update(dict.fromkeys(filterfalse(memo.__contains__, rest)))
+            ids.append(found)
+            gaps.append([at for at, word_ids in enumerate(found) if word_ids is None])
+        new = dict.fromkeys(rest[at] for rest, places in zip(words, gaps) for at in places)
         if new:
             self._learn(list(new))
-        ids = memo.__getitem__
-        return [head + b"".join(map(ids, rest)) for head, rest in zip(self._encode_plain(heads), words)]
+        for rest, found, places in zip(words, ids, gaps):
+            for at in places:
+                found[at] = memo[rest[at]]
+        return [head + b"".join(found) for head, found in zip(self._encode_plain(heads), ids)]
 
 
 @lru_cache(maxsize=1)

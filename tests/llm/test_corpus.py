@@ -186,6 +186,22 @@ def test_wavelet_matrix_answers_like_the_list():
     assert matrix.positions(7) == np.flatnonzero(ids == 7).tolist()
 
 
+def test_bit_planes_longer_than_a_block():
+    ids = np.random.default_rng(3).integers(0, 300, 2 * token_store.DEALT + 5)
+    matrix = token_store.WaveletMatrix.build(ids)
+    assert np.array_equal(matrix.decode(), ids)
+    assert [matrix[at] for at in (0, token_store.DEALT, len(ids) - 1)] == ids[[0, token_store.DEALT, -1]].tolist()
+    assert matrix.positions(7) == np.flatnonzero(ids == 7).tolist()
+
+
+def test_words_met_again_and_new_ones_in_one_text(tokenizer):
+    source = tokenizer_source(tokenizer)
+    own, encoder = Tokenizer.from_str(source), MemoEncoder(source)
+    for texts in (["one two"], ["one new two newer one", "newer", ""], ["new  two\n one two"]):
+        assert encoder.encode(texts) == [np.array(own.encode(t, add_special_tokens=False).ids, "<u4").tobytes()
+                                         for t in texts]
+
+
 def test_token_shards_round_trip(spark, tokenizer):
     rows = [(7, "b c"), (3, "a"), (5, None)]
     found = token_store.token_index(frame(spark, rows), tokenizer).orderBy("doc_id").collect()
