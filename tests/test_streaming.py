@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import tempfile
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -441,3 +442,14 @@ def test_packed_rows_come_back_once_and_unchanged(spark):
     run_to_end(spark, copies.once(source).writeStream.option("checkpointLocation", f"{folder}/cp")
                .foreachBatch(lambda batch, _: found.extend(map(tuple, batch.collect()))))
     assert sorted(found, key=repr) == sorted(feed, key=repr)
+
+
+def test_small_batches_checkpoint_only_changes_in_few_partitions(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="small-", dir=shared_root(spark))
+    land_in_parts(spark, table_path(folder, "sale_messages"), [GOLDEN_LINES[:4], GOLDEN_LINES[4:]])
+    monkeypatch.setattr(stream_jobs, "new_run_folder", lambda spark, job: f"{folder}/{job}")
+    for job, query in (("compact", stream_jobs.compact_user_sales),):
+        assert rows(query(spark, folder, 4)) == GOLDEN_USERS
+        state = Path(folder, job, "user_sales/gen-0/checkpoint/totals/state/0")
+        assert len([p for p in state.iterdir() if p.name.isdigit()]) == stream_jobs.SMALL_BATCH_STATE_PARTITIONS
+        assert list(state.glob("*/*.changelog"))
