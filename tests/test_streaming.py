@@ -448,7 +448,7 @@ def test_small_batches_checkpoint_only_changes_in_few_partitions(spark, monkeypa
     folder = tempfile.mkdtemp(prefix="small-", dir=shared_root(spark))
     land_in_parts(spark, table_path(folder, "sale_messages"), [GOLDEN_LINES[:4], GOLDEN_LINES[4:]])
     monkeypatch.setattr(stream_jobs, "new_run_folder", lambda spark, job: f"{folder}/{job}")
-    for job, query in (("compact", stream_jobs.compact_user_sales),):
+    for job, query in (("rate_limited", stream_jobs.stream_rate_limited), ("compact", stream_jobs.compact_user_sales)):
         assert rows(query(spark, folder, 4)) == GOLDEN_USERS
         state = Path(folder, job, "user_sales/gen-0/checkpoint/totals/state/0")
         assert len([p for p in state.iterdir() if p.name.isdigit()]) == stream_jobs.SMALL_BATCH_STATE_PARTITIONS
