@@ -453,3 +453,16 @@ def test_small_batches_checkpoint_only_changes_in_few_partitions(spark, monkeypa
         state = Path(folder, job, "user_sales/gen-0/checkpoint/totals/state/0")
         assert len([p for p in state.iterdir() if p.name.isdigit()]) == stream_jobs.SMALL_BATCH_STATE_PARTITIONS
         assert list(state.glob("*/*.changelog"))
+
+
+def test_a_batch_reads_a_bounded_part_of_the_history(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="bounded-history-", dir=shared_root(spark))
+    land_batches(spark, f"{folder}/topic", [[sale_message(0, 1, "1")]])
+    monkeypatch.setattr(ingest, "BATCH_BYTES", 1)
+    table = user_sales_table(spark, f"{folder}/users", name="bounded_history_users")
+    past = spark.createDataFrame([(u, "M", "55+", 2, "C", "1", 0, 7.0, 1) for u in (2, 3, 4)], table.schema)
+    run = ingest.start_ingest(stream_messages(spark, f"{folder}/topic"), table, bounded=True,
+                              history=ingest.stored_history(table, past.repartitionByRange(3, "user_id")))
+    run.await_termination()
+    assert [p["numInputRows"] for p in run.totals.recentProgress if p["numInputRows"]] == [2, 1, 1]
+    assert [r.user_id for r in table.latest().orderBy("user_id").collect()] == [1, 2, 3, 4]
