@@ -466,3 +466,16 @@ def test_a_batch_reads_a_bounded_part_of_the_history(spark, monkeypatch):
     run.await_termination()
     assert [p["numInputRows"] for p in run.totals.recentProgress if p["numInputRows"]] == [2, 1, 1]
     assert [r.user_id for r in table.latest().orderBy("user_id").collect()] == [1, 2, 3, 4]
+
+
+def test_dashboard_over_a_table_that_is_folded_often(spark):
+    folder = tempfile.mkdtemp(prefix="folded-panels-", dir=shared_root(spark))
+    land_in_parts(spark, f"{folder}/topic", [GOLDEN_LINES[:2], GOLDEN_LINES[2:4], GOLDEN_LINES[4:6], GOLDEN_LINES[6:]])
+    found = []
+    for every in (2, 500):
+        table = user_sales_table(spark, f"{folder}/users{every}", name=f"panel_users_{every}", fold_every=every)
+        run_to_end(spark, live.dashboard(stream_messages(spark, f"{folder}/topic", max_files_per_batch=1), table,
+                                         f"{folder}/run{every}"))
+        found.append(sorted(map(str, live.panels(spark, f"{folder}/run{every}").collect())))
+        assert len(table.log.folders) == (1 if every == 2 else 4)
+    assert found[0] == found[1] != []
