@@ -8,13 +8,25 @@ from pyspark.sql import functions as F
 from cartledger.session import materialize
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _least_around(edges: DataFrame) -> DataFrame:
+    """The smallest node around each node, itself included, and whether it is ``open``.
+
+    A node is open if it has two smaller neighbours, or a smaller and a larger one. Without
+    open nodes, every edge leads to the smallest node of its component.
+    """
+    smaller = F.count_if(F.col("b") < F.col("a"))
+    larger = F.max((F.col("b") > F.col("a")).cast("int"))
+    return _both_ways(edges).groupBy("a").agg(F.min("b").alias("m"), (smaller + larger > 1).alias("open")).select(
+        "a", F.least("a", "m").alias("m"), "open")
+
+
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest one around it."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    # A join with a stored table can split the edges of a node that has very many.
-    least = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select(
-        "a", F.least("a", "m").alias("m")), "components")
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return _both_ways(edges).where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -32,10 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
-    seen = None
+    most = edges.count()  # no step adds edges
     while True:
-        edges = materialize(_small_star(_large_star(edges).distinct()).distinct(), "components")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        # A join with a stored table can split the edges of a node that has very many.
+        least = materialize(_least_around(edges), "components", 2 * most)
+        if least.where("open").isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen = state
+        edges = materialize(_small_star(_large_star(edges, least).distinct()).distinct(), "components", most)

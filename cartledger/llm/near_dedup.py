@@ -222,10 +222,11 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float
         F.first(F.struct("doc_id", "text_hash", "keys", "signature")).alias("r")).select(
         "node", "r.*"), "near-copies")
     keys = nodes.select("node", F.explode("keys").alias("bucket"))
+    most = nodes.count()
     # Joins with a stored table can split the rows of a hot bucket or group.
     shared = materialize(keys.groupBy("bucket").agg(
-        F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n"), "near-copies")
-    members = materialize(keys.join(shared, "bucket"), "near-copies")
+        F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n"), "near-copies", most * bands)
+    members = materialize(keys.join(shared, "bucket"), "near-copies", most * bands)
     sources = nodes.join(members.select("node").distinct(), "node", "left_semi").select(
         "node", "doc_id", "text_hash")
     texts = materialize(_texts_of(docs, sources), "near-copies")
@@ -235,11 +236,11 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float
     more = materialize(_open_links(members.select("bucket", "node"), nodes, texts, found,
                                    shingle_words, threshold), "near-copies")
     if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+        found = connected_components(found.toDF("a", "b").unionByName(more))
     labelled = rows.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = materialize(labelled.where("component IS NOT NULL").groupBy("component").agg(
-        F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "near-copies")
+        F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "near-copies", most)
     return labelled.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

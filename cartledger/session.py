@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 import os
 import tempfile
 import uuid
@@ -35,6 +36,9 @@ STATE_CONF = {
 STATE_PARTITIONS_SETTING = "spark.cartledger.statePartitions"
 STATE_PARTITIONS = 8
 
+# Rows that one file of a small stored table may hold.
+ROWS_PER_FILE = 200_000
+
 
 def build_session(app_name: str = "cartledger", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -88,14 +92,20 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
+def materialize(df: DataFrame, job: str, most_rows: int | None = None) -> DataFrame:
     """Write a DataFrame once as a Parquet table in the shared folder and read it back.
 
     This cuts the lineage: nondeterministic columns (row ids, partition ids)
     are fixed on disk, and a lost executor re-reads the table instead of
     recomputing them. Unlike ``checkpoint()`` the plan runs only once.
+
+    ``most_rows`` is a bound on the number of rows, if one is known. A table with few rows is
+    written by few tasks then, as starting a task and its file takes longer than writing them.
     """
     path = new_run_folder(df.sparkSession, job) + "/table"
+    if most_rows is not None:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        df = df.coalesce(max(cores, math.ceil(most_rows / ROWS_PER_FILE)))
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

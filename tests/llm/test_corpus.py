@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from cartledger.llm import (components, decontaminate, exact_dedup, html_text, near_dedup, packing,
                             substring_dedup, token_store, toxicity, url_filter, warc)
 from cartledger.llm.tokens import MemoEncoder, tokenizer_source
+from cartledger.session import materialize
 
 DOCS = "doc_id bigint, text string, lang string, length int"  # the last name clashes with a result's
 
@@ -89,6 +90,22 @@ def test_components_of_a_path(spark):
     assert found == {**{n: 0 for n in range(1, 12)}, 21: 20}
 
 
+def test_stars_need_no_further_step(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "materialize",
+                        lambda df, *args: stored.append(materialize(df, *args)) or stored[-1])
+    edges = spark.createDataFrame([(n, n % 3) for n in range(3, 40)], "a int, b int").repartition(64)
+    found = {r.node: r.component for r in components.connected_components(edges).collect()}
+    assert found == {n: n % 3 for n in range(3, 40)} and len(stored) == 2
+    assert components.connected_components(edges.where("a < 0")).collect() == []
+
+
+def test_few_rows_are_stored_in_few_files(spark):
+    stored = materialize(spark.range(500).repartition(64), "few-rows", 500)
+    assert stored.count() == 500
+    assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism < 64
+
+
 def test_repeated_passages(spark):
     shared = words(4, 60)
     rows = [(1, " ".join(words(5, 37) + shared + words(6, 20))), (2, " ".join(words(7, 11) + shared)),
