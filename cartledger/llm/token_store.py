@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.llm.files import one_file_a_task, open_new, open_stored
-from cartledger.llm.tokens import END_ID, ID_BYTES, in_slices, tokenizer_source, worker_encoder
+from cartledger.llm.tokens import END_ID, ID_BYTES, tokenizer_source, worker_encoder
 from cartledger.session import materialize, new_run_folder
 
 MAGIC = b"WMTOKEN1"
@@ -193,13 +193,12 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str,
 
         for batch in batches:
             kind = batch.schema.field("doc_id").type
-            for some in in_slices(list(zip(batch.column("doc_id").to_pylist(),
-                                           batch.column("text").to_pylist()))):
-                for (doc_id, _), ids in zip(some, encoder.encode([t or "" for _, t in some])):
-                    parts += (ids, end)
-                    size += len(ids) // len(end) + 1
-                    doc_ids.append(doc_id)
-                    ends.append(size)
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
+                                   encoder.encode_column(batch.column("text"))):
+                parts += (ids, end)
+                size += len(ids) // len(end) + 1
+                doc_ids.append(doc_id)
+                ends.append(size)
                 if size >= shard_tokens:
                     yield close()
                     shard, parts, doc_ids, ends, size = shard + 1, [], [], [], 0

@@ -219,6 +219,22 @@ def test_words_met_again_and_new_ones_in_one_text(tokenizer):
                                          for t in texts]
 
 
+def test_words_around_a_line_feed_are_known_afterwards(tokenizer):
+    source = tokenizer_source(tokenizer)
+    own, encoder = Tokenizer.from_str(source), MemoEncoder(source)
+    texts = ["an end.\nThen\n\nmore", "été, жук\n x", "\n", "a “b” \u3000c  \u2003d \u00a0e"]
+    assert encoder.encode(texts) == [np.array(own.encode(t, add_special_tokens=False).ids, "<u4").tobytes()
+                                     for t in texts]
+    assert {" end", "Then"} <= set(encoder._memo)
+
+
+def test_full_memo_keeps_the_words_at_hand(tokenizer):
+    encoder = MemoEncoder(tokenizer_source(tokenizer), memo_entries=3)
+    encoder.encode(["one two three four"])
+    encoder.encode(["five six"])
+    assert set(encoder._memo) == {"five", " six"}
+
+
 def test_token_shards_round_trip(spark, tokenizer):
     rows = [(7, "b c"), (3, "a"), (5, None)]
     found = token_store.token_index(frame(spark, rows), tokenizer).orderBy("doc_id").collect()
