@@ -155,12 +155,6 @@ def worker_encoder(tokenizer_json: str) -> MemoEncoder:
     return MemoEncoder(tokenizer_json)
 
 
-def in_slices(items: list, size: int = 256):
-    """Consecutive slices of a list, so that one batch's parts stay few in memory."""
-    for at in range(0, len(items), size):
-        yield items[at:at + size]
-
-
 def tokenizer_source(path: str) -> str:
     """The tokenizer file's text, to be broadcast to the workers (a few megabytes)."""
     with open(path, encoding="utf-8") as file:

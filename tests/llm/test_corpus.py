@@ -235,6 +235,13 @@ def test_full_memo_keeps_the_words_at_hand(tokenizer):
     assert set(encoder._memo) == {"five", " six"}
 
 
+def test_column_of_texts_is_encoded_as_it_is(tokenizer):
+    """Part of a column with NULLs gives the ids of each text, without a list of texts between."""
+    encoder = MemoEncoder(tokenizer_source(tokenizer))
+    column = pa.array(["left out", "a b", None, "", "c"])[1:]
+    assert list(encoder.encode_column(column)) == encoder.encode(["a b", "", "", "c"])
+
+
 def test_token_shards_round_trip(spark, tokenizer):
     rows = [(7, "b c"), (3, "a"), (5, None)]
     found = token_store.token_index(frame(spark, rows), tokenizer).orderBy("doc_id").collect()
