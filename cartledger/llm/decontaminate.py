@@ -40,11 +40,7 @@ def grams(data: bytes) -> np.ndarray:
     size = len(data) - Q + 1
     if size < 1:
         return np.empty(0, dtype=np.uint64)
-    table = np.frombuffer(data, dtype=np.uint8).astype(np.uint64)
-    out = table[:size].copy()
-    for k in range(1, Q):
-        out |= table[k:size + k] << np.uint64(8 * k)
-    return out
+    return np.ndarray(size, dtype="<u8", buffer=data, strides=1).astype(np.uint64)
 
 
 def edit_distance_within(passage: bytes, region: bytes, low: int, high: int, most: int) -> int:
@@ -122,6 +118,10 @@ class PassageIndex:
         run = PASSAGE - Q + 1
         if len(at) < run:
             return set()
+        # Hardly any text has so many shared sequences in a row, whatever their items.
+        places = at[np.append(True, at[1:] != at[:-1])]
+        if not np.any(places[run - 1:] - places[:1 - run] == run - 1):
+            return set()
         # Neighbouring sequences of one item that lie on one diagonal follow each other here.
         place = self.start[passage] + position
         order = np.lexsort((at, at - place, self.item[passage]))
@@ -147,8 +147,13 @@ class PassageIndex:
         after = np.searchsorted(codes, codes + 1)
         joined = counts + np.where((np.append(codes, -1)[after] == codes + 1), np.append(counts, 0)[after], 0)
         passages, bands = np.divmod(codes, len(data) + 2 * PASSAGE)
-        for k in np.flatnonzero(joined >= self.least[passages]).tolist():
-            yield int(passages[k]), int(bands[k] * (self.budget[passages[k]] + 1)) - PASSAGE
+        enough = np.flatnonzero(joined >= self.least[passages]).tolist()
+        if enough:
+            position, first = position[np.argsort(code, kind="stable")], np.cumsum(counts) - counts
+        for k in enough:
+            # A sequence of the passage that the text repeats counts once.
+            if len(np.unique(position[first[k]:first[k] + joined[k]])) >= self.least[passages[k]]:
+                yield int(passages[k]), int(bands[k] * (self.budget[passages[k]] + 1)) - PASSAGE
 
     def search(self, text: str | None) -> dict:
         """The fewest edits with which a passage of each item occurs in the text."""

@@ -406,6 +406,16 @@ def test_varied_layout_saves_a_branch(spark):
         tags, words(1, 8))]) == [f"Same on all {w}" for w in words(1, 8)]
 
 
+def test_repeated_letters_do_not_make_a_passage_likely():
+    """A short run that both texts repeat is no reason to align them."""
+    item = " ".join([*words(4, 12), "ab" * 10, *words(5, 12)])[:120]
+    index = decontaminate.PassageIndex([(1, item)])
+    data = decontaminate.normalized("before " + "ab" * 10 + " after")
+    assert list(index._bands(data, *index._shared(data))) == []
+    assert index.search(f"before {item} after") == {1: 0}
+    assert index.search(f"before {item.replace('abab', 'abxb', 1)} after") == {1: 1}
+
+
 def test_articles_are_never_removed_as_a_whole(spark):
     assert site_texts(spark, [f"<main>Same on all</main><p>{w}</p>" for w in words(1, 8)]) == [
         f"Same on all {w}" for w in words(1, 8)]
